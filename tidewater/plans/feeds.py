@@ -11,13 +11,17 @@ from pyspark.sql.types import _parse_datatype_string
 
 from tidewater.functions import times
 from tidewater.functions.records import decode_json_objects, split_record
-from tidewater.functions.text import field, parse_integer, space_words, split_fields, word_tokens
+from tidewater.functions.text import (
+    field, parse_decimal, parse_integer, space_words, split_fields, word_tokens,
+)
 from tidewater.operators import arrival
 from tidewater.operators.aggregates import (
-    agg_by_key, agg_global, count_by_key, rank_small, ratio_of_sums, sum_by_key,
+    agg_by_key, agg_global, count_by_key, rank_global, rank_small, ratio_of_sums, sum_by_key,
 )
 from tidewater.operators.dedup import pick_by_key
 from tidewater.operators.windows import sliding_sum, window_aggregate, window_rows
+from tidewater.plans.duck import decimal as _dec, integer as _int, lines as _lines, micros_ts as _ts
+from tidewater.plans.duck import prefix_watermark
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.sources.feeds import channel_lines
@@ -104,7 +108,6 @@ def stocks_csv_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headerless stock lines with month-name dates as typed rows."""
     rows = lines(spark, tables_dir, "stocks")
     parts = split_fields("line", ",")
-    from tidewater.functions.text import parse_decimal
     return rows.select("seq", field(parts, 0).alias("company"),
                        times.month_day_year(field(parts, 1)).alias("date"),
                        parse_decimal(field(parts, 2)).alias("value"))
@@ -351,3 +354,138 @@ def feed_lines_landing(spark: SparkSession, tables_dir: str, batches: int = 2,
 
     landing.replay(feed, land, "seq", batches, consume)
     return spark.read.schema(FEED_LINES).parquet(out).select("seq", "channel", "line", "received_at")
+
+
+def friends_total_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total friends per age over the account profiles (read with their
+    declared schema), ranked from the highest total down, null totals last,
+    ties to the smaller age, null age last."""
+    prepare(spark)
+    people = read_table(spark, tables_dir, "people")
+    totals = sum_by_key(people, ["age"], "friends", "total_friends")
+    ranked = rank_global(totals, [F.desc_nulls_last("total_friends"), F.asc_nulls_last("age")], "rank")
+    return ranked.select("age", "total_friends", F.col("rank").cast("int").alias("rank"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+_FRIENDS = (f"(SELECT seq, received_at, {_int('p[1]')} AS id, p[2] AS name, {_int('p[3]')} AS age, "
+            f"{_int('p[4]')} AS friends FROM {_lines('friends')})")
+_AGES = (f"(SELECT seq, received_at, {_int('p[1]')} AS id, {_int('p[2]')} AS age, {_int('p[3]')} AS friends "
+         f"FROM {_lines('friend_ages')})")
+_SECOND = "(epoch_us(received_at) // 1000000)"
+
+FRIENDS_DECODE_SQL = f"SELECT seq, id, name, age, friends FROM {_FRIENDS}"
+FRIENDS_SUM_BY_AGE_SQL = f"SELECT age, CAST(sum(friends) AS BIGINT) AS num_Friends FROM {_FRIENDS} GROUP BY age"
+FRIENDS_COUNT_BY_NAME_SQL = f"SELECT name, count(*) AS count FROM {_FRIENDS} GROUP BY name"
+FRIENDS_MEAN_BY_AGE_SQL = f"SELECT age, avg(friends) AS num_Friends FROM {_FRIENDS} GROUP BY age"
+FRIENDS_GLOBAL_SQL = f"SELECT CAST(sum(friends) AS BIGINT) AS total, count(*) AS lines FROM {_FRIENDS}"
+FRIENDS_JOIN_SQL = f"""
+SELECT a.seq AS age_seq, n.seq AS name_seq, a.id, a.age, a.friends AS numFriends, n.name
+FROM {_AGES} a JOIN (SELECT seq, {_int('p[1]')} AS id, p[2] AS name FROM {_lines('friend_names')}) n
+  ON a.id = n.id
+"""
+POSTS_RUNNING_AVERAGE_SQL = f"""
+SELECT postType, CAST(sum(s) AS DOUBLE) / CAST(NULLIF(sum(c), 0) AS DOUBLE) AS averageStorage
+FROM (SELECT p[1] AS postType, CAST({_int('p[2]')} AS BIGINT) AS c, CAST({_int('p[3]')} AS BIGINT) AS s
+      FROM {_lines('posts')}) WHERE c IS NOT NULL AND s IS NOT NULL GROUP BY postType
+"""
+SESSIONS_LAST3_SQL = f"""
+SELECT seq, session, avg, max FROM (
+  SELECT seq, session,
+         avg(v) OVER w AS avg, max(v) OVER w AS max,
+         row_number() OVER (PARTITION BY session ORDER BY seq) AS n
+  FROM (SELECT seq, p[1] AS session, {_int('p[2]', 'BIGINT')} AS v FROM {_lines('sessions')}) WHERE v IS NOT NULL
+  WINDOW w AS (PARTITION BY session ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+WHERE n >= 3
+"""
+ARRIVALS_WINDOW_ROWS_SQL = f"""
+SELECT {_ts(f'({_SECOND} - i) * 1000000')} AS window_start, {_ts(f'({_SECOND} - i + 10) * 1000000')} AS window_end,
+       seq, id, age, friends
+FROM {_AGES}, range(10) r(i)
+"""
+ARRIVALS_WINDOW_COUNT_SQL = f"""
+SELECT {_ts('s * 1000000')} AS window_start, {_ts('(s + 10) * 1000000')} AS window_end, count(*) AS count
+FROM (SELECT (epoch_us(received_at) // 5000000 - i) * 5 AS s FROM {_lines('friend_ages')}, range(2) r(i))
+GROUP BY s
+"""
+ARRIVALS_WINDOW_SUM_SQL = f"""
+SELECT {_ts('s * 1000000')} AS window_start, {_ts('(s + 10) * 1000000')} AS window_end,
+       CAST(sum(friends) AS BIGINT) AS total
+FROM (SELECT (epoch_us(received_at) // 5000000 - i) * 5 AS s, friends FROM {_AGES}, range(2) r(i))
+GROUP BY s
+"""
+ARRIVALS_SUM_BY_AGE_SQL = f"""
+SELECT {_ts('s * 4000000')} AS window_start, {_ts('(s + 1) * 4000000')} AS window_end, age,
+       CAST(sum(friends) AS BIGINT) AS total
+FROM (SELECT epoch_us(received_at) // 4000000 AS s, age, friends FROM {_AGES}) GROUP BY s, age
+"""
+ARRIVALS_BATCH_SUM_SQL = f"""
+SELECT {_ts(f'{_SECOND} * 1000000')} AS interval_start, age, CAST(sum(friends) AS BIGINT) AS total
+FROM {_AGES} GROUP BY 1, 2
+"""
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(line), '[^a-z0-9_]+')) AS word FROM {_lines('text')})
+WHERE word <> '' GROUP BY word
+"""
+LINES_TO_WORDS_SQL = f"SELECT seq, list_filter(string_split(line, ' '), lambda x: x <> '') AS words FROM {_lines('text')}"
+FRIENDS_TOTAL_BY_AGE_SQL = """
+SELECT age, total_friends,
+       CAST(row_number() OVER (ORDER BY total_friends DESC NULLS LAST, age ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT age, CAST(sum(friends) AS BIGINT) AS total_friends FROM people GROUP BY age)
+"""
+_IDS = (f"(SELECT seq, received_at, {_ts('CAST(' + _int('p[1]') + ' AS BIGINT) * 1000000')} AS time, {_int('p[2]')} AS id "
+        f"FROM {_lines('ids')} WHERE {_int('p[1]')} IS NOT NULL AND {_int('p[2]')} IS NOT NULL)")
+_TICKS = (f"(SELECT seq, received_at, {_ts(_int('p[1]', 'BIGINT') + ' * 1000')} AS time, p[2] AS symbol, "
+          f"{_dec('p[3]')} AS value FROM {_lines('ticks')} "
+          f"WHERE {_int('p[1]', 'BIGINT')} IS NOT NULL AND {_dec('p[3]')} IS NOT NULL)")
+IDS_DEDUP_FOREVER_SQL = f"SELECT id, time, seq FROM {_IDS} QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1"
+
+
+def _marked(rows: str, delay: str) -> str:
+    return prefix_watermark(rows, "time", delay)
+
+
+IDS_LATE_ROWS_SQL = f"""
+SELECT seq, id, time, wm AS watermark, CAST(epoch(wm) - epoch(time) AS BIGINT) AS lag_seconds
+FROM {_marked(_IDS, 'INTERVAL 1 SECOND')} WHERE time <= wm
+"""
+IDS_WINDOW_SUM_SQL = f"""
+SELECT s AS window_start, s + 2 AS window_end, CAST(sum(id) AS BIGINT) AS total
+FROM (SELECT (epoch_us(time) // 2000000) * 2 AS s, id FROM {_marked(_IDS, 'INTERVAL 1 SECOND')}
+      WHERE wm IS NULL OR time > wm)
+GROUP BY s HAVING make_timestamp((s + 2) * 1000000) <= (SELECT max(time) FROM {_IDS}) - INTERVAL 1 SECOND
+"""
+TICKS_WINDOW_UPDATE_SQL = f"""
+SELECT {_ts('s * 10000000')} AS window_start, {_ts('(s + 1) * 10000000')} AS window_end, sum(value) AS total
+FROM (SELECT epoch_us(time) // 10000000 AS s, value FROM {_marked(_TICKS, 'INTERVAL 500 MILLISECOND')}
+      WHERE wm IS NULL OR time > wm)
+GROUP BY s
+"""
+TICKS_SYMBOL_TOTALS_SQL = f"""
+SELECT {_ts('s * 10000000')} AS window_start, {_ts('(s + 1) * 10000000')} AS window_end, symbol,
+       sum(value) AS total, count(*) AS ticks
+FROM (SELECT epoch_us(time) // 10000000 AS s, symbol, value FROM {_marked(_TICKS, 'INTERVAL 500 MILLISECOND')}
+      WHERE wm IS NULL OR time > wm)
+GROUP BY s, symbol
+HAVING {_ts('(s + 1) * 10000000')} <= (SELECT max(time) FROM {_TICKS}) - INTERVAL 500 MILLISECOND
+"""
+_ACTIVITY_TS = "(CASE WHEN regexp_full_match(p[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') " \
+               "THEN try_strptime(p[3], '%Y-%m-%d %H:%M:%S') END)"
+ACTIVITY_SLIDING_SQL = f"""
+SELECT {_ts('s * 600000000')} AS start, {_ts('(s + 2) * 600000000')} AS "end", CAST(sum(qty) AS BIGINT) AS totalQty,
+       CAST(row_number() OVER (ORDER BY s DESC) AS INTEGER) AS position
+FROM (SELECT epoch_us({_ACTIVITY_TS}) // 600000000 - i AS s, {_int('p[4]')} AS qty
+      FROM {_lines('activity')}, range(2) r(i) WHERE {_ACTIVITY_TS} IS NOT NULL)
+GROUP BY s
+"""
+FEED_EVENT_TIMES_SQL = f"""
+SELECT seq, channel, event_time, epoch_ms(event_time) AS epoch_ms FROM (
+  SELECT seq, channel,
+         CASE channel WHEN 'ids' THEN {_ts(_int('p[1]', 'BIGINT') + ' * 1000000')}
+                      WHEN 'ticks' THEN {_ts(_int('p[1]', 'BIGINT') + ' * 1000')}
+                      ELSE {_ACTIVITY_TS} END AS event_time
+  FROM (SELECT DISTINCT seq, channel, line, string_split(line, ',') AS p FROM feed_lines
+        WHERE channel IN ('ids', 'ticks', 'activity')))
+"""

@@ -159,3 +159,73 @@ def purchases_to_search_index(spark: SparkSession, tables_dir: str, index: store
 
     landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
     return stores.read(spark, index, PURCHASES, [F.col("received_at")])
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+_DAY = "CAST(date_trunc('day', time AT TIME ZONE 'UTC') AS TIMESTAMP)"
+_HOUR_STARTS = ("CAST(date_trunc('hour', time AT TIME ZONE 'UTC') AS TIMESTAMP) - i * INTERVAL 1 HOUR")
+_LATEST = ("(SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, "
+           "quantity DESC NULLS LAST, time DESC NULLS LAST, item DESC NULLS LAST) = 1)")
+
+DAILY_TOTAL_SQL = f"""
+SELECT {_DAY} AS start, {_DAY} + INTERVAL 1 DAY AS "end", CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM purchases WHERE time IS NOT NULL GROUP BY 1, 2
+"""
+
+SLIDING_TOTAL_SQL = f"""
+SELECT {_HOUR_STARTS} AS start, {_HOUR_STARTS} + INTERVAL 24 HOUR AS "end",
+       CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM purchases, range(24) r(i) WHERE time IS NOT NULL GROUP BY 1, 2
+"""
+
+ITEM_DAILY_TOTALS_SQL = f"""
+SELECT {_DAY} AS start, {_DAY} + INTERVAL 1 DAY AS "end", item, CAST(sum(quantity) AS BIGINT) AS qty
+FROM purchases WHERE time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DAILY_BEST_SELLER_SQL = f"""
+SELECT * FROM (
+  SELECT {_DAY} AS start, {_DAY} + INTERVAL 1 DAY AS "end", item, CAST(sum(quantity) AS BIGINT) AS qty
+  FROM purchases WHERE time IS NOT NULL AND item IS NOT NULL GROUP BY 1, 2, 3)
+WHERE qty IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY start ORDER BY qty DESC, item) = 1
+"""
+
+SLIDING_BEST_SELLER_SQL = f"""
+SELECT * FROM (
+  SELECT {_HOUR_STARTS} AS start, {_HOUR_STARTS} + INTERVAL 24 HOUR AS "end", item,
+         CAST(sum(quantity) AS BIGINT) AS qty
+  FROM purchases, range(24) r(i) WHERE time IS NOT NULL AND item IS NOT NULL GROUP BY 1, 2, 3)
+WHERE qty IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY start ORDER BY qty DESC, item) = 1
+"""
+
+LATEST_BY_ID_SQL = """
+SELECT id, time AT TIME ZONE 'UTC' AS time, item, quantity, received_at AT TIME ZONE 'UTC' AS received_at,
+       versions
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS versions FROM (SELECT DISTINCT * FROM purchases))
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, quantity DESC NULLS LAST,
+                           time DESC NULLS LAST, item DESC NULLS LAST) = 1
+"""
+
+CLEAN_DAILY_BEST_SELLER_SQL = f"""
+SELECT * FROM (
+  SELECT {_DAY} AS start, {_DAY} + INTERVAL 1 DAY AS "end",
+         lower(regexp_replace(item, '^\\s+|\\s+$', '', 'g')) AS item, CAST(sum(quantity) AS BIGINT) AS qty
+  FROM {_LATEST} WHERE time IS NOT NULL AND item IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2, 3)
+QUALIFY row_number() OVER (PARTITION BY start ORDER BY qty DESC, item) = 1
+"""
+
+BEST_SELLER_STREAM_SQL = f"""
+WITH r AS (SELECT time AT TIME ZONE 'UTC' AS t, item, quantity, received_at FROM purchases),
+m AS (SELECT received_at, max(gmax) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 1 HOUR AS wm
+      FROM (SELECT received_at, max(t) AS gmax FROM r GROUP BY 1)),
+kept AS (SELECT r.* FROM r JOIN m USING (received_at) WHERE m.wm IS NULL OR r.t > m.wm),
+totals AS (SELECT CAST(date_trunc('day', t) AS TIMESTAMP) AS start, item, CAST(sum(quantity) AS BIGINT) AS qty
+           FROM kept WHERE t IS NOT NULL AND item IS NOT NULL GROUP BY 1, 2)
+SELECT start, start + INTERVAL 1 DAY AS "end", item, qty FROM totals
+WHERE qty IS NOT NULL AND start + INTERVAL 1 DAY <= (SELECT max(t) FROM r) - INTERVAL 1 HOUR
+QUALIFY row_number() OVER (PARTITION BY start ORDER BY qty DESC, item) = 1
+"""
