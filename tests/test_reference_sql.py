@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tidewater.plans import feeds, purchases
+from tidewater.plans import cars, feeds, purchases, social
 
 CASES = {
     "purchases_daily_total": (purchases.purchases_daily_total, purchases.DAILY_TOTAL_SQL),
@@ -42,6 +42,19 @@ CASES = {
     "ticks_symbol_window_totals": (feeds.ticks_symbol_window_totals, feeds.TICKS_SYMBOL_TOTALS_SQL),
     "activity_sliding_sorted": (feeds.activity_sliding_sorted, feeds.ACTIVITY_SLIDING_SQL),
     "feed_event_times": (feeds.feed_event_times, feeds.FEED_EVENT_TIMES_SQL),
+    "status_unfavorited": (social.status_unfavorited, social.UNFAVORITED_SQL),
+    "status_summary_lines": (social.status_summary_lines, social.SUMMARY_LINES_SQL),
+    "status_length_summary": (social.status_length_summary, social.LENGTH_SUMMARY_SQL),
+    "status_language_sample": (social.status_language_sample, social.LANGUAGE_SAMPLE_SQL),
+    "followed_feed": (social.followed_feed, social.FOLLOWED_FEED_SQL),
+    "followee_handles": (social.followee_handles, social.FOLLOWEE_HANDLES_SQL),
+    "follower_counts": (social.follower_counts, social.FOLLOWER_COUNTS_SQL),
+    "statuses_hashtags": (social.statuses_hashtags, social.HASHTAGS_SQL),
+    "hashtag_counts_by_language": (social.hashtag_counts_by_language, social.HASHTAGS_BY_LANGUAGE_SQL),
+    "status_window_avg_length": (social.status_window_avg_length, social.WINDOW_AVG_LENGTH_SQL),
+    "hashtag_trending": (social.hashtag_trending, social.TRENDING_SQL),
+    "cars_powerful_by_origin": (cars.cars_powerful_by_origin, cars.POWERFUL_BY_ORIGIN_SQL),
+    "cars_name_messages": (cars.cars_name_messages, cars.NAME_MESSAGES_SQL),
 }
 
 

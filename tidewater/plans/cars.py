@@ -136,3 +136,8 @@ def cars_store_sample(spark: SparkSession, tables_dir: str, store: stores.StoreS
     catalogue table stands for the store."""
     table = stores.read(spark, store, CARS) if store is not None else cars(spark, tables_dir)
     return table.select("Name", "Horsepower").limit(n)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+NAME_MESSAGES_SQL = "SELECT upper(Name) AS key, Name AS value FROM cars"

@@ -210,3 +210,83 @@ def statuses_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) -> D
 
     landing.replay(statuses(spark, tables_dir), land, "received_at", batches, consume)
     return stores.read(spark, current, order=[F.col("received_at"), F.col("favorite_count")]).select(*FLAT_STATUS)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+_LATEST = ("(SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, "
+           "text ASC NULLS LAST) = 1)")
+_TOKENS = (f"(SELECT id, lang, i AS position, p[i] AS tag FROM (SELECT id, lang, string_split(text, ' ') AS p "
+           f"FROM {_LATEST} WHERE text IS NOT NULL), range(1, len(p) + 1) r(i))")
+
+
+def _word(expr: str) -> str:
+    return f"coalesce(CAST({expr} AS VARCHAR), 'null')"
+
+
+UNFAVORITED_SQL = """
+SELECT "user".name AS user_name, id, "user".id AS user_id, "user".followers AS followers,
+       "user".screen_name AS screen_name, is_retweet, is_favorited, favorite_count, text
+FROM statuses WHERE is_favorited = false
+"""
+SUMMARY_LINES_SQL = f"""
+SELECT id, 'User: ' || {_word('"user".name')} || ' UserScreenName: ' || {_word('"user".screen_name')} || ' ('
+       || {_word('"user".followers')} || ' followers) retweet: ' || {_word('is_retweet')} || ' tweets: '
+       || {_word('text')} AS summary
+FROM statuses
+"""
+LENGTH_SUMMARY_SQL = f"""
+SELECT id, 'User ' || {_word('"user".name')} || ' ' || {_word('"user".screen_name')} || ' ('
+       || {_word('"user".followers')} || ' followers) tweets: ' || {_word('length(text)')} || ' Time: '
+       || {_word("strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')")} AS summary
+FROM statuses
+"""
+LANGUAGE_SAMPLE_SQL = """
+SELECT id, created_at AT TIME ZONE 'UTC' AS created_at, lang, text, received_at AT TIME ZONE 'UTC' AS received_at
+FROM statuses WHERE lower(trim(lang)) = 'en'
+"""
+FOLLOWED_FEED_SQL = """
+WITH reader AS (SELECT follower_id FROM follows GROUP BY follower_id
+                ORDER BY count(DISTINCT followee_id) DESC, follower_id LIMIT 1)
+SELECT id, "user".id AS author_id, text, created_at AT TIME ZONE 'UTC' AS created_at,
+       received_at AT TIME ZONE 'UTC' AS received_at
+FROM statuses
+WHERE "user".id IN (SELECT followee_id FROM follows WHERE follower_id = (SELECT follower_id FROM reader))
+"""
+FOLLOWEE_HANDLES_SQL = """
+SELECT e.follower_id, CAST(e.position AS INTEGER) AS position, e.followee_id, p.screen_name
+FROM (SELECT follower_id, followee_id,
+             row_number() OVER (PARTITION BY follower_id ORDER BY followee_id) AS position
+      FROM (SELECT DISTINCT follower_id, followee_id FROM follows)
+      QUALIFY position <= 10) e
+LEFT JOIN people p ON p.id = e.followee_id
+"""
+FOLLOWER_COUNTS_SQL = """
+SELECT followee_id, followers, followee_id IN (SELECT id FROM people) AS has_profile,
+       row_number() OVER (ORDER BY followers DESC, followee_id) AS rank
+FROM (SELECT followee_id, count(DISTINCT follower_id) AS followers FROM follows GROUP BY followee_id)
+"""
+HASHTAGS_SQL = f"SELECT id, CAST(position AS INTEGER) AS position, tag FROM {_TOKENS} WHERE starts_with(tag, '#')"
+HASHTAGS_BY_LANGUAGE_SQL = f"""
+SELECT lower(trim(lang)) AS lang, t AS tag, count(DISTINCT id) AS posts
+FROM (SELECT id, lang, lower('#' || regexp_replace(substr(tag, 2), '[^\\pL\\p{{Nd}}_]+$', '')) AS t
+      FROM {_TOKENS} WHERE starts_with(tag, '#'))
+WHERE t <> '#' GROUP BY 1, 2
+"""
+WINDOW_AVG_LENGTH_SQL = """
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
+       CAST(sum(length(text)) // count(*) AS BIGINT) AS avg_length
+FROM (SELECT epoch_us(received_at) // 1000000 - i AS s, text FROM statuses, range(5) r(i) WHERE text IS NOT NULL)
+GROUP BY s
+"""
+TRENDING_SQL = """
+SELECT make_timestamp(s * 10000000) AS window_start, make_timestamp((s + 6) * 10000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY s ORDER BY count(*) DESC, tag) AS INTEGER) AS rank, tag,
+       count(*) AS count
+FROM (SELECT epoch_us(received_at) // 10000000 - i AS s, tag
+      FROM (SELECT received_at, unnest(string_split(text, ' ')) AS tag FROM statuses WHERE text IS NOT NULL),
+           range(6) r(i)
+      WHERE starts_with(tag, '#'))
+GROUP BY s, tag
+QUALIFY rank <= 10
+"""
