@@ -28,20 +28,38 @@ FIRST_TO_LAST_QUOTE = r'(?s)".*"'
 THREE_DIGITS = r"[0-9]{3}"
 
 
+#: Separator of the fields joined by :func:`combined_parts` (a control
+#: character that does not occur in log lines).
+_JOIN = "\u0001"
+
+
 def is_combined(line: ColumnOrName) -> Column:
     return col(line).rlike(COMBINED_LINE)
 
 
+def combined_parts(line: ColumnOrName) -> Column:
+    """The nine fields of a well-formed combined line as an array, null for
+    other lines.  The line is matched twice in all (a test and one rewrite
+    joining the groups), however many fields are used later."""
+    c = col(line)
+    joined = F.regexp_replace(c, COMBINED_LINE, _JOIN.join(f"${i}" for i in range(1, 10)))
+    return F.when(is_combined(c), F.split(joined, _JOIN, -1))
+
+
+def part(parts: ColumnOrName, name: str) -> Column:
+    """One named field of :func:`combined_parts`."""
+    return F.get(col(parts), F.lit(COMBINED_FIELDS.index(name)))
+
+
 def combined_field(line: ColumnOrName, name: str) -> Column:
     """One field of a well-formed combined line; null for other lines."""
-    c = col(line)
-    idx = COMBINED_FIELDS.index(name) + 1
-    return F.when(is_combined(c), F.regexp_extract(c, COMBINED_LINE, idx))
+    return part(combined_parts(line), name)
 
 
 def combined_fields(line: ColumnOrName) -> list[Column]:
     """All nine combined-format fields, aliased by name."""
-    return [combined_field(line, name).alias(name) for name in COMBINED_FIELDS]
+    parts = combined_parts(line)
+    return [part(parts, name).alias(name) for name in COMBINED_FIELDS]
 
 
 def log_time(text: ColumnOrName) -> Column:

@@ -28,17 +28,22 @@ def records(spark: SparkSession, tables_dir: str, assign: Mapping[str, Sequence[
     return messages.distinct_records(raw).withColumn("line", utf8_text("value"))
 
 
+def with_parts(recs: DataFrame) -> DataFrame:
+    """Add ``_parts``, the combined-format fields of ``line`` (null when the
+    line is not well-formed), computed once per record."""
+    return recs.withColumn("_parts", weblog.combined_parts("line"))
+
+
 def parse_documents(recs: DataFrame) -> DataFrame:
     """Index documents of well-formed combined lines: user, request, status
     and the zoned time as an instant; other lines give nulls."""
-    line = F.col("line")
-    ok = weblog.is_combined(line)
-    return recs.select(
+    parts = F.col("_parts")
+    return with_parts(recs).select(
         *KEY,
-        F.when(ok, weblog.combined_field(line, "status").cast("int")).alias("status"),
-        weblog.combined_field(line, "user").alias("user"),
-        weblog.combined_field(line, "request").alias("request"),
-        weblog.log_time(weblog.combined_field(line, "time")).alias("dateTime"),
+        weblog.part(parts, "status").cast("int").alias("status"),
+        weblog.part(parts, "user").alias("user"),
+        weblog.part(parts, "request").alias("request"),
+        weblog.log_time(weblog.part(parts, "time")).alias("dateTime"),
     )
 
 
@@ -57,8 +62,8 @@ def log_first_match_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_combined_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine fields of well-formed combined-format lines."""
-    recs = records(spark, tables_dir)
-    return recs.select(*KEY, *weblog.combined_fields("line"))
+    recs = with_parts(records(spark, tables_dir))
+    return recs.select(*KEY, *[weblog.part("_parts", n).alias(n) for n in weblog.COMBINED_FIELDS])
 
 
 def log_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,9 +155,8 @@ def access_log_top_paths_daily(spark: SparkSession, tables_dir: str, k: int = 10
 def access_log_client_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes sent and share of all well-formed requests per client
     address.  The total is a scalar subquery over the same per-address rows."""
-    recs = records(spark, tables_dir)
-    fields = recs.select(weblog.combined_field("line", "ip").alias("ip"),
-                         weblog.combined_field("line", "bytes").alias("bytes"))
+    recs = with_parts(records(spark, tables_dir))
+    fields = recs.select(weblog.part("_parts", "ip").alias("ip"), weblog.part("_parts", "bytes").alias("bytes"))
     fields = fields.where(F.col("ip").isNotNull())
     sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint")).otherwise(F.lit(0))
     per_ip = fields.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
@@ -179,8 +183,8 @@ def distinct_clients_hourly(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def access_log_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct client addresses per UTC hour of log time."""
-    recs = records(spark, tables_dir)
-    parsed = recs.select(weblog.combined_field("line", "ip").alias("ip"),
+    recs = with_parts(records(spark, tables_dir))
+    parsed = recs.select(weblog.part("_parts", "ip").alias("ip"),
                          weblog.log_time(weblog.bracketed_time("line")).alias("ts"))
     parsed = parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
     return distinct_clients_hourly(parsed)
