@@ -330,14 +330,22 @@ def users_feed_to_wide_column(spark: SparkSession, tables_dir: str, table: store
     return stores.read(spark, table)
 
 
+#: Seconds added to ``seq`` for the watermark clock, keeping it clear of the
+#: initial (epoch) watermark.
+CLOCK_BASE = 946_684_800
+
+
 def feed_lines_landing(spark: SparkSession, tables_dir: str, batches: int = 2,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, replay_window: int = 1_000_000) -> DataFrame:
     """Land every feed line once into a table partitioned by channel.
 
     The feed is replayed in ``seq`` order over ``batches`` runs of one
-    streaming query, each resuming from its checkpoint.  Replays of a line
-    (same seq) are dropped while within a one-hour watermark on arrival time;
-    the file sink's commit log makes every micro-batch land exactly once.
+    streaming query, each resuming from its checkpoint.  ``seq`` is the
+    arrival sequence, so it also serves as the watermark clock (one second
+    per line): replays of a line are dropped while within ``replay_window``
+    lines of the newest one, and older replays fall behind the watermark and
+    are dropped as late, which bounds the state.  The file sink's commit log
+    makes every micro-batch land exactly once.
     """
     prepare(spark)
     base = job_folder(spark, "feed_lines_landing")
@@ -346,8 +354,10 @@ def feed_lines_landing(spark: SparkSession, tables_dir: str, batches: int = 2,
 
     def consume(_: int) -> None:
         stream = (spark.readStream.schema(FEED_LINES).parquet(land)
-                  .withWatermark("received_at", "1 hour")
-                  .dropDuplicatesWithinWatermark(["seq"]))
+                  .withColumn("_clock", F.timestamp_seconds(F.col("seq") + F.lit(CLOCK_BASE)))
+                  .withWatermark("_clock", f"{replay_window} seconds")
+                  .dropDuplicatesWithinWatermark(["seq"])
+                  .drop("_clock"))
         query = (runner.writer(stream, ckpt, "append", trigger).format("parquet")
                  .partitionBy("channel").option("path", out).start())
         runner.drain(query)
