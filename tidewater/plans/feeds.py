@@ -499,3 +499,15 @@ SELECT seq, channel, event_time, epoch_ms(event_time) AS epoch_ms FROM (
   FROM (SELECT DISTINCT seq, channel, line, string_split(line, ',') AS p FROM feed_lines
         WHERE channel IN ('ids', 'ticks', 'activity')))
 """
+
+
+def ingest_sharded_feed(spark: SparkSession, shards: str, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> DataFrame:
+    """Drain a sharded line feed (see :mod:`tidewater.sources.sharded`) into a
+    Parquet table of ``(seq, value)``; call again after more files land to
+    resume from the checkpoint.  Returns the table."""
+    from tidewater.sources import sharded
+    query = (runner.writer(sharded.read_stream(spark, shards), checkpoint, "append", trigger)
+             .format("parquet").option("path", out).start())
+    runner.drain(query)
+    return spark.read.schema(sharded.SCHEMA).parquet(out)
