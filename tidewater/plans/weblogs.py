@@ -25,7 +25,9 @@ def records(spark: SparkSession, tables_dir: str, assign: Mapping[str, Sequence[
     """Distinct message-log records with the payload decoded as ``line``."""
     prepare(spark)
     raw = messages.select_partitions(read_table(spark, tables_dir, "log_messages"), assign, subscribe)
-    return messages.distinct_records(raw).withColumn("line", utf8_text("value"))
+    # Decoding before the shuffle moves the text once and leaves the binary
+    # payload behind.
+    return messages.distinct_records(raw.select(*KEY, utf8_text("value").alias("line")))
 
 
 def with_parts(recs: DataFrame) -> DataFrame:

@@ -56,3 +56,35 @@ def last_n_stats(stream: DataFrame, key: str = "session", value: str = "value",
             .groupBy("session")
             .applyInPandasWithState(step, LAST_N_OUTPUT, LAST_N_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+def first_per_key(stream: DataFrame, key: str, seq: str) -> DataFrame:
+    """Emit, once and for ever, the row with the smallest ``seq`` of each key.
+
+    The state is one flag per key.  Within a micro-batch the key's rows are
+    ordered by ``seq`` and the first is emitted if the key was never seen;
+    later batches emit nothing for it.  Fed in ``seq`` order, the result is
+    the smallest-``seq`` row per key, and a restart re-emits no key.
+    """
+    schema = stream.schema
+
+    def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            yield pd.DataFrame(columns=schema.fieldNames())
+            return
+        rows = pd.concat(list(chunks))
+        first = rows.loc[[rows[seq].idxmin()]]
+        state.update((True,))
+        yield first
+
+    return stream.groupBy(key).applyInPandasWithState(step, schema, "seen BOOLEAN", "append",
+                                                      GroupStateTimeout.NoTimeout)
+
+
+def keyed_state(stream: DataFrame, key: str, fn, state_schema: str, output_schema: str,
+                mode: str = "update") -> DataFrame:
+    """Fold a user function over each key's rows and state, giving zero or
+    more rows per micro-batch (``fn(key, chunks, state)`` as for
+    ``applyInPandasWithState``; no timeout)."""
+    return stream.groupBy(key).applyInPandasWithState(fn, output_schema, state_schema, mode,
+                                                      GroupStateTimeout.NoTimeout)
