@@ -91,6 +91,20 @@ def split_record(line: ColumnOrName, sep: str, layout: list[tuple[str, str]]) ->
     return out
 
 
+def decode_csv(line: ColumnOrName, schema: str, sep: str = ",") -> Column:
+    """Parse a CSV line into a struct of ``schema`` (DDL); missing or
+    unreadable fields are null."""
+    return F.from_csv(col(line), schema, {"sep": sep, "mode": "PERMISSIVE"})
+
+
+def flatten_struct(df: DataFrame, struct_col: str, fields: list[str] | None = None,
+                   prefix: str = "") -> DataFrame:
+    """Lift all (or some) fields of a struct column to top-level columns."""
+    names = fields or [f.name for f in df.schema[struct_col].dataType.fields]
+    rest = [c for c in df.columns if c != struct_col]
+    return df.select(*rest, *[F.col(struct_col).getField(n).alias(prefix + n) for n in names])
+
+
 def field_count(line: ColumnOrName, sep: str) -> Column:
     return F.size(split_fields(line, sep))
 

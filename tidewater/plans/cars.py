@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import to_json_object
+from tidewater.operators.relational import sql_over_views
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.streaming import runner, sinks
@@ -32,8 +33,7 @@ def cars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cars_powerful_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cars with at least 100 horsepower per origin, through SQL over a view."""
-    cars(spark, tables_dir).createOrReplaceTempView("cars")
-    return spark.sql(POWERFUL_BY_ORIGIN_SQL)
+    return sql_over_views(spark, {"cars": cars(spark, tables_dir)}, POWERFUL_BY_ORIGIN_SQL)
 
 
 def name_messages(df: DataFrame) -> DataFrame:

@@ -59,3 +59,19 @@ def latest_of_change_log(spark: SparkSession, spec: StoreSpec, keys: Sequence[st
         reader = reader.schema(schema + ", batch BIGINT")
     log = reader.load(spec.path)
     return pick_by_key(log, keys, [F.col("batch")]).drop("batch")
+
+
+def to_kafka(stream: DataFrame, servers: str, topic: str, checkpoint: str, **options: str):
+    """Publish ``key``/``value`` rows of a stream to a Kafka topic."""
+    w = (stream.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).option("checkpointLocation", checkpoint))
+    for k, v in options.items():
+        w = w.option(k, v)
+    return w.start()
+
+
+def to_table(stream: DataFrame, name: str, checkpoint: str, trigger: dict | None = None):
+    """Publish an append-mode stream as a catalog table that SQL can query
+    while the stream runs."""
+    from tidewater.streaming.runner import writer
+    return writer(stream, checkpoint, "append", trigger).toTable(name)
