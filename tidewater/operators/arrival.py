@@ -6,12 +6,13 @@ stored table through micro-batches reproduces that only approximately (the
 watermark advances per micro-batch), so these operators compute the rule
 directly with a distributed prefix maximum over arrival time:
 
-* rows are cut into arrival buckets (``bucket`` wide, ten minutes by default);
-* inside a bucket, a range window over arrival microseconds gives the largest
-  event time of strictly earlier arrivals;
+* rows are reduced to one per arrival instant, carrying its largest event;
+* instants are cut into arrival buckets (one minute wide by default); inside a
+  bucket, a running window gives the largest event time of earlier instants;
 * across buckets, a carry table holds, per bucket, the largest event time of
   all earlier buckets.  It has one row per bucket, so its size grows with the
-  covered time span, not with the data, and it is broadcast.
+  covered time span, not with the data, and it is broadcast;
+* the resulting watermark per instant is joined back to the rows.
 
 The streaming counterparts (``withWatermark`` jobs) live in
 ``tidewater.streaming.jobs``.
@@ -25,28 +26,37 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_US = 10 * 60 * 1_000_000
+DEFAULT_BUCKET_US = 60 * 1_000_000
 
 
 def with_arrival_watermark(df: DataFrame, event: str, arrival: str, delay_us: int,
                            name: str = "watermark",
                            bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Add ``name``: the largest ``event`` among rows whose ``arrival`` is
-    strictly earlier, minus ``delay_us``; null when nothing arrived earlier."""
-    arrival_us = F.unix_micros(arrival)
-    tagged = df.withColumn("_arr_us", arrival_us).withColumn(
-        "_bucket", F.floor(F.col("_arr_us") / bucket_us))
-    per_bucket = tagged.groupBy("_bucket").agg(F.max(event).alias("_bmax"))
+    strictly earlier, minus ``delay_us``; null when nothing arrived earlier.
+
+    The rows are first reduced to one per arrival instant (a hash aggregate
+    that combines map-side, so an instant or a burst holding a large share of
+    the rows costs one partial row per task).  The prefix maximum runs over
+    the instants only, and the watermark is joined back on the arrival
+    instant (adaptive execution splits a skewed instant on the row side).
+    """
+    instants = (df.groupBy(arrival).agg(F.max(event).alias("_gmax"))
+                .where(F.col(arrival).isNotNull())
+                .withColumn("_arr_us", F.unix_micros(arrival))
+                .withColumn("_bucket", F.floor(F.col("_arr_us") / bucket_us)))
+    per_bucket = instants.groupBy("_bucket").agg(F.max("_gmax").alias("_bmax"))
     carry = per_bucket.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"))
-    earlier = Window.partitionBy("_bucket").orderBy("_arr_us").rangeBetween(Window.unboundedPreceding, -1)
-    inside = tagged.withColumn("_inside", F.max(event).over(earlier))
+    earlier = Window.partitionBy("_bucket").orderBy("_arr_us").rowsBetween(Window.unboundedPreceding, -1)
+    inside = instants.withColumn("_inside", F.max("_gmax").over(earlier))
     # carry has one row per arrival bucket: bounded by time span / bucket width.
-    joined = inside.join(F.broadcast(carry), "_bucket", "left")
-    mark = F.timestamp_micros(F.unix_micros(F.greatest(F.col("_inside"), F.col("_carry"))) - F.lit(delay_us))
-    return joined.withColumn(name, mark).drop("_arr_us", "_bucket", "_inside", "_carry")
+    marks = (inside.join(F.broadcast(carry), "_bucket", "left")
+             .select(arrival, F.timestamp_micros(
+                 F.unix_micros(F.greatest(F.col("_inside"), F.col("_carry"))) - F.lit(delay_us)).alias(name)))
+    return df.join(marks, arrival, "left")
 
 
 def on_time(df: DataFrame, event: str, watermark: str = "watermark") -> DataFrame:

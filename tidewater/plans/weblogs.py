@@ -20,14 +20,28 @@ from tidewater.tables import read_table
 KEY = list(messages.RECORD_KEY)
 
 
-def records(spark: SparkSession, tables_dir: str, assign: Mapping[str, Sequence[int]] | None = None,
-            subscribe: Sequence[str] | None = None) -> DataFrame:
-    """Distinct message-log records with the payload decoded as ``line``."""
+def lines(spark: SparkSession, tables_dir: str, assign: Mapping[str, Sequence[int]] | None = None,
+          subscribe: Sequence[str] | None = None) -> DataFrame:
+    """Message-log records with the payload decoded as ``line``.
+
+    Re-read copies of a record (same topic, partition and offset) are still
+    present: jobs project what they need first and drop copies afterwards
+    with :func:`once`, so the shuffle that removes copies carries a few small
+    columns rather than whole log lines.
+    """
     prepare(spark)
     raw = messages.select_partitions(read_table(spark, tables_dir, "log_messages"), assign, subscribe)
-    # Decoding before the shuffle moves the text once and leaves the binary
-    # payload behind.
-    return messages.distinct_records(raw.select(*KEY, utf8_text("value").alias("line")))
+    return raw.select(*KEY, utf8_text("value").alias("line"))
+
+
+def once(df: DataFrame) -> DataFrame:
+    """One row per record position (copies of a record are identical)."""
+    return df.dropDuplicates(KEY)
+
+
+def records(spark: SparkSession, tables_dir: str, assign=None, subscribe=None) -> DataFrame:
+    """Distinct records with their decoded line."""
+    return once(lines(spark, tables_dir, assign, subscribe))
 
 
 def with_parts(recs: DataFrame) -> DataFrame:
@@ -51,28 +65,25 @@ def parse_documents(recs: DataFrame) -> DataFrame:
 
 def messages_payload_text(spark: SparkSession, tables_dir: str, assign=None, subscribe=None) -> DataFrame:
     """Each record's position and its payload as UTF-8 text."""
-    recs = records(spark, tables_dir, assign, subscribe)
-    return recs.select(*KEY, F.col("line").alias("value_text"))
+    return records(spark, tables_dir, assign, subscribe).select(*KEY, F.col("line").alias("value_text"))
 
 
 def log_first_match_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields found by the first match of their own pattern anywhere in the
     line, with 'unknown' where a pattern does not match."""
-    recs = records(spark, tables_dir)
-    return recs.select(*KEY, *weblog.first_match_fields("line"))
+    return once(lines(spark, tables_dir).select(*KEY, *weblog.first_match_fields("line")))
 
 
 def log_combined_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine fields of well-formed combined-format lines."""
-    recs = with_parts(records(spark, tables_dir))
-    return recs.select(*KEY, *[weblog.part("_parts", n).alias(n) for n in weblog.COMBINED_FIELDS])
+    recs = with_parts(lines(spark, tables_dir))
+    return once(recs.select(*KEY, *[weblog.part("_parts", n).alias(n) for n in weblog.COMBINED_FIELDS]))
 
 
 def log_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bracketed log time as an instant, epoch milliseconds and UTC date."""
-    recs = records(spark, tables_dir)
     ts = weblog.log_time(weblog.bracketed_time("line"))
-    return (recs.select(*KEY, ts.alias("ts"))
+    return (once(lines(spark, tables_dir).select(*KEY, ts.alias("ts")))
             .select(*KEY, "ts", F.unix_millis("ts").alias("millis"), F.to_date("ts").alias("day")))
 
 
@@ -127,9 +138,11 @@ def access_log_dedup_records(spark: SparkSession, tables_dir: str, out: stores.S
 
 
 def well_formed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed documents of well-formed lines with a readable time."""
-    return parse_documents(records(spark, tables_dir)).where(
+    """Record position, status and time of well-formed lines with a readable
+    time, one row per record."""
+    docs = parse_documents(lines(spark, tables_dir)).where(
         F.col("status").isNotNull() & F.col("dateTime").isNotNull())
+    return once(docs.select(*KEY, "status", "dateTime"))
 
 
 def access_log_status_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,9 +160,10 @@ def request_path(request: Column) -> Column:
 
 def access_log_top_paths_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested paths of each UTC day."""
-    docs = parse_documents(records(spark, tables_dir)).where(F.col("dateTime").isNotNull())
-    paths = docs.select(F.to_date("dateTime").alias("day"), request_path(F.col("request")).alias("path"))
-    counts = count_by_key(paths.where(F.col("path").isNotNull()), ["day", "path"], "requests")
+    docs = parse_documents(lines(spark, tables_dir)).where(F.col("dateTime").isNotNull())
+    paths = docs.select(*KEY, F.to_date("dateTime").alias("day"), request_path(F.col("request")).alias("path"))
+    paths = once(paths.where(F.col("path").isNotNull()))
+    counts = count_by_key(paths, ["day", "path"], "requests")
     ranked = top_k_per_group(counts, ["day"], [F.desc("requests"), F.asc("path")], k)
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "path", "requests")
 
@@ -157,9 +171,9 @@ def access_log_top_paths_daily(spark: SparkSession, tables_dir: str, k: int = 10
 def access_log_client_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes sent and share of all well-formed requests per client
     address.  The total is a scalar subquery over the same per-address rows."""
-    recs = with_parts(records(spark, tables_dir))
-    fields = recs.select(weblog.part("_parts", "ip").alias("ip"), weblog.part("_parts", "bytes").alias("bytes"))
-    fields = fields.where(F.col("ip").isNotNull())
+    recs = with_parts(lines(spark, tables_dir))
+    fields = recs.select(*KEY, weblog.part("_parts", "ip").alias("ip"), weblog.part("_parts", "bytes").alias("bytes"))
+    fields = once(fields.where(F.col("ip").isNotNull()))
     sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint")).otherwise(F.lit(0))
     per_ip = fields.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
                                       F.sum(F.coalesce(sent, F.lit(0))).cast("bigint").alias("bytes_sent"))
@@ -184,8 +198,9 @@ def distinct_clients_hourly(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def access_log_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct client addresses per UTC hour of log time."""
-    recs = with_parts(records(spark, tables_dir))
+    """Estimated number of distinct client addresses per UTC hour of log time.
+    A distinct count is insensitive to re-read copies, so none are removed."""
+    recs = with_parts(lines(spark, tables_dir))
     parsed = recs.select(weblog.part("_parts", "ip").alias("ip"),
                          weblog.log_time(weblog.bracketed_time("line")).alias("ts"))
     parsed = parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
