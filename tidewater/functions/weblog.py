@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import ColumnOrName, col
@@ -11,8 +11,11 @@ from tidewater.functions.text import ColumnOrName, col
 #: [time], "request" (shortest), status (three digits), bytes, "referer"
 #: (shortest) and "agent" reaching the end of the line.
 COMBINED_LINE = (
-    r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "(.*?)" ([0-9]{3}) ([^ ]+) "(.*?)" "(.*)"$'
+    r'(?s)^([^ ]++) ([^ ]++) ([^ ]++) \[([^\]]*+)\] "(.*?)" ([0-9]{3}) ([^ ]++) "(.*?)" "(.*)"$'
 )
+# The possessive runs (``++``, ``*+``) never give characters back; each is
+# followed by a character it cannot contain, so they match exactly what the
+# plain runs would, without backtracking into them.
 COMBINED_FIELDS = ("ip", "client", "user", "time", "request", "status", "bytes", "referer", "agent")
 
 #: Log time: two-digit day, month name, year, clock time and a numeric zone.
@@ -39,8 +42,8 @@ def is_combined(line: ColumnOrName) -> Column:
 
 def combined_parts(line: ColumnOrName) -> Column:
     """The nine fields of a well-formed combined line as an array, null for
-    other lines.  The line is matched twice in all (a test and one rewrite
-    joining the groups), however many fields are used later."""
+    other lines: a match test plus one rewrite joining the groups with a
+    control character, split once."""
     c = col(line)
     joined = F.regexp_replace(c, COMBINED_LINE, _JOIN.join(f"${i}" for i in range(1, 10)))
     return F.when(is_combined(c), F.split(joined, _JOIN, -1))
@@ -85,15 +88,29 @@ def first_match_fields(line: ColumnOrName) -> list[Column]:
     line gives null in all five.
     """
     c = col(line)
-    bracket = F.regexp_extract(c, FIRST_BRACKETED, 1)
     agent = first_match_or_unknown(c, FIRST_TO_LAST_QUOTE)
+    return [F.when(c.isNotNull(), v).alias(k) for k, v in _first_match(c, agent).items()]
+
+
+def _first_match(c: Column, agent: Column) -> dict:
+    bracket = F.regexp_extract(c, FIRST_BRACKETED, 1)
     status = F.when(agent == "unknown", F.lit("unknown")).otherwise(
         first_match_or_unknown(agent, THREE_DIGITS))
-    fields = {
+    return {
         "user": first_match_or_unknown(c, FIRST_USER),
         "dateTime": F.when(bracket == "", F.lit("unknown")).otherwise(bracket),
         "request": first_match_or_unknown(c, FIRST_QUOTED),
         "agent": agent,
         "status": status,
     }
-    return [F.when(c.isNotNull(), v).alias(k) for k, v in fields.items()]
+
+
+def with_first_match_fields(df: DataFrame, line: str) -> DataFrame:
+    """Add the five first-match fields as columns.  The agent is matched in
+    its own projection, so the status search reuses it instead of matching
+    the line again."""
+    c = F.col(line)
+    staged = df.withColumn("agent", first_match_or_unknown(c, FIRST_TO_LAST_QUOTE))
+    fields = _first_match(c, F.col("agent"))
+    return staged.select(*[x for x in df.columns],
+                         *[F.when(c.isNotNull(), v).alias(k) for k, v in fields.items()])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import weblog
 from tidewater.functions.text import utf8_text
 from tidewater.operators.aggregates import count_by_key
+from tidewater.operators.layout import spread
 from tidewater.operators.windows import top_k_per_group
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, messages, stores
@@ -31,7 +32,7 @@ def lines(spark: SparkSession, tables_dir: str, assign: Mapping[str, Sequence[in
     """
     prepare(spark)
     raw = messages.select_partitions(read_table(spark, tables_dir, "log_messages"), assign, subscribe)
-    return raw.select(*KEY, utf8_text("value").alias("line"))
+    return spread(raw.select(*KEY, utf8_text("value").alias("line")))
 
 
 def once(df: DataFrame) -> DataFrame:
@@ -71,13 +72,14 @@ def messages_payload_text(spark: SparkSession, tables_dir: str, assign=None, sub
 def log_first_match_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields found by the first match of their own pattern anywhere in the
     line, with 'unknown' where a pattern does not match."""
-    return once(lines(spark, tables_dir).select(*KEY, *weblog.first_match_fields("line")))
+    fields = weblog.with_first_match_fields(records(spark, tables_dir), "line")
+    return fields.select(*KEY, "user", "dateTime", "request", "agent", "status")
 
 
 def log_combined_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine fields of well-formed combined-format lines."""
-    recs = with_parts(lines(spark, tables_dir))
-    return once(recs.select(*KEY, *[weblog.part("_parts", n).alias(n) for n in weblog.COMBINED_FIELDS]))
+    recs = with_parts(records(spark, tables_dir))
+    return recs.select(*KEY, *[weblog.part("_parts", n).alias(n) for n in weblog.COMBINED_FIELDS])
 
 
 def log_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,10 +141,14 @@ def access_log_dedup_records(spark: SparkSession, tables_dir: str, out: stores.S
 
 def well_formed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record position, status and time of well-formed lines with a readable
-    time, one row per record."""
-    docs = parse_documents(lines(spark, tables_dir)).where(
-        F.col("status").isNotNull() & F.col("dateTime").isNotNull())
-    return once(docs.select(*KEY, "status", "dateTime"))
+    time, one row per record.
+
+    The validity filter comes after the copy-removing aggregate on purpose:
+    placed right after the parsing projection, the optimizer would push it
+    below and run the line regex once more per row.
+    """
+    docs = once(parse_documents(lines(spark, tables_dir)).select(*KEY, "status", "dateTime"))
+    return docs.where(F.col("status").isNotNull() & F.col("dateTime").isNotNull())
 
 
 def access_log_status_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,9 +166,10 @@ def request_path(request: Column) -> Column:
 
 def access_log_top_paths_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested paths of each UTC day."""
-    docs = parse_documents(lines(spark, tables_dir)).where(F.col("dateTime").isNotNull())
-    paths = docs.select(*KEY, F.to_date("dateTime").alias("day"), request_path(F.col("request")).alias("path"))
-    paths = once(paths.where(F.col("path").isNotNull()))
+    docs = parse_documents(lines(spark, tables_dir))
+    paths = once(docs.select(*KEY, F.to_date("dateTime").alias("day"),
+                             request_path(F.col("request")).alias("path")))
+    paths = paths.where(F.col("day").isNotNull() & F.col("path").isNotNull())
     counts = count_by_key(paths, ["day", "path"], "requests")
     ranked = top_k_per_group(counts, ["day"], [F.desc("requests"), F.asc("path")], k)
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "path", "requests")
@@ -173,7 +180,7 @@ def access_log_client_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     address.  The total is a scalar subquery over the same per-address rows."""
     recs = with_parts(lines(spark, tables_dir))
     fields = recs.select(*KEY, weblog.part("_parts", "ip").alias("ip"), weblog.part("_parts", "bytes").alias("bytes"))
-    fields = once(fields.where(F.col("ip").isNotNull()))
+    fields = once(fields).where(F.col("ip").isNotNull())
     sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint")).otherwise(F.lit(0))
     per_ip = fields.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
                                       F.sum(F.coalesce(sent, F.lit(0))).cast("bigint").alias("bytes_sent"))
@@ -192,9 +199,14 @@ def access_log_error_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFr
 
 def distinct_clients_hourly(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct client addresses per hour (HyperLogLog++ with
-    relative standard deviation ``rsd``); works on streams and tables."""
-    return (parsed.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
-            .agg(F.approx_count_distinct("ip", rsd).alias("clients")))
+    relative standard deviation ``rsd``) over rows with both an ``ip`` and a
+    time ``ts``; works on streams and tables.  Validity is applied inside the
+    aggregate, so the parsing projection is not evaluated twice."""
+    valid = F.col("ip").isNotNull() & F.col("ts").isNotNull()
+    hourly = (parsed.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
+              .agg(F.approx_count_distinct(F.when(valid, F.col("ip")), rsd).alias("clients"),
+                   F.count(F.when(valid, 1)).alias("_lines")))
+    return hourly.where(F.col("_lines") > 0).drop("_lines")
 
 
 def access_log_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,5 +215,4 @@ def access_log_distinct_clients_hourly(spark: SparkSession, tables_dir: str) ->
     recs = with_parts(lines(spark, tables_dir))
     parsed = recs.select(weblog.part("_parts", "ip").alias("ip"),
                          weblog.log_time(weblog.bracketed_time("line")).alias("ts"))
-    parsed = parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
     return distinct_clients_hourly(parsed)
