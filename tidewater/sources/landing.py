@@ -1,10 +1,10 @@
 """Landed files: replaying a stored table through a streaming job.
 
 A backfill streams a stored table in arrival order.  The table is cut into
-``batches`` consecutive ranges of its order column (cut points from an
-approximate quantile pass, so rows with equal order values always land
-together), and each range is appended to the landing folder before the
-stream consumes it.
+``batches`` consecutive ranges of its order column (equal-width cuts between
+its minimum and maximum, so rows with equal order values always land
+together), and each range is appended to the landing folder, as several
+files, before the stream consumes it.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.layout import spread
+
 
 def cut_points(df: DataFrame, order: str, batches: int) -> list:
-    """``batches - 1`` boundaries splitting ``order`` into ranges of similar size."""
+    """``batches - 1`` equal-width boundaries between the smallest and largest
+    value of ``order`` (one aggregate pass)."""
     if batches <= 1:
         return []
-    probs = [i / batches for i in range(1, batches)]
-    numeric = df.select(F.unix_micros(order).alias("_o")) if _is_timestamp(df, order) \
-        else df.select(F.col(order).cast("double").alias("_o"))
-    cuts = numeric.approxQuantile("_o", probs, 0.001)
-    return sorted(set(cuts))
+    key = F.unix_micros(order) if _is_timestamp(df, order) else F.col(order).cast("double")
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None or low == high:
+        return []
+    step = (high - low) / batches
+    return [low + step * i for i in range(1, batches)]
 
 
 def _is_timestamp(df: DataFrame, name: str) -> bool:
@@ -54,7 +58,7 @@ def replay(df: DataFrame, landing: str, order: str, batches: int,
     ``consume(i)`` after each range so a stream can drain it.  Each call is
     a separate run of the stream, restarted from its checkpoint."""
     for i, cond in enumerate(range_filters(df, order, batches)):
-        df.where(cond).write.mode("append").format(fmt).save(landing)
+        spread(df.where(cond)).write.mode("append").format(fmt).save(landing)
         consume(i)
 
 
@@ -65,5 +69,5 @@ def replay_split(df: DataFrame, landing: str, batches: int, consume: Callable[[i
     together), appended one group at a time."""
     bucket = F.pmod(F.xxhash64(*df.columns), F.lit(batches))
     for i in range(batches):
-        df.where(bucket == i).write.mode("append").format(fmt).save(landing)
+        spread(df.where(bucket == i)).write.mode("append").format(fmt).save(landing)
         consume(i)
