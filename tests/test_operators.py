@@ -125,3 +125,15 @@ def test_best_seller_prunes_and_pushes_down(spark):
 def test_batch_jobs_stay_on_the_jvm(spark):
     for job in (purchases.purchases_sliding_best_seller, social.hashtag_trending, social.follower_counts):
         assert "Python" not in plan_text(job(spark, data_dir("sf0.01")))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", ""]), st.integers(-9, 99)),
+                max_size=60), st.integers(1, 9))
+def test_last_n_stats_splits_hot_keys(spark, rows, parts):
+    from tidewater.operators.sequences import last_n_stats
+    from tidewater.plans.feeds import window_last_n_stats
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq bigint, session string, value bigint")
+    got = sorted(tuple(r) for r in last_n_stats(df, "session", "value", "seq", 3, partitions=parts).collect())
+    want = sorted(tuple(r) for r in window_last_n_stats(df, "session", "value", "seq", 3).collect())
+    assert got == want

@@ -20,12 +20,15 @@ The streaming counterparts (``withWatermark`` jobs) live in
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_to_workers
+
 DEFAULT_BUCKET_US = 60 * 1_000_000
 
 
@@ -117,3 +120,6 @@ def dedup_within_watermark(df: DataFrame, key: str, event: str, arrival: str, se
             yield pdf[keep]
 
     return ordered.mapInPandas(scan, out_schema).drop("_event_us", "_mark_us")
+
+
+ship_to_workers(sys.modules[__name__])

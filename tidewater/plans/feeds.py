@@ -19,6 +19,7 @@ from tidewater.operators.aggregates import (
     agg_by_key, agg_global, count_by_key, rank_global, rank_small, ratio_of_sums, sum_by_key,
 )
 from tidewater.operators.dedup import pick_by_key
+from tidewater.operators.sequences import last_n_stats
 from tidewater.operators.windows import sliding_sum, window_aggregate, window_rows
 from tidewater.plans.duck import decimal as _dec, integer as _int, lines as _lines, micros_ts as _ts
 from tidewater.plans.duck import prefix_watermark
@@ -202,9 +203,9 @@ def posts_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratio_of_sums(posts(spark, tables_dir), ["postType"], "storageUsed", "count", "averageStorage")
 
 
-def last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3) -> DataFrame:
-    """Per line that is its key's ``n``-th or later in ``seq`` order, the mean
-    and maximum of its value and the ``n - 1`` before it."""
+def window_last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3) -> DataFrame:
+    """Reference form of :func:`tidewater.operators.sequences.last_n_stats`
+    with a window per key (all rows of a key in one task)."""
     w = Window.partitionBy(key).orderBy(seq)
     frame = w.rowsBetween(1 - n, 0)
     return (rows.select(seq, key, F.avg(value).over(frame).alias("avg"),

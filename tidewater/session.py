@@ -53,3 +53,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+
+
+def ship_to_workers(module) -> None:
+    """Send ``module``'s functions to Python workers by value, so executors
+    run them without having this package installed."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)

@@ -18,6 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tidewater.session import ship_to_workers
+
 SOURCE_NAME = "sharded_feed"
 SCHEMA = "seq BIGINT, value STRING"
 
@@ -107,8 +109,7 @@ def register(spark: SparkSession) -> None:
     """Register the source with the session.  The module is shipped to the
     Python workers by value, so executors need not have the package."""
     import sys
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_to_workers(sys.modules[__name__])
     spark.dataSource.register(ShardedFeed)
 
 

@@ -8,6 +8,7 @@ State that is a sequence (the last ``n`` values of a key) uses
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators.aggregates import ratio_of_sums
+from tidewater.session import ship_to_workers
 
 
 def running_ratio(stream: DataFrame, key: str, num: str, den: str, name: str) -> DataFrame:
@@ -88,3 +90,6 @@ def keyed_state(stream: DataFrame, key: str, fn, state_schema: str, output_schem
     ``applyInPandasWithState``; no timeout)."""
     return stream.groupBy(key).applyInPandasWithState(fn, output_schema, state_schema, mode,
                                                       GroupStateTimeout.NoTimeout)
+
+
+ship_to_workers(sys.modules[__name__])
