@@ -131,9 +131,17 @@ def test_batch_jobs_stay_on_the_jvm(spark):
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", ""]), st.integers(-9, 99)),
                 max_size=60), st.integers(1, 9))
 def test_last_n_stats_splits_hot_keys(spark, rows, parts):
-    from tidewater.operators.sequences import last_n_stats
-    from tidewater.plans.feeds import window_last_n_stats
+    from tidewater.operators.sequences import ranged_last_n_stats, window_last_n_stats
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq bigint, session string, value bigint")
-    got = sorted(tuple(r) for r in last_n_stats(df, "session", "value", "seq", 3, partitions=parts).collect())
+    got = sorted(tuple(r) for r in ranged_last_n_stats(df, "session", "value", "seq", 3, partitions=parts).collect())
     want = sorted(tuple(r) for r in window_last_n_stats(df, "session", "value", "seq", 3).collect())
     assert got == want
+
+
+def test_last_n_stats_takes_the_ranged_form_for_hot_keys(spark):
+    from tidewater.operators.sequences import last_n_stats, window_last_n_stats
+    rows = [(i, "hot" if i % 5 else "cold", (i * 7) % 13) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, session string, value bigint")
+    got = sorted(tuple(r) for r in last_n_stats(df, "session", "value", "seq", 3, max_rows_per_task=10).collect())
+    want = sorted(tuple(r) for r in window_last_n_stats(df, "session", "value", "seq", 3).collect())
+    assert got == want and len(got) == 196

@@ -1,6 +1,6 @@
 """Per-key sequence statistics that stay parallel when one key is hot.
 
-``last_n_stats`` gives, for every row that is its key's ``n``-th or later in
+:func:`last_n_stats` gives, for every row that is its key's ``n``-th or later in
 ``seq`` order, the mean and maximum of its value and the ``n - 1`` values
 before it.  A window partitioned by key would put all rows of a key into one
 task; a key holding a third of the data would then run in a single task.
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import ensure_checkpoint_dir, ship_to_workers
@@ -62,10 +62,40 @@ def _advance(pdf: pd.DataFrame, carry: tuple | None, n: int) -> tuple[pd.DataFra
     return out, (last, last_rank, last_vals[-(n - 1):] if n > 1 else [])
 
 
+#: Rows of one key that a single task may process in a window.
+MAX_ROWS_PER_TASK = 5_000_000
+
+
 def last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3,
-                 partitions: int | None = None) -> DataFrame:
+                 max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Per row that is its key's ``n``-th or later by ``seq``: ``seq``, key (as
-    ``session``), mean and maximum of the last ``n`` values."""
+    ``session``), mean and maximum of the last ``n`` values.
+
+    One aggregate measures the largest key.  When every key fits one task, a
+    window per key is used; otherwise the range-partitioned form, which
+    splits hot keys across tasks.  Both give the same rows.
+    """
+    largest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_rows_per_task:
+        return window_last_n_stats(rows, key, value, seq, n)
+    return ranged_last_n_stats(rows, key, value, seq, n)
+
+
+def window_last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3) -> DataFrame:
+    """The same statistics with a window per key (all rows of a key in one task)."""
+    w = Window.partitionBy(key).orderBy(seq)
+    frame = w.rowsBetween(1 - n, 0)
+    return (rows.select(F.col(seq).alias("seq"), F.col(key).cast("string").alias("session"),
+                        F.avg(value).over(frame).alias("avg"),
+                        F.max(value).over(frame).cast("bigint").alias("max"),
+                        F.row_number().over(w).alias("_n"))
+            .where(F.col("_n") >= n).drop("_n"))
+
+
+def ranged_last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3,
+                        partitions: int | None = None) -> DataFrame:
+    """The same statistics over range partitions of ``(key, seq)``, so that no
+    key has to fit in one task."""
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

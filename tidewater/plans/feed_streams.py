@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.records import split_record
 from tidewater.functions.text import word_tokens
 from tidewater.operators.aggregates import agg_by_key, agg_global, count_by_key, ratio_of_sums, sum_by_key
-from tidewater.plans.feeds import CLOCK_BASE, FRIEND_AGES, FRIEND_NAMES, FRIENDS, IDS, POSTS, SESSIONS
+from tidewater.plans.feeds import CLOCK_BASE, FRIEND_NAMES, FRIENDS, IDS, POSTS, SESSIONS
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
-from tidewater.sources.feeds import channel_lines
 from tidewater.streaming import runner, sinks, state
 from tidewater.tables import FEED_LINES, read_table
 
