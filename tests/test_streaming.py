@@ -111,3 +111,14 @@ def test_stream_join_multiplies_and_skips_null_ids(spark, scratch):
                                   spark.readStream.schema("id int").parquet(right), "id")
         runner.run(joined, f"{scratch}/ckpt", lambda b, _: seen.extend(r.id for r in b.collect()))
     assert sorted(seen) == [1, 1, 2]
+
+
+def test_best_seller_stream_emits_each_closed_day_once(spark):
+    from tests.conftest import data_dir
+    from tidewater.plans import purchases
+    streamed = [r.start for r in purchases.purchases_best_seller_streaming(spark, data_dir("sf0.01")).collect()]
+    exact = [r.start for r in purchases.purchases_best_seller_stream(spark, data_dir("sf0.01")).collect()]
+    assert len(streamed) == len(set(streamed))
+    # A micro-batch watermark lags the per-arrival rule, so the days it
+    # closes are the same while a few late rows may still be counted.
+    assert set(streamed) == set(exact)

@@ -229,3 +229,37 @@ SELECT start, start + INTERVAL 1 DAY AS "end", item, qty FROM totals
 WHERE qty IS NOT NULL AND start + INTERVAL 1 DAY <= (SELECT max(t) FROM r) - INTERVAL 1 HOUR
 QUALIFY row_number() OVER (PARTITION BY start ORDER BY qty DESC, item) = 1
 """
+
+
+def best_sellers_stream(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Streaming best seller per UTC day: a watermark on purchase time, daily
+    item totals, then the winner per day, in append mode, so each day is
+    emitted once, after the watermark has passed its end."""
+    rows = stream.where(F.col("time").isNotNull() & F.col("item").isNotNull()).withWatermark("time", delay)
+    totals = (rows.groupBy(F.window("time", "1 day").alias("day"), "item")
+              .agg(F.sum("quantity").cast("bigint").alias("qty"))
+              .where(F.col("qty").isNotNull()))
+    best = F.min(F.struct((-F.col("qty")).alias("_neg"), F.col("item").alias("_item")))
+    # The window column keeps the event-time watermark, so the second
+    # aggregation is also finalised per closed day.
+    return (totals.groupBy(F.col("day")).agg(best.alias("_best"))
+            .select(F.col("day.start").alias("start"), F.col("day.end").alias("end"),
+                    F.col("_best._item").alias("item"), (-F.col("_best._neg")).alias("qty")))
+
+
+def purchases_best_seller_streaming(spark: SparkSession, tables_dir: str, delay: str = "1 hour",
+                                    table: stores.StoreSpec | None = None, batches: int = 3) -> DataFrame:
+    """Replay stored purchases through :func:`best_sellers_stream` in arrival
+    order, restarting from the checkpoint between landings, into a table keyed
+    by day (a day re-emitted after a failure replaces itself)."""
+    prepare(spark)
+    base = job_folder(spark, "purchases_best_seller_streaming")
+    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
+    table = table or stores.file_stand_in(f"{base}/days", key=["start"])
+
+    def consume(_: int) -> None:
+        stream = spark.readStream.schema(PURCHASES).parquet(land)
+        runner.run(best_sellers_stream(stream, delay), ckpt, sinks.store_batches(table))
+
+    landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
+    return stores.read(spark, table, "start TIMESTAMP, end TIMESTAMP, item STRING, qty BIGINT")
