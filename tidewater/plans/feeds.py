@@ -3,6 +3,7 @@ running aggregates, keyed state and event-time watermarks."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ from tidewater.sources.feeds import channel_lines
 from tidewater.streaming import runner
 from tidewater.tables import CARS, FEED_LINES, read_table
 
+LOG = logging.getLogger("tidewater")
+
 #: Field layouts of the comma-separated channels.
 FRIENDS = [("id", "int"), ("name", "string"), ("age", "int"), ("friends", "int")]
 FRIEND_AGES = [("id", "int"), ("age", "int"), ("friends", "int")]
@@ -317,6 +320,7 @@ def users_feed_to_wide_column(spark: SparkSession, tables_dir: str, table: store
     latest = pick_by_key(rows.where(F.col("userid").isNotNull()), ["userid"], [F.col("seq")])
     stores.write(latest.select(*[n for n, _ in USERS]), table)
     stores.write(rows.where(F.col("userid").isNull()), rejected)
+    LOG.info("users feed: %d lines rejected (no readable userid)", stores.read(spark, rejected).count())
     return stores.read(spark, table)
 
 
