@@ -55,6 +55,8 @@ CASES = {
     "hashtag_trending": (social.hashtag_trending, social.TRENDING_SQL),
     "cars_powerful_by_origin": (cars.cars_powerful_by_origin, cars.POWERFUL_BY_ORIGIN_SQL),
     "cars_name_messages": (cars.cars_name_messages, cars.NAME_MESSAGES_SQL),
+    "purchases_late_arrivals": (purchases.purchases_late_arrivals, purchases.LATE_ARRIVALS_SQL),
+    "status_author_drift": (social.status_author_drift, social.AUTHOR_DRIFT_SQL),
 }
 
 

@@ -263,3 +263,23 @@ def purchases_best_seller_streaming(spark: SparkSession, tables_dir: str, delay:
 
     landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
     return stores.read(spark, table, "start TIMESTAMP, end TIMESTAMP, item STRING, qty BIGINT")
+
+
+def purchases_late_arrivals(spark: SparkSession, tables_dir: str, delay_us: int = HOUR_US) -> DataFrame:
+    """Lateness profile per UTC day of purchase time: rows, rows arriving
+    more than ``delay`` after their time, and the largest lateness in
+    seconds.  It shows how long a watermark must wait to keep a day whole."""
+    rows = purchases(spark, tables_dir).where(F.col("time").isNotNull())
+    lag_us = F.unix_micros("received_at") - F.unix_micros("time")
+    return (rows.groupBy(F.to_date("time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(lag_us > delay_us, 1)).alias("late_rows"),
+                 F.floor(F.max(lag_us) / 1_000_000).cast("bigint").alias("max_lag_seconds")))
+
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(time) > 3600000000) AS late_rows,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(time)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM purchases WHERE time IS NOT NULL GROUP BY 1
+"""

@@ -290,3 +290,30 @@ FROM (SELECT epoch_us(received_at) // 10000000 - i AS s, tag
 GROUP BY s, tag
 QUALIFY rank <= 10
 """
+
+
+def status_author_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose author snapshot (name or handle at posting time) differs
+    from the author's current profile, with both versions.  Authors without
+    a profile are not reported.  The profile side is joined on its unique id;
+    adaptive execution splits the popular authors' posts if they skew it."""
+    prepare(spark)
+    posts = statuses(spark, tables_dir).where(F.col("user.id").isNotNull()).select(
+        "id", F.col("user.id").alias("author_id"), F.col("user.name").alias("posted_name"),
+        F.col("user.screen_name").alias("posted_screen_name"))
+    people = read_table(spark, tables_dir, "people").select(
+        F.col("id").alias("author_id"), F.col("name").alias("profile_name"),
+        F.col("screen_name").alias("profile_screen_name"))
+    joined = posts.join(people, "author_id")
+    drift = ~(F.col("posted_name").eqNullSafe(F.col("profile_name"))
+              & F.col("posted_screen_name").eqNullSafe(F.col("profile_screen_name")))
+    return joined.where(drift).select("id", "author_id", "posted_name", "profile_name",
+                                      "posted_screen_name", "profile_screen_name")
+
+
+AUTHOR_DRIFT_SQL = """
+SELECT s.id, s."user".id AS author_id, s."user".name AS posted_name, p.name AS profile_name,
+       s."user".screen_name AS posted_screen_name, p.screen_name AS profile_screen_name
+FROM statuses s JOIN people p ON p.id = s."user".id
+WHERE s."user".name IS DISTINCT FROM p.name OR s."user".screen_name IS DISTINCT FROM p.screen_name
+"""
