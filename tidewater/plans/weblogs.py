@@ -120,17 +120,20 @@ def access_log_dedup_records(spark: SparkSession, tables_dir: str, out: stores.S
     """Collapse replays and producer retries: records equal in (topic, key,
     value) are one message, represented by its earliest copy.
 
-    One hash aggregation: ``min_by`` picks the earliest copy and a distinct
-    count of positions counts the copies, both combined map-side, so a hot
-    message (a crawler's retries) never gathers in one task.  The result is
-    written to a table and read back.
+    The records are hash-partitioned once on the message (topic, key, value).
+    Both aggregations run on that partitioning without another shuffle:
+    re-read copies of a record collapse first, then each message keeps its
+    earliest copy and counts its distinct records.  A message's copies are a
+    handful of rows; a hot client address spreads over many messages.  The
+    result is written to a table and read back.
     """
     prepare(spark)
-    raw = read_table(spark, tables_dir, "log_messages").where(F.col("value").isNotNull())
+    message = ["topic", "key", "value"]
+    raw = (read_table(spark, tables_dir, "log_messages").where(F.col("value").isNotNull())
+           .repartition(*message))
+    records_once = raw.groupBy(*message, "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
     pos = F.struct("timestamp", "partition", "offset")
-    grouped = (raw.groupBy("topic", "key", "value")
-               .agg(F.min_by(pos, pos).alias("_first"),
-                    F.count_distinct("partition", "offset").alias("copies")))
+    grouped = records_once.groupBy(*message).agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("copies"))
     result = grouped.select(
         "topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
         F.col("_first.timestamp").alias("timestamp"), utf8_text("value").alias("line"), "copies")
