@@ -63,7 +63,7 @@ def _stream_cars(spark: SparkSession, tables_dir: str, job: str, sink_for, batch
         stream = spark.readStream.schema(CARS).parquet(land)
         if transform is not None:
             stream = transform(stream)
-        runner.run(stream, ckpt, sink_for)
+        runner.run(stream, ckpt, sink_for, idle_batches=False)
 
     landing.replay_split(table, land, batches, consume)
     return base

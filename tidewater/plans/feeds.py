@@ -352,8 +352,9 @@ def feed_lines_landing(spark: SparkSession, tables_dir: str, batches: int = 2,
                   .withWatermark("_clock", f"{replay_window} seconds")
                   .dropDuplicatesWithinWatermark(["seq"])
                   .drop("_clock"))
-        query = (runner.writer(stream, ckpt, "append", trigger).format("parquet")
-                 .partitionBy("channel").option("path", out).start())
+        with runner.idle_micro_batches(spark, False):
+            query = (runner.writer(stream, ckpt, "append", trigger).format("parquet")
+                     .partitionBy("channel").option("path", out).start())
         runner.drain(query)
 
     landing.replay(feed, land, "seq", batches, consume)
@@ -501,7 +502,8 @@ def ingest_sharded_feed(spark: SparkSession, shards: str, out: str, checkpoint:
     Parquet table of ``(seq, value)``; call again after more files land to
     resume from the checkpoint.  Returns the table."""
     from tidewater.sources import sharded
-    query = (runner.writer(sharded.read_stream(spark, shards), checkpoint, "append", trigger)
-             .format("parquet").option("path", out).start())
+    with runner.idle_micro_batches(spark, False):
+        query = (runner.writer(sharded.read_stream(spark, shards), checkpoint, "append", trigger)
+                 .format("parquet").option("path", out).start())
     runner.drain(query)
     return spark.read.schema(sharded.SCHEMA).parquet(out)

@@ -134,7 +134,7 @@ def purchases_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) ->
         stream = (spark.readStream.schema(PURCHASES).parquet(land)
                   .withWatermark("received_at", "1 hour")
                   .dropDuplicatesWithinWatermark(["id", "time", "item", "quantity", "received_at"]))
-        runner.run(stream, ckpt, sinks.split_batches(accept, good, rejected))
+        runner.run(stream, ckpt, sinks.split_batches(accept, good, rejected), idle_batches=False)
 
     landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
     return stores.read(spark, good, PURCHASES)
@@ -155,7 +155,7 @@ def purchases_to_search_index(spark: SparkSession, tables_dir: str, index: store
 
     def consume(_: int) -> None:
         stream = spark.readStream.schema(PURCHASES).parquet(land)
-        runner.run(stream, ckpt, sinks.store_batches(index, latest_in_batch))
+        runner.run(stream, ckpt, sinks.store_batches(index, latest_in_batch), idle_batches=False)
 
     landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
     return stores.read(spark, index, PURCHASES, [F.col("received_at")])

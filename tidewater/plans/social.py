@@ -206,7 +206,7 @@ def statuses_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) -> D
 
     def consume(_: int) -> None:
         stream = spark.readStream.schema(STATUSES).parquet(land)
-        runner.run(stream, ckpt, sinks.split_batches(accept, current, rejected, latest))
+        runner.run(stream, ckpt, sinks.split_batches(accept, current, rejected, latest), idle_batches=False)
 
     landing.replay(statuses(spark, tables_dir), land, "received_at", batches, consume)
     return stores.read(spark, current, order=[F.col("received_at"), F.col("favorite_count")]).select(*FLAT_STATUS)

@@ -109,7 +109,7 @@ def access_log_to_search_index(spark: SparkSession, tables_dir: str, index: stor
                   .withWatermark("timestamp", "1 hour")
                   .dropDuplicatesWithinWatermark(KEY)
                   .withColumn("line", utf8_text("value")))
-        runner.run(parse_documents(stream), ckpt, sinks.store_batches(index))
+        runner.run(parse_documents(stream), ckpt, sinks.store_batches(index), idle_batches=False)
 
     landing.replay(table, land, "timestamp", batches, consume)
     return stores.read(spark, index).select(*KEY, "status", "user", "request", "dateTime")

@@ -7,6 +7,7 @@ an inner batch writer, where it would not checkpoint the stream).
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -45,17 +46,37 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQue
     return query
 
 
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def idle_micro_batches(spark, enabled: bool):
+    """Set, for queries started inside the block, whether Spark runs
+    micro-batches without new data to advance the watermark."""
+    before = spark.conf.get(IDLE_BATCHES)
+    spark.conf.set(IDLE_BATCHES, str(enabled).lower())
+    try:
+        yield
+    finally:
+        spark.conf.set(IDLE_BATCHES, before)
+
+
 def for_each_batch(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None],
-                   mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+                   mode: str = "append", trigger: dict | None = None,
+                   idle_batches: bool = True) -> StreamingQuery:
     """Hand each micro-batch to batch code as a table, with its batch id.
 
     ``foreachBatch`` is at-least-once: ``fn`` must write idempotently per
-    batch id (the store helpers do).
+    batch id (the store helpers do).  ``idle_batches=False`` skips the
+    micro-batches Spark runs without new data just to advance the watermark;
+    use it only where the output does not wait for the watermark (stateless
+    appends, deduplication), where they would only evict state early.
     """
-    return writer(stream, checkpoint, mode, trigger).foreachBatch(fn).start()
+    with idle_micro_batches(stream.sparkSession, idle_batches):
+        return writer(stream, checkpoint, mode, trigger).foreachBatch(fn).start()
 
 
 def run(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None],
-        mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+        mode: str = "append", trigger: dict | None = None, idle_batches: bool = True) -> StreamingQuery:
     """Start a ``foreachBatch`` query and drain it."""
-    return drain(for_each_batch(stream, checkpoint, fn, mode, trigger))
+    return drain(for_each_batch(stream, checkpoint, fn, mode, trigger, idle_batches))
