@@ -22,8 +22,8 @@ COMBINED_FIELDS = ("ip", "client", "user", "time", "request", "status", "bytes",
 LOG_TIME_TEXT = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-# First-match patterns of the original log job: each field is the first
-# match of its own pattern anywhere in the line.
+# First-match extraction, kept for dashboards built on it: each field is the
+# first match of its own pattern anywhere in the line.
 FIRST_USER = r"[^ ]+"
 FIRST_BRACKETED = r"\[([^\]]+)\]"
 FIRST_QUOTED = r'"[^"]*"'
@@ -84,8 +84,8 @@ def first_match_or_unknown(line: ColumnOrName, pattern: str) -> Column:
 def first_match_fields(line: ColumnOrName) -> list[Column]:
     """user, dateTime, request, agent and status by first match, else 'unknown'.
 
-    status is searched inside the agent text, as the original job did; a null
-    line gives null in all five.
+    status is searched inside the agent text (so digits in a quoted URL can
+    win); a null line gives null in all five.
     """
     c = col(line)
     agent = first_match_or_unknown(c, FIRST_TO_LAST_QUOTE)
