@@ -43,33 +43,42 @@ def window_aggregate(df: DataFrame, ts: str, size: str, slide: str | None,
                       *[c for c in out.columns if c != "_w"])
 
 
-def sliding_sum(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
-                value: str, name: str, start: str = "window_start",
-                end: str = "window_end") -> DataFrame:
-    """Sum ``value`` per sliding window and key, pre-aggregated per slide.
+def sliding_sums(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
+                 values: dict, start: str = "window_start", end: str = "window_end") -> DataFrame:
+    """Sums of several columns per sliding window and key, pre-aggregated per
+    slide.  ``values`` maps output names to columns (use ``F.lit(1)`` for a
+    row count).
 
     Each row is summed once into its slide-sized bucket; only the bucket
     totals are copied into the ``size / slide`` windows that contain them.
     This keeps the fan-out proportional to buckets rather than rows (24
-    copies per row for a day sliding by an hour).
+    copies per bucket for a day sliding by an hour).  Sums stay null when all
+    summed values are null.
     """
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     ratio = size_s / slide_s
     if ratio != int(ratio):
         # Windows that are not a whole number of slides: Spark's own expansion.
         return window_aggregate(df, ts, size, slide, keys,
-                                [F.sum(value).cast("bigint").alias(name)], start, end)
+                                [F.sum(c).cast("bigint").alias(n) for n, c in values.items()], start, end)
     slide_us = int(slide_s * 1_000_000)
     buckets = (df.where(F.col(ts).isNotNull())
                .groupBy(F.floor(F.unix_micros(ts) / slide_us).alias("_b"), *keys)
-               .agg(F.sum(value).cast("bigint").alias("_s")))
+               .agg(*[F.sum(c).cast("bigint").alias(n) for n, c in values.items()]))
     starts = F.sequence(F.col("_b") - F.lit(int(ratio) - 1), F.col("_b"))
-    spread = buckets.select(F.explode(starts).alias("_start_b"), *keys, "_s")
+    spread = buckets.select(F.explode(starts).alias("_start_b"), *keys, *values)
     size_us = int(size_s * 1_000_000)
-    return (spread.groupBy("_start_b", *keys).agg(F.sum("_s").cast("bigint").alias(name))
+    return (spread.groupBy("_start_b", *keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in values])
             .select(F.timestamp_micros(F.col("_start_b") * slide_us).alias(start),
                     F.timestamp_micros(F.col("_start_b") * slide_us + size_us).alias(end),
-                    *keys, name))
+                    *keys, *values))
+
+
+def sliding_sum(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
+                value: str, name: str, start: str = "window_start",
+                end: str = "window_end") -> DataFrame:
+    """Sum of one column per sliding window and key (see :func:`sliding_sums`)."""
+    return sliding_sums(df, ts, size, slide, keys, {name: F.col(value)}, start, end)
 
 
 def winner_per_window(totals: DataFrame, window_cols: Sequence[str], item: str,

@@ -21,7 +21,7 @@ from tidewater.operators.aggregates import (
 )
 from tidewater.operators.dedup import pick_by_key
 from tidewater.operators.sequences import last_n_stats
-from tidewater.operators.windows import sliding_sum, window_aggregate, window_rows
+from tidewater.operators.windows import sliding_sum, sliding_sums, window_aggregate, window_rows
 from tidewater.plans.duck import decimal as _dec, integer as _int, lines as _lines, micros_ts as _ts
 from tidewater.plans.duck import prefix_watermark
 from tidewater.session import job_folder, prepare
@@ -133,8 +133,7 @@ def arrivals_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrivals_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines received in the last ten seconds, every five seconds."""
     rows = lines(spark, tables_dir, "friend_ages")
-    return window_aggregate(rows, "received_at", "10 seconds", "5 seconds", [],
-                            [F.count(F.lit(1)).alias("count")])
+    return sliding_sums(rows, "received_at", "10 seconds", "5 seconds", [], {"count": F.lit(1)})
 
 
 def arrivals_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

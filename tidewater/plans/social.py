@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import code_points, null_word, space_tokens
 from tidewater.operators.aggregates import rank_global
 from tidewater.operators.dedup import pick_by_key
-from tidewater.operators.windows import sliding_sum, top_k_per_group, window_aggregate
+from tidewater.operators.windows import sliding_sums, top_k_per_group
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.streaming import runner, sinks
@@ -166,16 +166,16 @@ def follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_window_avg_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truncated mean post length of the last five seconds of arrival, every second."""
     rows = statuses(spark, tables_dir).where(F.col("text").isNotNull())
-    sums = window_aggregate(rows, "received_at", "5 seconds", "1 second", [],
-                            [F.sum(code_points("text")).alias("_len"), F.count(F.lit(1)).alias("_n")])
+    sums = sliding_sums(rows, "received_at", "5 seconds", "1 second", [],
+                        {"_len": code_points("text"), "_n": F.lit(1)})
     return sums.select("window_start", "window_end",
                        (F.col("_len") / F.col("_n")).cast("bigint").alias("avg_length"))
 
 
 def tag_counts(rows: DataFrame, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
     """Hashtag occurrences per sliding arrival window, pre-counted per slide."""
-    tags = hashtags(rows.select("id", "text", "received_at")).withColumn("_one", F.lit(1))
-    return sliding_sum(tags, "received_at", size, slide, ["tag"], "_one", "count")
+    tags = hashtags(rows.select("id", "text", "received_at"))
+    return sliding_sums(tags, "received_at", size, slide, ["tag"], {"count": F.lit(1)})
 
 
 def hashtag_trending(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
