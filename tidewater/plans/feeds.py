@@ -234,6 +234,13 @@ def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("time", times.from_epoch_millis("time"))
 
 
+def exact_sum(value: str) -> Column:
+    """Sum of decimal prices without floating-point drift: summed as exact
+    decimals (ten fractional digits), rounded to a double once, so the total
+    does not depend on the order rows are added in."""
+    return F.sum(F.col(value).cast("decimal(28,10)")).cast("double")
+
+
 def ids_dedup_forever(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first received row of every id, whatever its lateness."""
     first = pick_by_key(ids(spark, tables_dir).select("id", "time", "seq"), ["id"], [F.col("seq")],
@@ -276,7 +283,7 @@ def ticks_watermark_window_update(spark: SparkSession, tables_dir: str, delay_us
     """Final tick value sums per ten-second window after a 500 ms watermark."""
     rows = ticks(spark, tables_dir)
     kept = arrival.on_time(arrival.with_arrival_watermark(rows, "time", "received_at", delay_us), "time")
-    return window_aggregate(kept, "time", "10 seconds", None, [], [F.sum("value").alias("total")])
+    return window_aggregate(kept, "time", "10 seconds", None, [], [exact_sum("value").alias("total")])
 
 
 def ticks_symbol_window_totals(spark: SparkSession, tables_dir: str, delay_us: int = 500_000) -> DataFrame:
@@ -284,7 +291,7 @@ def ticks_symbol_window_totals(spark: SparkSession, tables_dir: str, delay_us: i
     rows = ticks(spark, tables_dir)
     kept = arrival.on_time(arrival.with_arrival_watermark(rows, "time", "received_at", delay_us), "time")
     sums = window_aggregate(kept, "time", "10 seconds", None, ["symbol"],
-                            [F.sum("value").alias("total"), F.count(F.lit(1)).alias("ticks")])
+                            [exact_sum("value").alias("total"), F.count(F.lit(1)).alias("ticks")])
     return arrival.closed_before(sums, "window_end", rows, "time", delay_us)
 
 
@@ -462,14 +469,15 @@ FROM (SELECT (epoch_us(time) // 2000000) * 2 AS s, id FROM {_marked(_IDS, 'INTER
 GROUP BY s HAVING make_timestamp((s + 2) * 1000000) <= (SELECT max(time) FROM {_IDS}) - INTERVAL 1 SECOND
 """
 TICKS_WINDOW_UPDATE_SQL = f"""
-SELECT {_ts('s * 10000000')} AS window_start, {_ts('(s + 1) * 10000000')} AS window_end, sum(value) AS total
+SELECT {_ts('s * 10000000')} AS window_start, {_ts('(s + 1) * 10000000')} AS window_end,
+       CAST(sum(CAST(value AS DECIMAL(28, 10))) AS DOUBLE) AS total
 FROM (SELECT epoch_us(time) // 10000000 AS s, value FROM {_marked(_TICKS, 'INTERVAL 500 MILLISECOND')}
       WHERE wm IS NULL OR time > wm)
 GROUP BY s
 """
 TICKS_SYMBOL_TOTALS_SQL = f"""
 SELECT {_ts('s * 10000000')} AS window_start, {_ts('(s + 1) * 10000000')} AS window_end, symbol,
-       sum(value) AS total, count(*) AS ticks
+       CAST(sum(CAST(value AS DECIMAL(28, 10))) AS DOUBLE) AS total, count(*) AS ticks
 FROM (SELECT epoch_us(time) // 10000000 AS s, symbol, value FROM {_marked(_TICKS, 'INTERVAL 500 MILLISECOND')}
       WHERE wm IS NULL OR time > wm)
 GROUP BY s, symbol
