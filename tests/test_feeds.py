@@ -86,8 +86,9 @@ def test_stocks(spark, folder):
     assert_same_rows(feeds.stocks_csv_stream(spark, data_dir(folder)).collect(), want)
 
 
+@pytest.mark.parametrize("split_keys", [False, True])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_ids_dedup_within_watermark(spark, folder):
+def test_ids_dedup_within_watermark(spark, folder, split_keys):
     rows = []
     for seq, line, rec in feed(folder, "ids")[["seq", "line", "received_at"]].itertuples(index=False):
         p = line.split(",")
@@ -116,7 +117,9 @@ def test_ids_dedup_within_watermark(spark, folder):
             if seq in {g[1] for g in groups[rec]}:
                 us = (ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
                 kept_times[i] = max(kept_times.get(i, us), us)
-    assert_same_rows(feeds.ids_dedup_within_watermark(spark, data_dir(folder)).collect(), kept)
+    threshold = 0 if split_keys else feeds.arrival.MAX_ROWS_PER_TASK
+    got = feeds.ids_dedup_within_watermark(spark, data_dir(folder), max_rows_per_task=threshold)
+    assert_same_rows(got.collect(), kept)
 
 
 def test_posts_decode_strict_fails_on_bad_line(spark):

@@ -145,3 +145,20 @@ def test_last_n_stats_takes_the_ranged_form_for_hot_keys(spark):
     got = sorted(tuple(r) for r in last_n_stats(df, "session", "value", "seq", 3, max_rows_per_task=10).collect())
     want = sorted(tuple(r) for r in window_last_n_stats(df, "session", "value", "seq", 3).collect())
     assert got == want and len(got) == 196
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.sampled_from([7, 7, 7, 1, 2]), st.integers(-3, 40)),
+                min_size=1, max_size=50), st.integers(1, 7))
+def test_bounded_dedup_ranged_matches_per_key_scan(spark, rows, parts):
+    df = spark.createDataFrame([(i, k, at(a), at(a + lag)) for i, (a, k, lag) in enumerate(rows)],
+                               "seq bigint, id int, received_at timestamp, time timestamp")
+    simple = arrival.dedup_within_watermark(df, "id", "time", "received_at", "seq", 2_000_000)
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        ranged = arrival.dedup_within_watermark(df, "id", "time", "received_at", "seq", 2_000_000,
+                                                max_rows_per_task=0)
+        got = sorted(r.seq for r in ranged.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == sorted(r.seq for r in simple.collect())

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_to_workers
+from tidewater.session import ensure_checkpoint_dir, ship_to_workers
 
 DEFAULT_BUCKET_US = 60 * 1_000_000
 
@@ -81,45 +81,136 @@ def closed_before(df: DataFrame, end: str, all_rows: DataFrame, event: str, dela
     return df.where(F.col(end) <= limit)
 
 
+#: Rows of one key that a single task may scan.
+MAX_ROWS_PER_TASK = 5_000_000
+
+
+def _plain(k):
+    """A key as a plain Python value (NumPy scalars unwrapped)."""
+    return k.item() if hasattr(k, "item") else k
+
+
+def _scan(pdf: pd.DataFrame, key: str, delay_us: int, carry: tuple | None) -> tuple[list, tuple]:
+    """Apply the bounded-deduplication rule to rows sorted by (key, arrival),
+    one row per (key, arrival).  ``carry`` is ``(repr(key), kept_max)`` for
+    the rows of that key before this chunk.  Returns the keep flags and the
+    carry after the chunk.
+
+    The state of a key is the event time of its last kept row: a row kept at
+    watermark W has event time above W, which is above every earlier kept
+    event time plus the delay, so the maximum is always the last kept row.
+    """
+    current, kept_max = carry if carry is not None else (object(), None)
+    keep = []
+    for k, ev, mark in zip(pdf[key].tolist(), pdf["_event_us"].tolist(), pdf["_mark_us"].tolist()):
+        rk = repr(_plain(k))
+        if rk != current:
+            current, kept_max = rk, None
+        is_repeat = (kept_max is not None and mark is not None and not pd.isna(mark)
+                     and kept_max + delay_us >= mark)
+        keep.append(not is_repeat)
+        if not is_repeat:
+            kept_max = int(ev) if kept_max is None else max(kept_max, int(ev))
+    return keep, (current, kept_max)
+
+
 def dedup_within_watermark(df: DataFrame, key: str, event: str, arrival: str, seq: str,
-                           delay_us: int) -> DataFrame:
+                           delay_us: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Drop repeats of ``key`` only while an earlier kept copy is within the
     watermark, as a streaming ``dropDuplicatesWithinWatermark`` would.
 
     A row at or before the watermark is late and dropped.  Otherwise it is a
     repeat when a kept row of the same key from an earlier arrival has
     event + delay at or after the current watermark, or a row of the same key
-    with smaller ``seq`` arrived with it.  The decision depends on earlier
-    decisions of the same key, so each key is scanned in arrival order; only
-    the largest kept event time per key is carried, and rows stream through
-    the scan batch by batch (a key's rows are never gathered in memory).
+    with smaller ``seq`` arrived with it.  Each key's rows are scanned in
+    arrival order carrying one number (the last kept event time).  When every
+    key fits one task (measured on the input), rows are hash-partitioned by
+    key; otherwise :func:`_ranged_dedup` splits hot keys across tasks.
     """
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     marked = on_time(with_arrival_watermark(df, event, arrival, delay_us), event)
     rest = [c for c in marked.columns if c not in (key, arrival)]
     firsts = (marked.groupBy(key, arrival)
               .agg(F.min_by(F.struct(*rest), F.col(seq)).alias("_row"))
-              .select(key, arrival, *[F.col("_row")[c].alias(c) for c in rest]))
-    ordered = (firsts.repartition(key).sortWithinPartitions(key, arrival)
-               .withColumn("_event_us", F.unix_micros(event))
-               .withColumn("_mark_us", F.unix_micros("watermark")))
-    out_schema = ordered.schema
+              .select(key, arrival, *[F.col("_row")[c].alias(c) for c in rest])
+              .withColumn("_event_us", F.unix_micros(event))
+              .withColumn("_mark_us", F.unix_micros("watermark")))
+    if largest > max_rows_per_task:
+        return _ranged_dedup(firsts, key, arrival, delay_us)
+    ordered = firsts.repartition(key).sortWithinPartitions(key, arrival)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, kept_max = object(), None
+        carry = None
         for pdf in batches:
-            keep = []
-            for k, ev, mark in zip(pdf[key].tolist(), pdf["_event_us"].tolist(),
-                                   pdf["_mark_us"].tolist()):
-                if k != current:
-                    current, kept_max = k, None
-                is_repeat = (kept_max is not None and mark is not None and not pd.isna(mark)
-                             and kept_max + delay_us >= mark)
-                keep.append(not is_repeat)
-                if not is_repeat:
-                    kept_max = ev if kept_max is None else max(kept_max, ev)
+            keep, carry = _scan(pdf, key, delay_us, carry)
             yield pdf[keep]
 
-    return ordered.mapInPandas(scan, out_schema).drop("_event_us", "_mark_us")
+    return ordered.mapInPandas(scan, ordered.schema).drop("_event_us", "_mark_us")
+
+
+def _ranged_dedup(firsts: DataFrame, key: str, arrival: str, delay_us: int,
+                  partitions: int | None = None) -> DataFrame:
+    """Bounded deduplication over range partitions of ``(key, arrival)``.
+
+    A hot key's rows are spread over consecutive partitions, pinned by a
+    reliable checkpoint.  Each pass scans all partitions in parallel, each
+    assuming a carry for its first key, and returns one summary row per
+    partition (its first and last key and the carry after it).  The carries
+    are chained in partition order on the driver and the pass repeats until
+    no assumed carry changes.  Pass ``k`` makes partition ``k`` exact, so the
+    loop ends after at most one pass per partition; as a carry matters only
+    until a partition's first kept row, it usually ends after two or three.
+    """
+    spark = firsts.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (firsts.repartitionByRange(n, key, arrival).sortWithinPartitions(key, arrival)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    summary_schema = "_part INT, first_key STRING, last_key STRING, kept_max BIGINT"
+
+    def summarise(carries: dict):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            carry, first, part = None, None, None
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                if part is None:
+                    part = int(pdf["_part"].iloc[0])
+                    first = repr(_plain(pdf[key].iloc[0]))
+                    carry = carries.get(part)
+                _, carry = _scan(pdf, key, delay_us, carry)
+            if part is not None:
+                yield pd.DataFrame({"_part": [part], "first_key": [first], "last_key": [carry[0]],
+                                    "kept_max": [carry[1]]})
+        return run
+
+    carries: dict = {}
+    for _ in range(n + 1):
+        # One row per non-empty partition: bounded by the partition count.
+        rows = sorted(ranged.mapInPandas(summarise(carries), summary_schema).collect(),
+                      key=lambda r: r["_part"])
+        chained, previous = {}, None
+        for r in rows:
+            if previous is not None and previous[0] == r["first_key"]:
+                chained[r["_part"]] = previous
+            previous = (r["last_key"], r["kept_max"])
+        if chained == carries:
+            break
+        carries = chained
+
+    def keep_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry, started = None, False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                carry, started = carries.get(int(pdf["_part"].iloc[0])), True
+            keep, carry = _scan(pdf, key, delay_us, carry)
+            yield pdf[keep].drop(columns="_part")
+
+    out_schema = ranged.drop("_part").schema
+    return ranged.mapInPandas(keep_rows, out_schema).drop("_event_us", "_mark_us")
 
 
 ship_to_workers(sys.modules[__name__])

@@ -248,10 +248,12 @@ def ids_dedup_forever(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.select("id", "time", "seq")
 
 
-def ids_dedup_within_watermark(spark: SparkSession, tables_dir: str, delay_us: int = 2 * SECOND_US) -> DataFrame:
+def ids_dedup_within_watermark(spark: SparkSession, tables_dir: str, delay_us: int = 2 * SECOND_US,
+                               max_rows_per_task: int = arrival.MAX_ROWS_PER_TASK) -> DataFrame:
     """Ids deduplicated only while the first copy is within the watermark."""
     rows = ids(spark, tables_dir).select("seq", "id", "time", "received_at")
-    kept = arrival.dedup_within_watermark(rows, "id", "time", "received_at", "seq", delay_us)
+    kept = arrival.dedup_within_watermark(rows, "id", "time", "received_at", "seq", delay_us,
+                                          max_rows_per_task)
     return kept.select("seq", "id", "time")
 
 
