@@ -72,12 +72,20 @@ def first_per_key(stream: DataFrame, key: str, seq: str) -> DataFrame:
 
     def step(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
+            for _ in chunks:
+                pass
             yield pd.DataFrame(columns=schema.fieldNames())
             return
-        rows = pd.concat(list(chunks))
-        first = rows.loc[[rows[seq].idxmin()]]
+        # Only the smallest-seq row so far is kept while the chunks stream by.
+        best = None
+        for chunk in chunks:
+            if chunk.empty:
+                continue
+            candidate = chunk.loc[[chunk[seq].idxmin()]]
+            if best is None or candidate[seq].iloc[0] < best[seq].iloc[0]:
+                best = candidate
         state.update((True,))
-        yield first
+        yield best if best is not None else pd.DataFrame(columns=schema.fieldNames())
 
     return stream.groupBy(key).applyInPandasWithState(step, schema, "seen BOOLEAN", "append",
                                                       GroupStateTimeout.NoTimeout)
