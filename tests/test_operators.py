@@ -162,3 +162,13 @@ def test_bounded_dedup_ranged_matches_per_key_scan(spark, rows, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == sorted(r.seq for r in simple.collect())
+
+
+def test_sliding_sums_keep_rows_just_before_a_boundary(spark):
+    boundary = dt.datetime(2026, 3, 28, 12, 0, 0)
+    rows = [(boundary - dt.timedelta(microseconds=1), 1), (boundary, 10)]
+    df = spark.createDataFrame(rows, "ts timestamp, v int")
+    got = {r.window_start: r.total for r in sliding_sum(df, "ts", "20 seconds", "10 seconds", [], "v", "total")
+           .collect()}
+    s = dt.timedelta(seconds=10)
+    assert got == {boundary - 2 * s: 1, boundary - s: 11, boundary: 10}

@@ -23,6 +23,14 @@ def duration_seconds(text: str) -> float:
     return float(amount) * _UNITS[unit.lower()]
 
 
+def floor_div(micros: Column, step: int) -> Column:
+    """Exact floor of ``micros / step``.  A plain double quotient can round a
+    value just below a boundary up into the next step; here the remainder is
+    taken off first, so the quotient is an exact whole number (timestamps
+    stay below 2^53 microseconds)."""
+    return ((micros - F.pmod(micros, F.lit(step))) / F.lit(step)).cast("long")
+
+
 def window_rows(df: DataFrame, ts: str, size: str, slide: str | None = None,
                 start: str = "window_start", end: str = "window_end") -> DataFrame:
     """Assign each row to every window containing ``ts``: one output row per
@@ -63,7 +71,7 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[s
                                 [F.sum(c).cast("bigint").alias(n) for n, c in values.items()], start, end)
     slide_us = int(slide_s * 1_000_000)
     buckets = (df.where(F.col(ts).isNotNull())
-               .groupBy(F.floor(F.unix_micros(ts) / slide_us).alias("_b"), *keys)
+               .groupBy(floor_div(F.unix_micros(ts), slide_us).alias("_b"), *keys)
                .agg(*[F.sum(c).cast("bigint").alias(n) for n, c in values.items()]))
     starts = F.sequence(F.col("_b") - F.lit(int(ratio) - 1), F.col("_b"))
     spread = buckets.select(F.explode(starts).alias("_start_b"), *keys, *values)
