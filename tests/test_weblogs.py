@@ -201,3 +201,31 @@ def test_dedup_records(spark, logs):
         first = g.sort_values(["timestamp", "partition", "offset"]).iloc[0]
         want.append((first.topic, first.partition, first.offset, first.timestamp, first.line, len(g)))
     assert_same_rows(weblogs.access_log_dedup_records(spark, folder).collect(), want)
+
+
+@pytest.mark.parametrize("split_keys", [False, True])
+def test_sessions(spark, logs, split_keys):
+    from tidewater.operators import sessions
+    folder, raw = logs
+    hits = {}
+    for t, p, o, line in raw[["topic", "partition", "offset", "line"]].itertuples(index=False):
+        f = combined(line)
+        ts = read_time(f[3])
+        if f[0] is not None and ts is not None:
+            sent = int(f[6]) if f[6].isascii() and f[6].isdigit() else 0
+            hits.setdefault(f[0], []).append((ts, sent))
+    want = []
+    for ip, rows in hits.items():
+        rows.sort()
+        n, start, last, count, total = 0, None, None, 0, 0
+        for ts, sent in rows:
+            if last is not None and (ts - last).total_seconds() > 1800:
+                want.append((ip, n, start, last, count, total))
+                start, count, total = None, 0, 0
+            if start is None:
+                n, start = n + 1, ts
+            last, count, total = ts, count + 1, total + sent
+        want.append((ip, n, start, last, count, total))
+    threshold = 0 if split_keys else sessions.MAX_ROWS_PER_TASK
+    rows = weblogs.access_log_sessions(spark, folder, max_rows_per_task=threshold).collect()
+    assert_same_rows(rows, want)
