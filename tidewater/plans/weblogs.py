@@ -23,17 +23,19 @@ KEY = list(messages.RECORD_KEY)
 
 
 def lines(spark: SparkSession, tables_dir: str, assign: Mapping[str, Sequence[int]] | None = None,
-          subscribe: Sequence[str] | None = None) -> DataFrame:
+          subscribe: Sequence[str] | None = None, spread_rows: bool = True) -> DataFrame:
     """Message-log records with the payload decoded as ``line``.
 
     Re-read copies of a record (same topic, partition and offset) are still
     present: jobs project what they need first and drop copies afterwards
     with :func:`once`, so the shuffle that removes copies carries a few small
-    columns rather than whole log lines.
+    columns rather than whole log lines.  ``spread_rows`` deals a small input
+    over all cores before the parsing (see :func:`spread`).
     """
     prepare(spark)
     raw = messages.select_partitions(read_table(spark, tables_dir, "log_messages"), assign, subscribe)
-    return spread(raw.select(*KEY, utf8_text("value").alias("line")))
+    decoded = raw.select(*KEY, utf8_text("value").alias("line"))
+    return spread(decoded) if spread_rows else decoded
 
 
 def once(df: DataFrame) -> DataFrame:
@@ -42,8 +44,9 @@ def once(df: DataFrame) -> DataFrame:
 
 
 def records(spark: SparkSession, tables_dir: str, assign=None, subscribe=None) -> DataFrame:
-    """Distinct records with their decoded line."""
-    return once(lines(spark, tables_dir, assign, subscribe))
+    """Distinct records with their decoded line (the copy-removing shuffle
+    already spreads the rows over all tasks)."""
+    return once(lines(spark, tables_dir, assign, subscribe, spread_rows=False))
 
 
 def with_parts(recs: DataFrame) -> DataFrame:
