@@ -11,7 +11,8 @@ directly with a distributed prefix maximum over arrival time:
   bucket, a running window gives the largest event time of earlier instants;
 * across buckets, a carry table holds, per bucket, the largest event time of
   all earlier buckets.  It has one row per bucket, so its size grows with the
-  covered time span, not with the data, and it is broadcast;
+  covered time span, not with the data; adaptive execution broadcasts it
+  when its measured size allows;
 * the resulting watermark per instant is joined back to the rows.
 
 The streaming counterparts (``withWatermark`` jobs) live in
@@ -55,8 +56,10 @@ def with_arrival_watermark(df: DataFrame, event: str, arrival: str, delay_us: in
         .alias("_carry"))
     earlier = Window.partitionBy("_bucket").orderBy("_arr_us").rowsBetween(Window.unboundedPreceding, -1)
     inside = instants.withColumn("_inside", F.max("_gmax").over(earlier))
-    # carry has one row per arrival bucket: bounded by time span / bucket width.
-    marks = (inside.join(F.broadcast(carry), "_bucket", "left")
+    # carry has one row per arrival bucket (time span / bucket width): small
+    # for weeks of data, large for years, so adaptive execution picks the join
+    # from its measured size instead of a forced broadcast.
+    marks = (inside.join(carry, "_bucket", "left")
              .select(arrival, F.timestamp_micros(
                  F.unix_micros(F.greatest(F.col("_inside"), F.col("_carry"))) - F.lit(delay_us)).alias(name)))
     return df.join(marks, arrival, "left")
