@@ -57,6 +57,7 @@ CASES = {
     "cars_name_messages": (cars.cars_name_messages, cars.NAME_MESSAGES_SQL),
     "purchases_late_arrivals": (purchases.purchases_late_arrivals, purchases.LATE_ARRIVALS_SQL),
     "status_author_drift": (social.status_author_drift, social.AUTHOR_DRIFT_SQL),
+    "mutual_follows": (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
 }
 
 

@@ -317,3 +317,28 @@ SELECT s.id, s."user".id AS author_id, s."user".name AS posted_name, p.name AS p
 FROM statuses s JOIN people p ON p.id = s."user".id
 WHERE s."user".name IS DISTINCT FROM p.name OR s."user".screen_name IS DISTINCT FROM p.screen_name
 """
+
+
+def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that follow each other: per account, the number of distinct
+    accounts it follows and is followed back by (self follows excluded).
+
+    The edge table is joined with itself reversed on the whole pair, so a
+    popular account's many edges spread over the pair keys instead of
+    gathering on the account.
+    """
+    prepare(spark)
+    edges = (read_table(spark, tables_dir, "follows")
+             .where(F.col("follower_id") != F.col("followee_id"))
+             .select(F.col("follower_id").alias("a"), F.col("followee_id").alias("b")).distinct())
+    back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    mutual = edges.join(back, ["a", "b"], "left_semi")
+    return mutual.groupBy(F.col("a").alias("account_id")).agg(F.count(F.lit(1)).alias("mutuals"))
+
+
+MUTUAL_FOLLOWS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS a, followee_id AS b FROM follows WHERE follower_id <> followee_id)
+SELECT e.a AS account_id, count(*) AS mutuals
+FROM e JOIN e r ON r.a = e.b AND r.b = e.a
+GROUP BY e.a
+"""
