@@ -122,3 +122,15 @@ def test_best_seller_stream_emits_each_closed_day_once(spark):
     # A micro-batch watermark lags the per-arrival rule, so the days it
     # closes are the same while a few late rows may still be counted.
     assert set(streamed) == set(exact)
+
+
+def test_trending_stream_ranks_closed_windows_like_the_batch_job(spark):
+    from tests.conftest import assert_same_rows, data_dir
+    from tidewater.plans import social
+    streamed = social.hashtag_trending_stream(spark, data_dir("sf0.01"))
+    batch = social.hashtag_trending(spark, data_dir("sf0.01"))
+    last = spark.read.parquet(f"{data_dir('sf0.01')}/statuses.parquet").agg(F.max("received_at")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(last))
+    rows = streamed.collect()
+    assert rows
+    assert_same_rows(rows, closed.collect())

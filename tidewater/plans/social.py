@@ -342,3 +342,45 @@ SELECT e.a AS account_id, count(*) AS mutuals
 FROM e JOIN e r ON r.a = e.b AND r.b = e.a
 GROUP BY e.a
 """
+
+
+def trending_counts_stream(stream: DataFrame, delay: str = "0 seconds", size: str = "60 seconds",
+                           slide: str = "10 seconds") -> DataFrame:
+    """Tag counts per sliding arrival window behind a watermark on arrival
+    time; in append mode each (window, tag) is emitted once, when its window
+    can no longer change."""
+    tags = hashtags(stream.select("id", "text", "received_at")).withWatermark("received_at", delay)
+    counts = tags.groupBy(F.window("received_at", size, slide).alias("_w"), "tag").agg(
+        F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                         "tag", "count")
+
+
+def rank_closed_windows(spec: stores.StoreSpec, k: int = 10):
+    """``foreachBatch`` step: every window in the batch is closed and complete,
+    so its tags are ranked here and the top ``k`` are written."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        top = top_k_per_group(batch, ["window_start"], [F.desc("count"), F.asc("tag")], k)
+        stores.write(top.select("window_start", "window_end", F.col("rank").cast("int"), "tag", "count"),
+                     spec, batch_id)
+    return write
+
+
+def hashtag_trending_stream(spark: SparkSession, tables_dir: str, k: int = 10, batches: int = 3,
+                            delay: str = "0 seconds") -> DataFrame:
+    """Trending hashtags as a stream: posts replayed in arrival order, tag
+    counts per minute-long window every ten seconds, and each window ranked
+    once it has closed.  Windows still open when the input ends (the last
+    minute) are not emitted."""
+    prepare(spark)
+    base = job_folder(spark, "hashtag_trending_stream")
+    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
+    out = stores.file_stand_in(f"{base}/trending")
+
+    def consume(_: int) -> None:
+        stream = spark.readStream.schema(STATUSES).parquet(land)
+        runner.run(trending_counts_stream(stream, delay), ckpt, rank_closed_windows(out, k))
+
+    landing.replay(statuses(spark, tables_dir), land, "received_at", batches, consume)
+    return stores.read(spark, out, "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, tag STRING, "
+                                   "count BIGINT")
