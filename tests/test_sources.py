@@ -90,3 +90,9 @@ def test_queryable_table(spark, scratch):
     spark.sql("DROP TABLE IF EXISTS tidewater_test_table")
     runner.drain(sinks.to_table(stream, "tidewater_test_table", f"{scratch}/c"))
     assert sorted(r.id for r in spark.table("tidewater_test_table").collect()) == [2, 3]
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from tidewater.__main__ import main
+    main(["purchases.purchases_daily_total", data_dir("sf0.01"), "--out", f"{scratch}/daily"])
+    assert spark.read.parquet(f"{scratch}/daily").count() > 0
