@@ -14,7 +14,7 @@ from tidewater.operators.aggregates import count_by_key
 from tidewater.operators.layout import spread
 from tidewater.operators import sessions
 from tidewater.operators.windows import top_k_per_group
-from tidewater.session import job_folder, prepare
+from tidewater.session import ensure_checkpoint_dir, job_folder, prepare
 from tidewater.sources import landing, messages, stores
 from tidewater.streaming import runner, sinks
 from tidewater.tables import read_table
@@ -184,13 +184,20 @@ def access_log_top_paths_daily(spark: SparkSession, tables_dir: str, k: int = 10
 
 def access_log_client_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes sent and share of all well-formed requests per client
-    address.  The total is a scalar subquery over the same per-address rows."""
+    address.
+
+    The per-address table (one row per address, small next to the log) is
+    materialised once with a reliable checkpoint; the total and the shares
+    are both read from it, so the log is parsed a single time.
+    """
     recs = with_parts(lines(spark, tables_dir))
     fields = recs.select(*KEY, weblog.part("_parts", "ip").alias("ip"), weblog.part("_parts", "bytes").alias("bytes"))
     fields = once(fields).where(F.col("ip").isNotNull())
     sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint")).otherwise(F.lit(0))
     per_ip = fields.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
                                       F.sum(F.coalesce(sent, F.lit(0))).cast("bigint").alias("bytes_sent"))
+    ensure_checkpoint_dir(spark)
+    per_ip = per_ip.checkpoint(eager=True)
     total = per_ip.agg(F.sum("requests")).scalar()
     return per_ip.withColumn("share", F.col("requests") / total)
 
