@@ -58,6 +58,7 @@ CASES = {
     "purchases_late_arrivals": (purchases.purchases_late_arrivals, purchases.LATE_ARRIVALS_SQL),
     "status_author_drift": (social.status_author_drift, social.AUTHOR_DRIFT_SQL),
     "mutual_follows": (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
+    "purchases_item_trend": (purchases.purchases_item_trend, purchases.ITEM_TREND_SQL),
 }
 
 

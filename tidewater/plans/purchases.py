@@ -283,3 +283,33 @@ SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
        CAST(floor(max(epoch_us(received_at) - epoch_us(time)) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM purchases WHERE time IS NOT NULL GROUP BY 1
 """
+
+
+def purchases_item_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each item's purchased quantity: per item and
+    ISO week (Monday start, UTC) the quantity, the previous week's quantity
+    (null when the item sold nothing that week) and the difference.
+
+    Weekly totals are aggregated first (map-side partials, so a best-selling
+    item costs one partial row per task); the previous week is then found by
+    joining the weekly table with itself shifted by seven days, which keeps
+    every item's weeks independent of how many weeks it has.
+    """
+    rows = purchases(spark, tables_dir).where(F.col("time").isNotNull() & F.col("item").isNotNull())
+    weekly = (rows.groupBy("item", F.date_trunc("week", "time").alias("week_start"))
+              .agg(F.sum("quantity").cast("bigint").alias("qty")))
+    previous = weekly.select("item", (F.col("week_start") + F.expr("INTERVAL 7 DAYS")).alias("week_start"),
+                             F.col("qty").alias("previous_qty"))
+    return (weekly.join(previous, ["item", "week_start"], "left")
+            .select("item", "week_start", "qty", "previous_qty",
+                    (F.col("qty") - F.col("previous_qty")).alias("change")))
+
+
+ITEM_TREND_SQL = """
+WITH w AS (SELECT item, date_trunc('week', time AT TIME ZONE 'UTC') AS week_start,
+                  CAST(sum(quantity) AS BIGINT) AS qty
+           FROM purchases WHERE time IS NOT NULL AND item IS NOT NULL GROUP BY 1, 2)
+SELECT w.item, CAST(w.week_start AS TIMESTAMP) AS week_start, w.qty, p.qty AS previous_qty,
+       w.qty - p.qty AS change
+FROM w LEFT JOIN w p ON p.item = w.item AND p.week_start + INTERVAL 7 DAY = w.week_start
+"""
