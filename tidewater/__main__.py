@@ -5,7 +5,7 @@
 
 The job is named ``<plans module>.<function>``; it is called with the Spark
 session and the tables folder.  The result is shown, or written as Parquet
-with ``--out`` (overwriting that folder).
+with ``--out`` (to a folder that must not exist yet).
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tidewater", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function> under tidewater.plans")
     parser.add_argument("tables_dir", help="folder holding one Parquet file per table")
-    parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"tidewater {args.job}").getOrCreate()
     result = job(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -56,16 +56,16 @@ def decode(stream: DataFrame, channel: str, layout, sep: str = ",") -> DataFrame
 
 def _complete(spark: SparkSession, tables_dir: str, job: str, channel: str, layout,
               aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a complete-mode aggregate; each micro-batch replaces the result table."""
-    out = {}
+    """Run a complete-mode aggregate; each micro-batch carries the whole
+    result, and the last one is read back."""
+    results = stores.file_stand_in(job_folder(spark, job) + "/results")
 
     def run(stream: DataFrame, ckpt: str) -> None:
-        runner.run(aggregate(decode(stream, channel, layout)), ckpt, sinks.replace_table(out["path"]),
+        runner.run(aggregate(decode(stream, channel, layout)), ckpt, sinks.complete_results(results),
                    mode="complete")
 
-    out["path"] = job_folder(spark, job) + "/result"
     replay_feed(spark, tables_dir, job, [channel], run)
-    return spark.read.parquet(out["path"])
+    return stores.read_latest_batch(spark, results)
 
 
 def friends_stream_sum_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,8 +68,9 @@ def purchases_latest_by_id(spark: SparkSession, tables_dir: str, current: stores
                            ) -> DataFrame:
     """Current table: the latest version of every purchase id.
 
-    The table is written whole by key (overwrite), so re-running on the same
-    input leaves it unchanged; it is read back as the result.
+    Each run appends the latest rows as a new write; reads resolve the
+    latest version per id, so re-running on the same input leaves the
+    table's content unchanged.  The table is read back as the result.
     """
     rows = purchases(spark, tables_dir)
     latest = latest_with_versions(rows, ["id"], [F.col(c) for c in VERSION_ORDER])

@@ -4,12 +4,17 @@ message-topic sinks and readers behind one small spec.
 ``StoreSpec.format`` is the Spark data source name of the connector; hosts,
 credentials and table names come from the caller through ``options``.  A
 spec whose format is a file format (``parquet``/``json``) is a file-backed
-stand-in used where no connector is installed: it keeps every written batch
-and resolves keyed upserts when read (last write per key wins).
+stand-in used where no connector is installed.  It never deletes or rewrites
+anything: every write lands in a new ``batch=<id>/attempt=<time-ordered id>``
+folder, and reads take one attempt per batch and resolve keyed upserts (last
+write per key wins).  A retried micro-batch therefore counts once, and
+re-running a batch job on the same input leaves the content unchanged.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -72,16 +77,19 @@ def file_stand_in(path: str, key: Sequence[str] | None = None, fmt: str = "parqu
     return StoreSpec(fmt, {}, key, path)
 
 
+def _attempt() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write(df: DataFrame, spec: StoreSpec, batch_id: int | None = None) -> None:
     """Append (or, for keyed stores, upsert) ``df`` into the store.
 
-    File stand-ins write each batch under its own ``batch=<id>`` folder with
-    overwrite, so a retried micro-batch replaces its own earlier attempt
-    instead of adding rows twice.
+    File stand-ins write a new attempt folder under the batch id (0 for a
+    batch job), never touching earlier files.
     """
     if spec.is_file:
         tag = 0 if batch_id is None else batch_id
-        df.write.mode("overwrite").format(spec.format).save(f"{spec.path}/batch={tag}")
+        df.write.mode("errorifexists").format(spec.format).save(f"{spec.path}/batch={tag}/attempt={_attempt()}")
         return
     writer = df.write.format(spec.format).mode("append")
     for k, v in spec.options.items():
@@ -89,21 +97,47 @@ def write(df: DataFrame, spec: StoreSpec, batch_id: int | None = None) -> None:
     writer.save()
 
 
+def _load_files(spark: SparkSession, spec: StoreSpec, schema: str | None) -> DataFrame:
+    reader = spark.read.format(spec.format).option("basePath", spec.path)
+    if schema:
+        reader = reader.schema(schema + ", batch BIGINT, attempt STRING")
+    return reader.load(spec.path)
+
+
+def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Rows of the latest attempt of every batch (attempts of one batch hold
+    the same rows; the table of chosen attempts has one row per batch)."""
+    chosen = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return df.join(chosen, ["batch", "attempt"], "left_semi")
+
+
 def read(spark: SparkSession, spec: StoreSpec, schema: str | None = None,
          order: Sequence[Column] = ()) -> DataFrame:
     """Read the store back.  Keyed file stand-ins resolve upserts: per key,
     the row of the latest batch (then the largest ``order``) wins."""
     if spec.is_file:
-        reader = spark.read.format(spec.format).option("basePath", spec.path)
-        if schema:
-            reader = reader.schema(schema + ", batch BIGINT")
-        df = reader.load(spec.path)
+        df = _load_files(spark, spec, schema)
         if spec.key:
-            df = pick_by_key(df, spec.key, [F.col("batch"), *order])
-        return df.drop("batch")
+            df = pick_by_key(df, spec.key, [F.col("batch"), *order, F.col("attempt")])
+        else:
+            df = _one_attempt_per_batch(df)
+        return df.drop("batch", "attempt")
     reader = spark.read.format(spec.format)
     if schema:
         reader = reader.schema(schema)
     for k, v in spec.options.items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def read_latest_batch(spark: SparkSession, spec: StoreSpec, schema: str | None = None) -> DataFrame:
+    """The rows of the last batch written to a file stand-in (the current
+    result of a complete-mode stream)."""
+    df = _one_attempt_per_batch(_load_files(spark, spec, schema))
+    last = df.agg(F.max("batch")).scalar()
+    return df.where(F.col("batch") == last).drop("batch", "attempt")
+
+
+def read_batches(spark: SparkSession, spec: StoreSpec, schema: str | None = None) -> DataFrame:
+    """All batches of a file stand-in, one attempt each, with the ``batch`` id."""
+    return _one_attempt_per_batch(_load_files(spark, spec, schema)).drop("attempt")

@@ -37,12 +37,11 @@ def split_batches(accept: Column, good: StoreSpec, rejected: StoreSpec,
     return write
 
 
-def replace_table(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """For complete mode: each micro-batch carries the whole result, which
-    replaces the table (a retried batch writes the same content again)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
-    return write
+def complete_results(spec: StoreSpec) -> Callable[[DataFrame, int], None]:
+    """For complete mode: each micro-batch carries the whole result and is
+    kept under its batch id; :func:`tidewater.sources.stores.read_latest_batch`
+    reads the current result."""
+    return store_batches(spec)
 
 
 def change_log(spec: StoreSpec) -> Callable[[DataFrame, int], None]:
@@ -54,10 +53,7 @@ def latest_of_change_log(spark: SparkSession, spec: StoreSpec, keys: Sequence[st
                          schema: str | None = None) -> DataFrame:
     """The final value per key of an update-mode change log: the row of the
     last batch that emitted the key."""
-    reader = spark.read.format(spec.format).option("basePath", spec.path)
-    if schema:
-        reader = reader.schema(schema + ", batch BIGINT")
-    log = reader.load(spec.path)
+    log = stores.read_batches(spark, spec, schema)
     return pick_by_key(log, keys, [F.col("batch")]).drop("batch")
 
 
