@@ -96,3 +96,17 @@ def test_command_line_runs_a_job(spark, scratch, capsys):
     from tidewater.__main__ import main
     main(["purchases.purchases_daily_total", data_dir("sf0.01"), "--out", f"{scratch}/daily"])
     assert spark.read.parquet(f"{scratch}/daily").count() > 0
+
+
+def test_stand_in_store_counts_a_retried_batch_once(spark, scratch):
+    from tidewater.sources import stores
+    log = stores.file_stand_in(f"{scratch}/log")
+    keyed = stores.file_stand_in(f"{scratch}/keyed", key=["id"])
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    for spec in (log, keyed):
+        stores.write(first, spec, 0)
+        stores.write(first, spec, 0)  # the same micro-batch, retried
+        stores.write(spark.createDataFrame([(2, "c")], "id int, v string"), spec, 1)
+    assert sorted(tuple(r) for r in stores.read(spark, log).collect()) == [(1, "a"), (2, "b"), (2, "c")]
+    assert sorted(tuple(r) for r in stores.read(spark, keyed).collect()) == [(1, "a"), (2, "c")]
+    assert sorted(tuple(r) for r in stores.read_latest_batch(spark, log).collect()) == [(2, "c")]
