@@ -172,3 +172,19 @@ def test_sliding_sums_keep_rows_just_before_a_boundary(spark):
            .collect()}
     s = dt.timedelta(seconds=10)
     assert got == {boundary - 2 * s: 1, boundary - s: 11, boundary: 10}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 5000)),
+                max_size=60), st.integers(1, 7))
+def test_split_session_numbering_matches_window_form(spark, rows, parts):
+    from tidewater.operators.sessions import number_sessions
+    df = spark.createDataFrame([(i, k, at(t)) for i, (k, t) in enumerate(rows)], "rid int, ip string, ts timestamp")
+    want = sorted((r.rid, r.session) for r in number_sessions(df, "ip", "ts", 300_000_000).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = sorted((r.rid, r.session) for r in
+                     number_sessions(df, "ip", "ts", 300_000_000, max_rows_per_task=0).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == want
