@@ -20,7 +20,7 @@ from tidewater.llm.common import prepare, saved, spare_names
 from tidewater.tables import read_table
 
 #: Labelled rows that the classifier is fitted on, at most.
-FIT_ROWS = 50_000
+FIT_ROWS = 10_000
 
 #: Marker words kept, at most, and the log-likelihood ratio that a word needs
 #: to be one; chance gives none of a million words this much.
@@ -71,28 +71,43 @@ def marker_words(labelled: DataFrame) -> dict[str, float]:
     copies of one document do not make its words markers.  ``labelled`` has
     the ``words`` of each text, and ``unfit``.
     """
-    placed = labelled.select("unfit", F.explode(F.transform("words", lambda w, n: F.struct(
-        w.alias("word"), F.xxhash64(F.get("words", n - 1), F.get("words", n + 1)).alias("between")))).alias("w"))
-    forms = F.array("w.word", *[F.when(F.length("w.word") > n, F.concat(F.left("w.word", F.lit(n)), F.lit("*")))
-                                for n in STEMS])
-    seen = (placed.select("unfit", "w.between", F.explode(F.array_compact(forms)).alias("word"))
-            .groupBy("word").agg(F.count_distinct(F.when(F.col("unfit"), F.col("between"))).alias("bad"),
-                                 F.count_distinct(F.when(~F.col("unfit"), F.col("between"))).alias("good")))
-    seen = saved(seen, "words-seen")
-    bad, good = seen.agg(F.sum("bad"), F.sum("good")).first()
+    def forms(word: Column) -> Column:
+        return F.explode(F.array_compact(F.array(word, *[
+            F.when(F.length(word) > n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in STEMS])))
+
+    # first by plain counts, which are the larger ones, to have few words left to look at closely
+    plain = labelled.select("unfit", F.explode("words").alias("w")).groupBy("w").agg(
+        F.count_if("unfit").alias("bad"), F.count_if(~F.col("unfit")).alias("good"))
+    seen = saved(plain.select("bad", "good", forms(F.col("w")).alias("word")).groupBy("word").agg(
+        F.sum("bad").alias("bad"), F.sum("good").alias("good")), "words-seen")
+    bad, good = plain.agg(F.sum("bad"), F.sum("good")).first()
     if not bad or not good:
         return {}
+    likely = saved(telling(seen, bad, good, 20 * MARKERS).select(F.col("word").alias("likely")), "likely-markers")
+    placed = labelled.select("unfit", F.explode(F.transform("words", lambda w, n: F.struct(
+        w.alias("word"), F.xxhash64(F.get("words", n - 1), F.get("words", n + 1)).alias("between")))).alias("w"))
+    close = (placed.select("unfit", "w.between", forms(F.col("w.word")).alias("word"))
+             .join(F.broadcast(likely), F.col("word") == F.col("likely")).groupBy("word").agg(
+                 F.count_distinct(F.when(F.col("unfit"), F.col("between"))).alias("bad"),
+                 F.count_distinct(F.when(~F.col("unfit"), F.col("between"))).alias("good")))
+    return {r["word"]: r["odds"] for r in telling(close, bad, good, MARKERS).collect()}
+
+
+def telling(seen: DataFrame, bad: int, good: int, most: int) -> DataFrame:
+    """The ``most`` words that speak most clearly for unfit texts, with ``odds``.
+
+    ``seen`` has how often each ``word`` is in unfit and in fit texts (``bad``
+    and ``good``), which have as many words in all as the arguments say.
+    """
     share = bad / (bad + good)
 
     def part(n: str, expected: float) -> Column:
         return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("bad") + F.col("good")) * expected))).otherwise(0)
 
-    ratio = 2 * (part("bad", share) + part("good", 1 - share))
     odds = F.log((F.col("bad") + 0.5) / (bad + 1.0)) - F.log((F.col("good") + 0.5) / (good + 1.0))
-    # a marker is all but absent from fit texts
-    top = seen.withColumn("ratio", ratio).withColumn("odds", odds).where(
-        (F.col("ratio") >= LEAST_RATIO) & (F.col("odds") >= 2)).orderBy(F.desc("ratio"), "word").limit(MARKERS)
-    return {r["word"]: r["odds"] for r in top.collect()}
+    return (seen.withColumn("ratio", 2 * (part("bad", share) + part("good", 1 - share))).withColumn("odds", odds)
+            .where((F.col("ratio") >= LEAST_RATIO) & (F.col("odds") >= 2))
+            .orderBy(F.desc("ratio"), "word").limit(most))
 
 
 def logistic(features: np.ndarray, unfit: np.ndarray, rounds: int = 25, penalty: float = 1e-2) -> np.ndarray:
