@@ -36,7 +36,7 @@ BLOCK_CHARS = 1_000_000
 FILTER_BITS = 22
 
 #: Text characters scanned in one go, and matches of q-grams counted in one go.
-SCAN = 1_000_000
+SCAN = 250_000
 
 
 def characters(text: str) -> np.ndarray:
