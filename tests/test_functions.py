@@ -46,3 +46,24 @@ def test_word_tokens_are_ascii_words(spark):
     # Made-up free text with accents, Cyrillic and digits.
     got = one_column(spark, ["Café ПРИВЕТ a_b 42x--Y"]).select(word_tokens("v")).first()[0]
     assert got == ["caf", "a_b", "42x", "y"]
+
+
+def test_json_members_that_differ_in_case_keep_their_row(spark):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from tidewater.functions.records import decode_json_objects
+    lines = ['{"name":"a","NAME":"b","AGE":3}', '{"Name":"c","name":"d"}', '{}', '[]', '{"name":1}']
+    df = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "n int, line string")
+    rows = decode_json_objects(df, "line", _parse_datatype_string("Name STRING, Age BIGINT"), ["n"]).collect()
+    assert sorted(map(tuple, rows)) == [(0, "a", 3), (1, "c", None), (2, None, None), (4, None, None)]
+
+
+def test_strict_decoding_fails_whatever_is_read(spark):
+    import pytest
+
+    from tidewater.plans.feeds import strict_posts
+    df = spark.createDataFrame([(1, "poll,4,5"), (2, "poll,x,5")], "seq long, line string")
+    for read in (lambda d: d.count(), lambda d: d.select("seq").collect()):
+        with pytest.raises(Exception, match="bad post line"):
+            read(strict_posts(df))
+    assert strict_posts(df.where("seq = 1")).collect() == [(1, "poll", 4, 5)]

@@ -134,3 +134,28 @@ def test_trending_stream_ranks_closed_windows_like_the_batch_job(spark):
     rows = streamed.collect()
     assert rows
     assert_same_rows(rows, closed.collect())
+
+
+def test_loads_keep_every_row_however_the_input_is_cut(spark, monkeypatch):
+    """One file per micro-batch, in no order of time, gives the same tables."""
+    from collections import Counter
+
+    from pyspark.sql.streaming import DataStreamReader
+
+    from tests.conftest import data_dir
+    from tidewater.plans import feeds, purchases, weblogs
+    jobs = [feeds.feed_lines_landing, purchases.purchases_ingest, weblogs.access_log_to_search_index]
+    whole = [Counter(job(spark, data_dir("odd")).collect()) for job in jobs]
+    schema = DataStreamReader.schema
+    monkeypatch.setattr(DataStreamReader, "schema", lambda self, s: schema(self.option("maxFilesPerTrigger", 1), s))
+    for job, rows in zip(jobs, whole, strict=True):
+        assert Counter(job(spark, data_dir("odd")).collect()) == rows
+    lines = spark.read.parquet(data_dir("odd") + "/feed_lines.parquet")
+    assert sum(whole[0].values()) == lines.select("seq").distinct().count()
+
+
+def test_a_processing_time_trigger_ends_with_its_input(spark):
+    from tests.conftest import data_dir
+    from tidewater.plans import feeds
+    landed = feeds.feed_lines_landing(spark, data_dir("odd"), trigger={"processingTime": "1 second"})
+    assert landed.count() == feeds.feed_lines_landing(spark, data_dir("odd")).count()

@@ -229,3 +229,17 @@ def test_sessions(spark, logs, split_keys):
     threshold = 0 if split_keys else sessions.MAX_ROWS_PER_TASK
     rows = weblogs.access_log_sessions(spark, folder, max_rows_per_task=threshold).collect()
     assert_same_rows(rows, want)
+
+
+def test_combined_fields_of_odd_lines(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions import weblog
+    head = '1.2.3.4 - - [10/Oct/2023:23:55:36 -0700] "GET /a{} HTTP/1.1" 200 12 "-" "{}"'
+    lines = [head.format("", "x"), head.format("\x01", "x"), head.format("", 'a "b" c'), head.format("", "x") + "\n",
+             "\x01", None]
+    df = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "n int, line string")
+    rows = df.select("n", *weblog.combined_fields("line"), F.lit(0)).orderBy("n").collect()
+    assert [r.request for r in rows] == ["GET /a HTTP/1.1", "GET /a\x01 HTTP/1.1", "GET /a HTTP/1.1", None, None, None]
+    assert [r.agent for r in rows] == ["x", "x", 'a "b" c', None, None, None]
+    assert {r.status for r in rows[:3]} == {"200"}

@@ -14,8 +14,12 @@ from tidewater.functions.text import ColumnOrName, col, field, parse_decimal, pa
 _SENTINEL = "end-of-record-4f1c"
 
 
-def _json_key_pattern(name: str) -> str:
-    return '(?i)"' + name + r'"(\s*):'
+def _member_path(keys: str, name: str) -> Column:
+    """Path of the member called ``name``, else of the first one that differs
+    in case only; null without one."""
+    alike = F.get(F.filter(keys, lambda k: F.lower(k) == name.lower()), F.lit(0))
+    key = F.when(F.array_contains(keys, name), F.lit(name)).otherwise(alike)
+    return F.concat(F.lit('$["'), key, F.lit('"]'))
 
 
 def decode_json_objects(df: DataFrame, line: str, schema: StructType, keep: list[str]) -> DataFrame:
@@ -30,21 +34,19 @@ def decode_json_objects(df: DataFrame, line: str, schema: StructType, keep: list
     for whole-stage code generation.
     """
     text = F.trim(F.col(line))
-    for f in schema.fields:
-        text = F.regexp_replace(text, _json_key_pattern(f.name), '"' + f.name + r'"$1:')
     # The line is parsed as the first element of a two-element array whose
     # second element is a sentinel, which rejects trailing text after the
     # object (a JSON parser otherwise stops at the end of the first value).
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "' + _SENTINEL + '"]')))
-    parsed = df.select(*keep, wrapped.alias("_w"))
+    parsed = df.select(*keep, wrapped.alias("_w"), F.json_object_keys(text).alias("_n"))
     parsed = parsed.where(
         (F.try_variant_get("_w", "$[1]", "string") == _SENTINEL)
         & F.try_variant_get("_w", "$[2]", "variant").isNull())
-    parsed = parsed.select(*keep, F.try_variant_get("_w", "$[0]", "variant").alias("_v"))
+    parsed = parsed.select(*keep, "_n", F.try_variant_get("_w", "$[0]", "variant").alias("_v"))
     parsed = parsed.where(F.schema_of_variant("_v").startswith("OBJECT"))
     members = parsed.select(
         *keep,
-        *[F.try_variant_get("_v", f"$.{f.name}", "variant").alias(f"_m{i}")
+        *[F.try_variant_get("_v", _member_path("_n", f.name), "variant").alias(f"_m{i}")
           for i, f in enumerate(schema.fields)])
     kinds = members.select(
         *keep,

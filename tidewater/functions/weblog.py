@@ -11,7 +11,7 @@ from tidewater.functions.text import ColumnOrName, col
 #: [time], "request" (shortest), status (three digits), bytes, "referer"
 #: (shortest) and "agent" reaching the end of the line.
 COMBINED_LINE = (
-    r'(?s)^([^ ]++) ([^ ]++) ([^ ]++) \[([^\]]*+)\] "(.*?)" ([0-9]{3}) ([^ ]++) "(.*?)" "(.*)"$'
+    r'(?s)^([^ ]++) ([^ ]++) ([^ ]++) \[([^\]]*+)\] "(.*?)" ([0-9]{3}) ([^ ]++) "(.*?)" "(.*)"\z'
 )
 # The possessive runs (``++``, ``*+``) never give characters back; each is
 # followed by a character it cannot contain, so they match exactly what the
@@ -31,8 +31,7 @@ FIRST_TO_LAST_QUOTE = r'(?s)".*"'
 THREE_DIGITS = r"[0-9]{3}"
 
 
-#: Separator of the fields joined by :func:`combined_parts` (a control
-#: character that does not occur in log lines).
+#: Joins the fields in :func:`combined_parts` where the line does not hold it.
 _JOIN = "\u0001"
 
 
@@ -42,11 +41,18 @@ def is_combined(line: ColumnOrName) -> Column:
 
 def combined_parts(line: ColumnOrName) -> Column:
     """The nine fields of a well-formed combined line as an array, null for
-    other lines: a match test plus one rewrite joining the groups with a
-    control character, split once."""
+    other lines.
+
+    One rewrite joins the groups with a control character, which the result
+    holds only if the line matched.  Lines that hold it themselves are rare;
+    their groups are taken one by one.
+    """
     c = col(line)
-    joined = F.regexp_replace(c, COMBINED_LINE, _JOIN.join(f"${i}" for i in range(1, 10)))
-    return F.when(is_combined(c), F.split(joined, _JOIN, -1))
+    groups = range(1, len(COMBINED_FIELDS) + 1)
+    joined = F.regexp_replace(c, COMBINED_LINE, _JOIN.join(f"${i}" for i in groups))
+    one_by_one = F.when(is_combined(c), F.array(*[F.regexp_extract(c, COMBINED_LINE, i) for i in groups]))
+    return F.when(F.contains(c, F.lit(_JOIN)), one_by_one).when(
+        F.contains(joined, F.lit(_JOIN)), F.split(joined, _JOIN, -1))
 
 
 def part(parts: ColumnOrName, name: str) -> Column:

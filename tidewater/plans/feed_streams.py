@@ -3,8 +3,7 @@
 The feed is replayed in ``seq`` (arrival) order into a landing folder over
 several runs of one streaming query, each resuming from its checkpoint, and
 the result is read back from the query's sink.  Replays of a line (equal
-``seq``) are dropped with a bounded state: ``seq`` doubles as the watermark
-clock.  The batch forms in :mod:`tidewater.plans.feeds` compute the same final
+``seq``) are dropped however late they come, so the state keeps every ``seq``.  The batch forms in :mod:`tidewater.plans.feeds` compute the same final
 results over stored lines.
 """
 
@@ -18,21 +17,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.records import split_record
 from tidewater.functions.text import word_tokens
 from tidewater.operators.aggregates import agg_by_key, agg_global, count_by_key, ratio_of_sums, sum_by_key
-from tidewater.plans.feeds import CLOCK_BASE, FRIEND_NAMES, FRIENDS, IDS, POSTS, SESSIONS
+from tidewater.plans.feeds import FRIEND_NAMES, FRIENDS, IDS, POSTS, SESSIONS
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.streaming import runner, sinks, state
 from tidewater.tables import FEED_LINES, read_table
 
 
-def distinct_lines(stream: DataFrame, replay_window: int = 1_000_000) -> DataFrame:
-    """Drop replays of a line (equal seq) with state bounded by a watermark
-    on a clock derived from seq (one second per line)."""
-    return (stream.withColumn("_clock", F.timestamp_seconds(F.col("seq") + F.lit(CLOCK_BASE)))
-            .withWatermark("_clock", f"{replay_window} seconds")
-            .dropDuplicatesWithinWatermark(["seq"]).drop("_clock"))
-
-
 def replay_feed(spark: SparkSession, tables_dir: str, job: str, channels: list[str],
                 run: Callable[[DataFrame, str], None], batches: int = 2) -> str:
     """Replay the given channels of the feed through ``run(stream, checkpoint)``
@@ -43,7 +34,7 @@ def replay_feed(spark: SparkSession, tables_dir: str, job: str, channels: list[s
     feed = read_table(spark, tables_dir, "feed_lines").where(F.col("channel").isin(*channels))
 
     def consume(_: int) -> None:
-        run(distinct_lines(spark.readStream.schema(FEED_LINES).parquet(land)), ckpt)
+        run(spark.readStream.schema(FEED_LINES).parquet(land).dropDuplicates(["seq"]), ckpt)
 
     landing.replay(feed, land, "seq", batches, consume)
     return base

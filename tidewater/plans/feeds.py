@@ -27,7 +27,7 @@ from tidewater.plans.duck import prefix_watermark
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.sources.feeds import channel_lines
-from tidewater.streaming import runner
+from tidewater.streaming import runner, sinks
 from tidewater.tables import CARS, FEED_LINES, read_table
 
 LOG = logging.getLogger("tidewater")
@@ -71,12 +71,10 @@ def strict_posts(rows: DataFrame) -> DataFrame:
     parts = split_fields("line", ",")
     count, storage = parse_integer(field(parts, 1)), parse_integer(field(parts, 2))
     bad = (F.size(parts) < 3) | count.isNull() | storage.isNull()
-    checked = F.when(bad, F.raise_error(F.concat(F.lit("bad post line (seq "), F.col("seq").cast("string"),
-                                                 F.lit("): "), F.col("line"))))
-    return rows.select(
-        "seq", field(parts, 0).alias("postType"),
-        F.coalesce(checked.cast("int"), count).alias("count"),
-        storage.alias("storageUsed"))
+    error = F.raise_error(F.concat(F.lit("bad post line (seq "), F.col("seq").cast("string"), F.lit("): "), F.col("line")))
+    # a filter is checked whichever columns are read
+    return rows.where(F.when(bad, error.cast("boolean")).otherwise(True)).select(
+        "seq", field(parts, 0).alias("postType"), count.alias("count"), storage.alias("storageUsed"))
 
 
 def posts_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,41 +330,25 @@ def users_feed_to_wide_column(spark: SparkSession, tables_dir: str, table: store
     return stores.read(spark, table)
 
 
-#: Seconds added to ``seq`` for the watermark clock, keeping it clear of the
-#: initial (epoch) watermark.
-CLOCK_BASE = 946_684_800
-
-
 def feed_lines_landing(spark: SparkSession, tables_dir: str, batches: int = 2,
-                       trigger: dict | None = None, replay_window: int = 1_000_000) -> DataFrame:
+                       trigger: dict | None = None) -> DataFrame:
     """Land every feed line once into a table partitioned by channel.
 
     The feed is replayed in ``seq`` order over ``batches`` runs of one
-    streaming query, each resuming from its checkpoint.  ``seq`` is the
-    arrival sequence, so it also serves as the watermark clock (one second
-    per line): replays of a line are dropped while within ``replay_window``
-    lines of the newest one, and older replays fall behind the watermark and
-    are dropped as late, which bounds the state.  The file sink's commit log
-    makes every micro-batch land exactly once.
+    streaming query, each resuming from its checkpoint.  ``seq`` is the table's
+    key: a replay of a line writes the same row again, however late it is.
     """
     prepare(spark)
     base = job_folder(spark, "feed_lines_landing")
-    land, ckpt, out = f"{base}/landing", f"{base}/checkpoint", f"{base}/table"
-    feed = read_table(spark, tables_dir, "feed_lines")
+    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
+    table = stores.file_stand_in(f"{base}/table", key=["seq"], partition=["channel"])
 
     def consume(_: int) -> None:
-        stream = (spark.readStream.schema(FEED_LINES).parquet(land)
-                  .withColumn("_clock", F.timestamp_seconds(F.col("seq") + F.lit(CLOCK_BASE)))
-                  .withWatermark("_clock", f"{replay_window} seconds")
-                  .dropDuplicatesWithinWatermark(["seq"])
-                  .drop("_clock"))
-        with runner.idle_micro_batches(spark, False):
-            query = (runner.writer(stream, ckpt, "append", trigger).format("parquet")
-                     .partitionBy("channel").option("path", out).start())
-        runner.drain(query)
+        stream = spark.readStream.schema(FEED_LINES).parquet(land)
+        runner.run(stream, ckpt, sinks.store_batches(table), trigger=trigger, idle_batches=False)
 
-    landing.replay(feed, land, "seq", batches, consume)
-    return spark.read.schema(FEED_LINES).parquet(out).select("seq", "channel", "line", "received_at")
+    landing.replay(read_table(spark, tables_dir, "feed_lines"), land, "seq", batches, consume)
+    return stores.read(spark, table, FEED_LINES).select("seq", "channel", "line", "received_at")
 
 
 def friends_total_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,5 +496,6 @@ def ingest_sharded_feed(spark: SparkSession, shards: str, out: str, checkpoint:
     with runner.idle_micro_batches(spark, False):
         query = (runner.writer(sharded.read_stream(spark, shards), checkpoint, "append", trigger)
                  .format("parquet").option("path", out).start())
-    runner.drain(query)
-    return spark.read.schema(sharded.SCHEMA).parquet(out)
+    runner.drain(query, trigger)
+    # a line that was sent again lies in several places
+    return spark.read.schema(sharded.SCHEMA).parquet(out).dropDuplicates(["seq"])

@@ -118,23 +118,21 @@ def purchases_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) ->
     """Stream landed purchases into a purchase table, quarantining rows that
     lack time, item or quantity.
 
-    Landed files are read with the declared schema.  Exact resends are
-    dropped while within a one-hour watermark on arrival time (they carry the
-    arrival time of their first copy, so the state stays bounded).  The table
-    is replayed in arrival order over ``batches`` runs, each resuming from the
-    checkpoint.  Returns the stored purchase table.
+    Landed files are read with the declared schema.  The whole row is the
+    table's key, so that an exact resend writes the same row again, however late
+    it is.  The table is replayed in arrival order over ``batches`` runs, each
+    resuming from the checkpoint.  Returns the stored purchase table.
     """
     prepare(spark)
     base = job_folder(spark, "purchases_ingest")
     land, ckpt = f"{base}/landing", f"{base}/checkpoint"
-    good = stores.file_stand_in(f"{base}/purchases")
-    rejected = stores.file_stand_in(f"{base}/quarantine")
+    whole_row = ["id", "time", "item", "quantity", "received_at"]
+    good = stores.file_stand_in(f"{base}/purchases", key=whole_row)
+    rejected = stores.file_stand_in(f"{base}/quarantine", key=whole_row)
     accept = F.col("time").isNotNull() & F.col("item").isNotNull() & F.col("quantity").isNotNull()
 
     def consume(_: int) -> None:
-        stream = (spark.readStream.schema(PURCHASES).parquet(land)
-                  .withWatermark("received_at", "1 hour")
-                  .dropDuplicatesWithinWatermark(["id", "time", "item", "quantity", "received_at"]))
+        stream = spark.readStream.schema(PURCHASES).parquet(land)
         runner.run(stream, ckpt, sinks.split_batches(accept, good, rejected), idle_batches=False)
 
     landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)

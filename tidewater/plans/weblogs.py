@@ -61,7 +61,7 @@ def parse_documents(recs: DataFrame) -> DataFrame:
     parts = F.col("_parts")
     return with_parts(recs).select(
         *KEY,
-        weblog.part(parts, "status").cast("int").alias("status"),
+        weblog.part(parts, "status").try_cast("int").alias("status"),
         weblog.part(parts, "user").alias("user"),
         weblog.part(parts, "request").alias("request"),
         weblog.log_time(weblog.part(parts, "time")).alias("dateTime"),
@@ -69,8 +69,22 @@ def parse_documents(recs: DataFrame) -> DataFrame:
 
 
 def messages_payload_text(spark: SparkSession, tables_dir: str, assign=None, subscribe=None) -> DataFrame:
-    """Each record's position and its payload as UTF-8 text."""
-    return records(spark, tables_dir, assign, subscribe).select(*KEY, F.col("line").alias("value_text"))
+    """Each record's position and its payload as UTF-8 text.
+
+    The message log is read as a stream, in two runs of one query with its own
+    checkpoint.  ``assign`` names partitions by topic, ``subscribe`` topics.
+    """
+    prepare(spark)
+    base = job_folder(spark, "messages_payload_text")
+    texts = stores.file_stand_in(f"{base}/texts", key=KEY)
+
+    def consume(_: int) -> None:
+        stream = messages.select_partitions(messages.read_landed_stream(spark, f"{base}/landing"), assign, subscribe)
+        runner.run(stream.select(*KEY, utf8_text("value").alias("value_text")), f"{base}/checkpoint",
+                   sinks.store_batches(texts), idle_batches=False)
+
+    landing.replay(read_table(spark, tables_dir, "log_messages"), f"{base}/landing", "timestamp", 2, consume)
+    return stores.read(spark, texts).select(*KEY, "value_text")
 
 
 def log_first_match_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,22 +112,20 @@ def access_log_to_search_index(spark: SparkSession, tables_dir: str, index: stor
     """Stream the message log into a search index of parsed documents.
 
     The log is replayed in broker-time order in ``batches`` landings; each run
-    restarts from the query's checkpoint.  Copies of a record (same topic,
-    partition and offset) are dropped while within a one-hour watermark on
-    broker time, which bounds the state.  Returns the indexed documents.
+    restarts from the query's checkpoint.  A document's id is its record's
+    position (topic, partition and offset), so that copies and retries write
+    the same document again, however late they are.  Returns the documents.
     """
     prepare(spark)
     base = job_folder(spark, "access_log_to_search_index")
-    index = index or stores.file_stand_in(f"{base}/index")
+    index = index or stores.file_stand_in(f"{base}/index", key=["document_id"])
     land, ckpt = f"{base}/landing", f"{base}/checkpoint"
     table = read_table(spark, tables_dir, "log_messages")
 
     def consume(_: int) -> None:
-        stream = (messages.read_landed_stream(spark, land)
-                  .withWatermark("timestamp", "1 hour")
-                  .dropDuplicatesWithinWatermark(KEY)
-                  .withColumn("line", utf8_text("value")))
-        runner.run(parse_documents(stream), ckpt, sinks.store_batches(index), idle_batches=False)
+        stream = messages.read_landed_stream(spark, land).withColumn("line", utf8_text("value"))
+        documents = parse_documents(stream).withColumn("document_id", F.concat_ws("-", *KEY))
+        runner.run(documents, ckpt, sinks.store_batches(index), idle_batches=False)
 
     landing.replay(table, land, "timestamp", batches, consume)
     return stores.read(spark, index).select(*KEY, "status", "user", "request", "dateTime")
@@ -124,17 +136,14 @@ def access_log_dedup_records(spark: SparkSession, tables_dir: str, out: stores.S
     """Collapse replays and producer retries: records equal in (topic, key,
     value) are one message, represented by its earliest copy.
 
-    The records are hash-partitioned once on the message (topic, key, value).
-    Both aggregations run on that partitioning without another shuffle:
-    re-read copies of a record collapse first, then each message keeps its
-    earliest copy and counts its distinct records.  A message's copies are a
-    handful of rows; a hot client address spreads over many messages.  The
-    result is written to a table and read back.
+    Re-read copies of a record collapse first, then each message keeps its
+    earliest copy and counts its distinct records.  Both steps combine rows
+    before they shuffle, so that a message repeated everywhere does not meet in
+    one task.  The result is written to a table and read back.
     """
     prepare(spark)
     message = ["topic", "key", "value"]
-    raw = (read_table(spark, tables_dir, "log_messages").where(F.col("value").isNotNull())
-           .repartition(*message))
+    raw = read_table(spark, tables_dir, "log_messages").where(F.col("value").isNotNull())
     records_once = raw.groupBy(*message, "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
     pos = F.struct("timestamp", "partition", "offset")
     grouped = records_once.groupBy(*message).agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("copies"))

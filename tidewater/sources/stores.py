@@ -37,13 +37,15 @@ class StoreSpec:
 
     ``key`` names the primary-key columns of stores that upsert (wide-column
     tables, search indexes with a document id); ``None`` means append only.
-    ``path`` is used by file-backed stand-ins.
+    ``path`` and ``partition`` (columns that the files are laid out by) are
+    used by file-backed stand-ins.
     """
 
     format: str
     options: dict = field(default_factory=dict)
     key: Sequence[str] | None = None
     path: str | None = None
+    partition: Sequence[str] = ()
 
     @property
     def is_file(self) -> bool:
@@ -73,8 +75,9 @@ def jdbc(url: str, table: str, **options) -> StoreSpec:
     return StoreSpec(JDBC, {"url": url, "dbtable": table, **options})
 
 
-def file_stand_in(path: str, key: Sequence[str] | None = None, fmt: str = "parquet") -> StoreSpec:
-    return StoreSpec(fmt, {}, key, path)
+def file_stand_in(path: str, key: Sequence[str] | None = None, fmt: str = "parquet",
+                  partition: Sequence[str] = ()) -> StoreSpec:
+    return StoreSpec(fmt, {}, key, path, partition)
 
 
 def _attempt() -> str:
@@ -89,7 +92,7 @@ def write(df: DataFrame, spec: StoreSpec, batch_id: int | None = None) -> None:
     """
     if spec.is_file:
         tag = 0 if batch_id is None else batch_id
-        df.write.mode("errorifexists").format(spec.format).save(f"{spec.path}/batch={tag}/attempt={_attempt()}")
+        df.write.mode("errorifexists").format(spec.format).partitionBy(*spec.partition).save(f"{spec.path}/batch={tag}/attempt={_attempt()}")
         return
     writer = df.write.format(spec.format).mode("append")
     for k, v in spec.options.items():
@@ -114,11 +117,12 @@ def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
 def read(spark: SparkSession, spec: StoreSpec, schema: str | None = None,
          order: Sequence[Column] = ()) -> DataFrame:
     """Read the store back.  Keyed file stand-ins resolve upserts: per key,
-    the row of the latest batch (then the largest ``order``) wins."""
+    the row of the largest ``order`` (its own version) wins, then that of the
+    latest batch."""
     if spec.is_file:
         df = _load_files(spark, spec, schema)
         if spec.key:
-            df = pick_by_key(df, spec.key, [F.col("batch"), *order, F.col("attempt")])
+            df = pick_by_key(df, spec.key, [*order, F.col("batch"), F.col("attempt")])
         else:
             df = _one_attempt_per_batch(df)
         return df.drop("batch", "attempt")

@@ -27,20 +27,17 @@ def writer(stream: DataFrame, checkpoint: str, mode: str = "append",
     return w
 
 
-def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait until an ``availableNow`` query has consumed its input and stopped.
+def drain(query: StreamingQuery, trigger: dict | None = None) -> StreamingQuery:
+    """Wait until a query has consumed its input and stopped.
 
-    A processing-time query is drained with ``processAllAvailable`` and then
-    stopped.  Errors of the query are raised here.
+    ``trigger`` is the one the query was started with: a query that would wait
+    for more input is stopped once it has taken all there is.  Errors of the
+    query are raised here.
     """
-    if query.isActive:
-        if timeout_s is None:
-            query.awaitTermination()
-        else:
-            query.awaitTermination(timeout_s)
-    if query.isActive:
+    if trigger and "processingTime" in trigger:
         query.processAllAvailable()
         query.stop()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
@@ -79,4 +76,4 @@ def for_each_batch(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame,
 def run(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None],
         mode: str = "append", trigger: dict | None = None, idle_batches: bool = True) -> StreamingQuery:
     """Start a ``foreachBatch`` query and drain it."""
-    return drain(for_each_batch(stream, checkpoint, fn, mode, trigger, idle_batches))
+    return drain(for_each_batch(stream, checkpoint, fn, mode, trigger, idle_batches), trigger)
