@@ -122,16 +122,18 @@ def same_words(text: Column, words: Column) -> Column:
 
 
 def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adds the keys of a signature's bands and one byte of each coordinate."""
+    """Adds the keys of a signature's bands and one byte of each coordinate.
+    Texts without words have no bands: they are like nothing but themselves."""
     for frame in frames:
         if not len(frame):
             continue
-        darts = dart_signatures(*shingle_cells(list(frame.pop("words"))))
+        words = list(frame.pop("words"))
+        darts = dart_signatures(*shingle_cells(words))
         bands = darts.reshape(len(frame), BANDS, ROWS)
         keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(frame), axis=0)
         for n in range(ROWS):
             keys = mixed(keys * np.uint64(31) + bands[:, :, n])
-        frame["bands"] = list(keys.view(np.int64))
+        frame["bands"] = [row if len(w) else row[:0] for row, w in zip(keys.view(np.int64), words, strict=True)]
         frame["bytes"] = [row.tobytes() for row in (mixed(darts) >> np.uint64(56)).astype(np.uint8)]
         yield frame
 

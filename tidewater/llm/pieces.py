@@ -85,6 +85,12 @@ class Encoder:
     def normalised(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that pieces are cut from and where each came from."""
         codes, source = self.map.apply(text)
+        if self.spec.remove_extra_whitespaces:
+            # at the end, what stands for a space goes like a space
+            end = len(codes)
+            while bytes(codes[:end][-len(SPACE):]) == SPACE or bytes(codes[:end][-1:]) == b" ":
+                end -= 1 if codes[end - 1] == 32 else len(SPACE)
+            codes, source = codes[:end], np.append(source[:end], source[-1])
         space = codes == 32
         if self.spec.remove_extra_whitespaces:
             keep = ~space | np.append(~space[1:], False)
