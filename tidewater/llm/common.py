@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater import session
 
 #: Rows per Arrow batch: a batch of very long texts still fits a Python worker.
-ARROW_ROWS = "200"
+ARROW_ROWS = "100"
 
 #: The characters that count as white space: space and U+0009 to U+000D.
 WHITE_SPACE = " \t\n\x0b\f\r"
