@@ -3,8 +3,8 @@
 A coarse clustering deals the vectors into inverted lists.  A vector's residual
 to its list's centre is stored as one code per subspace, and distances from a
 query to all vectors of a list are sums of table entries.  A query probes every
-list that can hold a vector within reach of it, so no pair is missed: what the
-tables let through is compared exactly.
+list that a vector within reach of it is likely to lie in, and what the tables
+let through is compared exactly.
 """
 
 from __future__ import annotations
@@ -25,11 +25,15 @@ from tidewater.tables import read_table
 #: The cosine from which vectors are linked.
 COSINE = 0.95
 
-#: Vectors that the lists and codes are fitted on, at most.  The choice moves
-#: only the cost: every vector is indexed, and probes and distances have exact
-#: bounds.
+#: Vectors that the lists and codes are fitted on, at most; all are indexed.
 FIT_ROWS = 20_000
 
+#: How far behind the plane between two lists a query's neighbour is looked for,
+#: in standard deviations of a difference that has no preferred direction.  One
+#: pair in 1,400 that a plane separates lies further off.  In ten dimensions or
+#: fewer the whole reach is searched, and nothing is missed.
+MARGIN = 3.2
+
 #: Lists at most, dimensions per code and codes per subspace.
 LISTS, CODE_DIMENSIONS, CODES = 1024, 4, 64
 
@@ -89,16 +93,18 @@ class Quantiser:
         return np.stack(codes, axis=1).astype(np.uint8), np.sqrt(off)
 
     def distances(self, queries: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
-        """From each query to what the codes of list ``which`` stand for."""
+        """From what the codes of list ``which`` stand for to each query (codes x
+        queries, in single precision)."""
         parts = self.split(queries - self.lists[which])
-        total = np.zeros((len(queries), len(codes)))
+        total = np.zeros((len(codes), len(queries)), dtype=np.float32)
         for n, (part, book) in enumerate(zip(parts, self.books, strict=True)):
-            total += squared_distances(part, book)[:, codes[:, n]]
+            total += squared_distances(book, part).astype(np.float32)[codes[:, n]]
         return np.sqrt(total)
 
     def probes(self, points: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
-        """Which lists can hold a point within ``reach`` (points x lists): a list
-        lies behind the plane halfway between its centre and the point's own."""
+        """Which lists to search for points within ``reach`` (points x lists): a
+        list lies behind the plane halfway between its centre and the point's own."""
+        reach *= min(1, MARGIN / math.sqrt(points.shape[1]))
         squared = squared_distances(points, self.lists)
         apart = np.sqrt(squared_distances(self.lists, self.lists))[own]
         beyond = squared - squared[np.arange(len(points)), own][:, None]
@@ -135,13 +141,13 @@ def comparer(quantiser: Quantiser, reach: float, cosine: float) -> Callable:
         if len(stored) and len(queries):
             there, asked = unit(stored["vector"]), unit(queries["vector"])
             codes = np.frombuffer(b"".join(stored["codes"]), dtype=np.uint8).reshape(len(stored), -1)
-            near = reach + stored["off"].to_numpy() + 1e-9
+            near = (reach + stored["off"].to_numpy() + 1e-3)[:, None]
             nodes, times = stored["node"].to_numpy(), stored["n"].to_numpy()
             pairs = []
             for at in range(0, len(queries), 256):
                 block = asked[at:at + 256]
                 passed = quantiser.distances(block, stored["list"].iat[0], codes) <= near
-                some, any_of = np.flatnonzero(passed.any(1)), np.flatnonzero(passed.any(0))
+                some, any_of = np.flatnonzero(passed.any(0)), np.flatnonzero(passed.any(1))
                 own = queries["node"].to_numpy()[at:at + 256][some]
                 linked = (block[some] @ there[any_of].T >= cosine) & (own[:, None] != nodes[any_of])
                 found = linked @ times[any_of]
@@ -161,7 +167,7 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
     rows = vectors.count()
     reach = math.sqrt(2 - 2 * cosine)
     sample = vectors.orderBy(F.xxhash64("node")).limit(FIT_ROWS).select("vector").toPandas()
-    quantiser = Quantiser.fit(unit(sample["vector"]), min(LISTS, math.isqrt(rows) // 4 + 1))
+    quantiser = Quantiser.fit(unit(sample["vector"]), min(LISTS, math.isqrt(rows) + 1))
 
     kind = vectors.schema["vector"].dataType.simpleString()
     index = saved(vectors.mapInPandas(indexer(quantiser, reach), (
