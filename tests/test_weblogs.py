@@ -36,8 +36,6 @@ def read_time(text):
 
 def combined(line):
     m = LINE.fullmatch(line) if line is not None else None
-    if m is None and line is not None and line.endswith("\n"):
-        m = LINE.fullmatch(line[:-1])
     return m.groups() if m else (None,) * 9
 
 
