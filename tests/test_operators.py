@@ -9,12 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir
 from tidewater.functions.records import to_json_object
 from tidewater.functions.text import word_tokens
 from tidewater.operators import arrival
 from tidewater.operators.aggregates import rank_global
 from tidewater.operators.dedup import pick_by_key
+from tidewater.operators.sequences import last_n_stats
+from tidewater.operators.sessions import gap_sessions
 from tidewater.operators.windows import sliding_sum, winner_per_window
 from tidewater.plans import purchases, social
 
@@ -128,40 +130,43 @@ def test_batch_jobs_stay_on_the_jvm(spark):
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", ""]), st.integers(-9, 99)),
-                max_size=60), st.integers(1, 9))
-def test_last_n_stats_splits_hot_keys(spark, rows, parts):
-    from tidewater.operators.sequences import ranged_last_n_stats, window_last_n_stats
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", "", None]), st.integers(-9, 99)),
+                max_size=60), st.integers(1, 4), st.integers(1, 9))
+def test_last_n_stats_over_blocks(spark, rows, n, block):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq bigint, session string, value bigint")
-    got = sorted(tuple(r) for r in ranged_last_n_stats(df, "session", "value", "seq", 3, partitions=parts).collect())
-    want = sorted(tuple(r) for r in window_last_n_stats(df, "session", "value", "seq", 3).collect())
-    assert got == want
-
-
-def test_last_n_stats_takes_the_ranged_form_for_hot_keys(spark):
-    from tidewater.operators.sequences import last_n_stats, window_last_n_stats
-    rows = [(i, "hot" if i % 5 else "cold", (i * 7) % 13) for i in range(200)]
-    df = spark.createDataFrame(rows, "seq bigint, session string, value bigint")
-    got = sorted(tuple(r) for r in last_n_stats(df, "session", "value", "seq", 3, max_rows_per_task=10).collect())
-    want = sorted(tuple(r) for r in window_last_n_stats(df, "session", "value", "seq", 3).collect())
-    assert got == want and len(got) == 196
+    before, want = {}, []
+    for i, (k, v) in enumerate(rows):
+        last = before[k] = [*before.get(k, []), v][-n:]
+        if len(last) == n:
+            want.append((i, k, sum(last) / n, max(last)))
+    assert_same_rows(last_n_stats(df, "session", "value", "seq", n, block).collect(), want)
 
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.sampled_from([7, 7, 7, 1, 2]), st.integers(-3, 40)),
                 min_size=1, max_size=50), st.integers(1, 7))
-def test_bounded_dedup_ranged_matches_per_key_scan(spark, rows, parts):
+def test_bounded_dedup_over_range_partitions(spark, rows, parts):
     df = spark.createDataFrame([(i, k, at(a), at(a + lag)) for i, (a, k, lag) in enumerate(rows)],
                                "seq bigint, id int, received_at timestamp, time timestamp")
-    simple = arrival.dedup_within_watermark(df, "id", "time", "received_at", "seq", 2_000_000)
+    want, kept, newest = [], {}, None
+    for now in sorted({a for a, _, _ in rows}):
+        mark = None if newest is None else newest - 2
+        group = [(i, k, a + lag) for i, (a, k, lag) in enumerate(rows) if a == now]
+        first = {}
+        for i, k, time in group:
+            if mark is None or time > mark:
+                first.setdefault(k, (i, time))
+        for k, (i, time) in first.items():
+            if mark is None or k not in kept or kept[k] + 2 < mark:
+                want.append(i)
+                kept[k] = time
+        newest = max([time for _, _, time in group] + ([] if newest is None else [newest]))
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
-        ranged = arrival.dedup_within_watermark(df, "id", "time", "received_at", "seq", 2_000_000,
-                                                max_rows_per_task=0)
-        got = sorted(r.seq for r in ranged.collect())
+        got = arrival.dedup_within_watermark(df, "id", "time", "received_at", "seq", 2_000_000).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert got == sorted(r.seq for r in simple.collect())
+    assert sorted(r.seq for r in got) == sorted(want)
 
 
 def test_sliding_sums_keep_rows_just_before_a_boundary(spark):
@@ -175,16 +180,15 @@ def test_sliding_sums_keep_rows_just_before_a_boundary(spark):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 5000)),
-                max_size=60), st.integers(1, 7))
-def test_split_session_numbering_matches_window_form(spark, rows, parts):
-    from tidewater.operators.sessions import number_sessions
-    df = spark.createDataFrame([(i, k, at(t)) for i, (k, t) in enumerate(rows)], "rid int, ip string, ts timestamp")
-    want = sorted((r.rid, r.session) for r in number_sessions(df, "ip", "ts", 300_000_000).collect())
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        got = sorted((r.rid, r.session) for r in
-                     number_sessions(df, "ip", "ts", 300_000_000, max_rows_per_task=0).collect())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert got == want
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 5000)), max_size=60),
+       st.sampled_from([0, 1, 60, 300]))
+def test_gap_sessions(spark, rows, gap):
+    df = spark.createDataFrame([(k, at(t)) for k, t in rows], "ip string, ts timestamp")
+    want = {}
+    for k, t in sorted(rows, key=lambda r: r[1]):
+        mine = want.setdefault(k, [])
+        if not mine or t - mine[-1][-1] > gap:
+            mine.append([])
+        mine[-1].append(t)
+    assert_same_rows(gap_sessions(df, "ip", "ts", gap * 1_000_000, {"requests": F.lit(1)}).collect(), [
+        (k, n, at(s[0]), at(s[-1]), len(s)) for k, mine in want.items() for n, s in enumerate(mine, 1)])

@@ -201,9 +201,7 @@ def test_dedup_records(spark, logs):
     assert_same_rows(weblogs.access_log_dedup_records(spark, folder).collect(), want)
 
 
-@pytest.mark.parametrize("split_keys", [False, True])
-def test_sessions(spark, logs, split_keys):
-    from tidewater.operators import sessions
+def test_sessions(spark, logs):
     folder, raw = logs
     hits = {}
     for t, p, o, line in raw[["topic", "partition", "offset", "line"]].itertuples(index=False):
@@ -224,9 +222,7 @@ def test_sessions(spark, logs, split_keys):
                 n, start = n + 1, ts
             last, count, total = ts, count + 1, total + sent
         want.append((ip, n, start, last, count, total))
-    threshold = 0 if split_keys else sessions.MAX_ROWS_PER_TASK
-    rows = weblogs.access_log_sessions(spark, folder, max_rows_per_task=threshold).collect()
-    assert_same_rows(rows, want)
+    assert_same_rows(weblogs.access_log_sessions(spark, folder).collect(), want)
 
 
 def test_combined_fields_of_odd_lines(spark):

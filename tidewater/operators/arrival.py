@@ -84,10 +84,6 @@ def closed_before(df: DataFrame, end: str, all_rows: DataFrame, event: str, dela
     return df.where(F.col(end) <= limit)
 
 
-#: Rows of one key that a single task may scan.
-MAX_ROWS_PER_TASK = 5_000_000
-
-
 def _plain(k):
     """A key as a plain Python value (NumPy scalars unwrapped)."""
     return k.item() if hasattr(k, "item") else k
@@ -118,7 +114,7 @@ def _scan(pdf: pd.DataFrame, key: str, delay_us: int, carry: tuple | None) -> tu
 
 
 def dedup_within_watermark(df: DataFrame, key: str, event: str, arrival: str, seq: str,
-                           delay_us: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                           delay_us: int) -> DataFrame:
     """Drop repeats of ``key`` only while an earlier kept copy is within the
     watermark, as a streaming ``dropDuplicatesWithinWatermark`` would.
 
@@ -126,11 +122,9 @@ def dedup_within_watermark(df: DataFrame, key: str, event: str, arrival: str, se
     repeat when a kept row of the same key from an earlier arrival has
     event + delay at or after the current watermark, or a row of the same key
     with smaller ``seq`` arrived with it.  Each key's rows are scanned in
-    arrival order carrying one number (the last kept event time).  When every
-    key fits one task (measured on the input), rows are hash-partitioned by
-    key; otherwise :func:`_ranged_dedup` splits hot keys across tasks.
+    arrival order carrying one number (the last kept event time);
+    :func:`_ranged_dedup` splits hot keys across tasks.
     """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     marked = on_time(with_arrival_watermark(df, event, arrival, delay_us), event)
     rest = [c for c in marked.columns if c not in (key, arrival)]
     firsts = (marked.groupBy(key, arrival)
@@ -138,17 +132,7 @@ def dedup_within_watermark(df: DataFrame, key: str, event: str, arrival: str, se
               .select(key, arrival, *[F.col("_row")[c].alias(c) for c in rest])
               .withColumn("_event_us", F.unix_micros(event))
               .withColumn("_mark_us", F.unix_micros("watermark")))
-    if largest > max_rows_per_task:
-        return _ranged_dedup(firsts, key, arrival, delay_us)
-    ordered = firsts.repartition(key).sortWithinPartitions(key, arrival)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            keep, carry = _scan(pdf, key, delay_us, carry)
-            yield pdf[keep]
-
-    return ordered.mapInPandas(scan, ordered.schema).drop("_event_us", "_mark_us")
+    return _ranged_dedup(firsts, key, arrival, delay_us)
 
 
 def _ranged_dedup(firsts: DataFrame, key: str, arrival: str, delay_us: int,

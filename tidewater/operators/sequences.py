@@ -1,146 +1,39 @@
 """Per-key sequence statistics that stay parallel when one key is hot.
 
-:func:`last_n_stats` gives, for every row that is its key's ``n``-th or later in
-``seq`` order, the mean and maximum of its value and the ``n - 1`` values
-before it.  A window partitioned by key would put all rows of a key into one
-task; a key holding a third of the data would then run in a single task.
-Instead the rows are range-partitioned on ``(key, seq)``, which splits a hot
-key's sequence across many partitions, and the partitions are pinned by a
-reliable checkpoint:
-
-1. one pass summarises each partition: its first and last key, and for the
-   last key the number of its rows and its last ``n - 1`` values;
-2. the summaries (one row per partition) are chained in partition order to
-   give each partition the count and last values its first key carries in
-   from earlier partitions;
-3. a second pass computes the rolling statistics per partition, vectorised
-   with pandas, seeded with that carry (and carrying state across Arrow
-   batches within the partition in the same way).
+A window over all rows of a key would run in one task.  Here each key's
+sequence is cut into blocks of bounded size, and windows run per block.  Only
+the first rows of a block need values from before it; these rows are computed
+in a second window, over nothing but the ends of the key's blocks.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ensure_checkpoint_dir, ship_to_workers
-
-SUMMARY = "_part INT, first_key STRING, last_key STRING, last_count BIGINT, tail ARRAY<BIGINT>, single BOOLEAN"
-
-
-def _advance(pdf: pd.DataFrame, carry: tuple | None, n: int) -> tuple[pd.DataFrame, tuple | None]:
-    """Rolling stats of one sorted chunk ``(key, seq, value)`` given the carry
-    ``(key, count, tail)`` of the rows before it; returns the rows to emit
-    and the carry after the chunk."""
-    if pdf.empty:
-        return pdf.iloc[0:0], carry
-    keys = pdf["key"].to_numpy(dtype=object)
-    first = keys[0]
-    prefix = list(carry[2]) if carry is not None and carry[0] == first else []
-    before = carry[1] if carry is not None and carry[0] == first else 0
-    values = pd.Series(prefix + pdf["value"].astype("int64").tolist(), dtype="float64")
-    all_keys = np.concatenate([np.array([first] * len(prefix), dtype=object), keys])
-    frame = pd.DataFrame({"key": all_keys, "value": values})
-    group = frame.groupby("key", sort=False, dropna=False)["value"]
-    mean = group.transform(lambda s: s.rolling(n).mean())
-    top = group.transform(lambda s: s.rolling(n).max())
-    rank = frame.groupby("key", sort=False, dropna=False).cumcount().to_numpy() + 1
-    rank = rank + np.where(all_keys == first, before - len(prefix), 0)
-    own = slice(len(prefix), None)
-    out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "session": keys,
-                        "avg": mean.to_numpy()[own], "max": top.to_numpy()[own], "_rank": rank[own]})
-    out = out[out["_rank"] >= n].drop(columns="_rank")
-    out["max"] = out["max"].astype("int64")
-    last = keys[-1]
-    last_vals = frame["value"][all_keys == last].astype("int64").tolist()
-    last_rank = int(rank[-1])
-    return out, (last, last_rank, last_vals[-(n - 1):] if n > 1 else [])
+#: Sequence numbers that a block spans.
+BLOCK = 1_000_000
 
 
-#: Rows of one key that a single task may process in a window.
-MAX_ROWS_PER_TASK = 5_000_000
-
-
-def last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3,
-                 max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3, block: int = BLOCK) -> DataFrame:
     """Per row that is its key's ``n``-th or later by ``seq``: ``seq``, key (as
-    ``session``), mean and maximum of the last ``n`` values.
-
-    One aggregate measures the largest key.  When every key fits one task, a
-    window per key is used; otherwise the range-partitioned form, which
-    splits hot keys across tasks.  Both give the same rows.
-    """
-    largest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_rows_per_task:
-        return window_last_n_stats(rows, key, value, seq, n)
-    return ranged_last_n_stats(rows, key, value, seq, n)
-
-
-def window_last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3) -> DataFrame:
-    """The same statistics with a window per key (all rows of a key in one task)."""
-    w = Window.partitionBy(key).orderBy(seq)
-    frame = w.rowsBetween(1 - n, 0)
-    return (rows.select(F.col(seq).alias("seq"), F.col(key).cast("string").alias("session"),
-                        F.avg(value).over(frame).alias("avg"),
-                        F.max(value).over(frame).cast("bigint").alias("max"),
-                        F.row_number().over(w).alias("_n"))
-            .where(F.col("_n") >= n).drop("_n"))
-
-
-def ranged_last_n_stats(rows: DataFrame, key: str, value: str, seq: str, n: int = 3,
-                        partitions: int | None = None) -> DataFrame:
-    """The same statistics over range partitions of ``(key, seq)``, so that no
-    key has to fit in one task."""
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (rows.select(F.col(seq).alias("seq"), F.col(key).cast("string").alias("key"),
-                          F.col(value).cast("bigint").alias("value"))
-              .repartitionByRange(parts, "key", "seq").sortWithinPartitions("key", "seq")
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry, first, part = None, None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf["_part"].iloc[0])
-            first = pdf["key"].iloc[0] if first is None else first
-            _, carry = _advance(pdf, carry, n)
-        if carry is not None:
-            yield pd.DataFrame({"_part": [part], "first_key": [first], "last_key": [carry[0]],
-                                "last_count": [carry[1]], "tail": [carry[2]],
-                                "single": [first == carry[0]]})
-
-    # One row per non-empty partition: bounded by the partition count.
-    summaries = sorted(ranged.mapInPandas(summarise, SUMMARY).collect(), key=lambda r: r["_part"])
-    carry_in, previous = {}, None
-    for s in summaries:
-        incoming = previous if previous is not None and previous[0] == s["first_key"] else None
-        carry_in[s["_part"]] = incoming
-        if s["single"] and incoming is not None:
-            previous = (s["last_key"], incoming[1] + s["last_count"],
-                        (list(incoming[2]) + list(s["tail"]))[-(n - 1):] if n > 1 else [])
-        else:
-            previous = (s["last_key"], s["last_count"], list(s["tail"]))
-
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry, started = None, False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if not started:
-                carry, started = carry_in.get(int(pdf["_part"].iloc[0])), True
-            out, carry = _advance(pdf, carry, n)
-            yield out
-
-    return ranged.mapInPandas(compute, "seq BIGINT, session STRING, avg DOUBLE, max BIGINT")
-
-
-ship_to_workers(sys.modules[__name__])
+    ``session``), mean and maximum of the last ``n`` values.  ``seq`` is a whole
+    number that no two rows of a key share."""
+    cut = rows.select(F.col(seq).alias("seq"), F.col(key).cast("string").alias("session"),
+                      F.col(value).alias("_value"), (F.col(seq) - F.pmod(seq, F.lit(block))).alias("_block"))
+
+    def last_n(window: Window) -> list:
+        frame = window.orderBy("seq").rowsBetween(1 - n, 0)
+        return [F.avg("_value").over(frame).alias("avg"), F.max("_value").over(frame).cast("bigint").alias("max"),
+                F.count(F.lit(1)).over(frame).alias("_seen")]
+
+    of_block = Window.partitionBy("session", "_block")
+    placed = cut.select("seq", "session", "_value", *last_n(of_block),
+                        F.row_number().over(of_block.orderBy("seq")).alias("_place"),
+                        F.count(F.lit(1)).over(of_block).alias("_size"))
+    # a block's first rows look back at the last rows of the blocks before it
+    ends = placed.where((F.col("_place") < n) | (F.col("_size") - F.col("_place") < n - 1))
+    first = ends.select("seq", "session", "_place", *last_n(Window.partitionBy("session"))).where(
+        (F.col("_place") < n) & (F.col("_seen") == n))
+    out = ["seq", "session", "avg", "max"]
+    return placed.where(F.col("_place") >= n).select(*out).unionByName(first.select(*out))

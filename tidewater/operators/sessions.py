@@ -1,126 +1,32 @@
 """Gap-based sessions per key (gaps and islands) that stay parallel when one
 key is hot.
 
-A row starts a session when it is its key's first row or follows the key's
-previous row by more than ``gap``.  Each row gets the number of session
-starts of its key up to and including it; sessions are then aggregated per
-``(key, session)`` with map-side partial aggregation.
-
-When the largest key fits one task, a window per key finds the starts.
-Otherwise rows are range-partitioned on ``(key, time)`` and pinned by a
-reliable checkpoint; one pass summarises each partition (first key and time,
-last key and time, session starts of its last key), the summaries (one row
-per partition) are chained in partition order, and a second pass numbers the
-rows with that carry.
+Rows of a key that lie in one time slot no wider than the gap belong to one
+session, so a plain aggregate, which combines map-side, first reduces every
+slot to a row.  What is left of a key is bounded by the time span over the gap,
+however many rows the key has, and a window finds the session starts in it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from tidewater.session import ensure_checkpoint_dir, ship_to_workers
-
-#: Rows of one key that a single task may process in a window.
-MAX_ROWS_PER_TASK = 5_000_000
-
-
-def _number(pdf: pd.DataFrame, gap_us: int, carry: tuple | None) -> tuple[np.ndarray, tuple | None]:
-    """Session numbers of a chunk sorted by (key, time), given the carry
-    ``(key, last_time_us, sessions)`` of the rows before it."""
-    keys = pdf["key"].to_numpy(dtype=object)
-    times = pdf["_t"].to_numpy(dtype="int64")
-    if len(keys) == 0:
-        return np.array([], dtype="int64"), carry
-    prev_keys = np.empty(len(keys), dtype=object)
-    prev_keys[1:] = keys[:-1]
-    prev_times = np.empty(len(keys), dtype="int64")
-    prev_times[1:] = times[:-1]
-    if carry is not None:
-        prev_keys[0], prev_times[0] = carry[0], carry[1]
-    else:
-        prev_keys[0], prev_times[0] = object(), 0
-    same = np.array([a == b for a, b in zip(keys, prev_keys)], dtype=bool)
-    starts = (~same) | (times - prev_times > gap_us)
-    base = carry[2] if carry is not None and carry[0] == keys[0] else 0
-    # Running count of starts within each key run of the chunk.
-    run_id = np.cumsum(~same)
-    frame = pd.DataFrame({"run": run_id, "s": starts.astype("int64")})
-    counts = frame.groupby("run")["s"].cumsum().to_numpy()
-    counts = counts + np.where(run_id == run_id[0], base, 0)
-    return counts, (keys[-1], int(times[-1]), int(counts[-1]))
-
-
-def number_sessions(rows: DataFrame, key: str, ts: str, gap_us: int,
-                    max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """``rows`` with column ``session``: the 1-based session number of the row
-    within its key."""
-    largest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_rows_per_task:
-        w = Window.partitionBy(key).orderBy(ts)
-        prev = F.lag(F.unix_micros(ts)).over(w)
-        start = F.when(prev.isNull() | (F.unix_micros(ts) - prev > gap_us), 1).otherwise(0)
-        flagged = rows.withColumn("_start", start)
-        return flagged.withColumn("session", F.sum("_start").over(
-            w.rowsBetween(Window.unboundedPreceding, 0))).drop("_start")
-    return _ranged_sessions(rows, key, ts, gap_us)
-
-
-def _ranged_sessions(rows: DataFrame, key: str, ts: str, gap_us: int,
-                     partitions: int | None = None) -> DataFrame:
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (rows.withColumn("key", F.col(key).cast("string")).withColumn("_t", F.unix_micros(ts))
-              .repartitionByRange(n, "key", "_t").sortWithinPartitions("key", "_t")
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    summary_schema = ("_part INT, first_key STRING, first_t BIGINT, last_key STRING, last_t BIGINT, "
-                      "sessions BIGINT")
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry, part, first_key, first_t = None, None, None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if part is None:
-                part, first_key, first_t = int(pdf["_part"].iloc[0]), pdf["key"].iloc[0], int(pdf["_t"].iloc[0])
-            _, carry = _number(pdf, gap_us, carry)
-        if part is not None:
-            yield pd.DataFrame({"_part": [part], "first_key": [first_key], "first_t": [first_t],
-                                "last_key": [carry[0]], "last_t": [carry[1]], "sessions": [carry[2]]})
-
-    # One row per non-empty partition: bounded by the partition count.
-    summaries = sorted(ranged.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["_part"])
-    carry_in, previous = {}, None
-    for s in summaries:
-        incoming = previous if previous is not None and previous[0] == s["first_key"] else None
-        carry_in[s["_part"]] = incoming
-        count = s["sessions"]
-        if incoming is not None and s["first_key"] == s["last_key"]:
-            # The partition counted its first row as a start; with the
-            # carried rows before it, it starts one only after a long gap.
-            count = incoming[2] + s["sessions"] - 1 + (1 if s["first_t"] - incoming[1] > gap_us else 0)
-        previous = (s["last_key"], s["last_t"], count)
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry, started = None, False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if not started:
-                carry, started = carry_in.get(int(pdf["_part"].iloc[0])), True
-            counts, carry = _number(pdf, gap_us, carry)
-            yield pdf.drop(columns=["key", "_t", "_part"]).assign(session=counts)
-
-    out_schema = StructType([*rows.schema.fields, StructField("session", LongType())])
-    return ranged.mapInPandas(number, out_schema)
 
 
-ship_to_workers(sys.modules[__name__])
+def gap_sessions(rows: DataFrame, key: str, ts: str, gap_us: int, sums: dict[str, Column]) -> DataFrame:
+    """One row per session of each ``key``: ``session`` (its number within the
+    key, from 1), ``session_start``, ``session_end`` and the ``sums``.
+
+    A session ends where the next row comes more than ``gap_us`` later.  Rows
+    whose key is null form a key of their own; ``ts`` must not be null.
+    """
+    time = F.unix_micros(ts)
+    slots = rows.groupBy(key, (time - F.pmod(time, F.lit(gap_us + 1))).alias("_slot")).agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"), *[F.sum(c).alias(name) for name, c in sums.items()])
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    pause = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(in_order))
+    numbered = slots.withColumn("_new", F.when(pause <= gap_us, 0).otherwise(1)).withColumn(
+        "session", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "session").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        *[F.sum(name).alias(name) for name in sums])

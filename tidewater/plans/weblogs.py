@@ -12,7 +12,7 @@ from tidewater.functions import weblog
 from tidewater.functions.text import utf8_text
 from tidewater.operators.aggregates import count_by_key
 from tidewater.operators.layout import spread
-from tidewater.operators import sessions
+from tidewater.operators.sessions import gap_sessions
 from tidewater.operators.windows import top_k_per_group
 from tidewater.session import ensure_checkpoint_dir, job_folder, prepare
 from tidewater.sources import landing, messages, stores
@@ -241,15 +241,13 @@ def access_log_distinct_clients_hourly(spark: SparkSession, tables_dir: str) ->
     return distinct_clients_hourly(parsed)
 
 
-def access_log_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30,
-                        max_rows_per_task: int = sessions.MAX_ROWS_PER_TASK) -> DataFrame:
+def access_log_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits per client address: requests of an address separated by more
     than ``gap_minutes`` of log time start a new session.  One row per
     session with its start and end, request count and bytes sent.
 
-    Sessions are numbered by :func:`tidewater.operators.sessions.number_sessions`,
-    which splits a hot address (a crawler) across tasks, and summed per
-    (address, session) with map-side partial aggregation.
+    A hot address (a crawler) is summed map-side, see
+    :func:`tidewater.operators.sessions.gap_sessions`.
     """
     parts = F.col("_parts")
     recs = with_parts(lines(spark, tables_dir)).select(
@@ -257,9 +255,6 @@ def access_log_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int =
         weblog.log_time(weblog.part(parts, "time")).alias("ts"),
         weblog.part(parts, "bytes").alias("bytes"))
     hits = once(recs).where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
-    numbered = sessions.number_sessions(hits, "ip", "ts", gap_minutes * 60 * 1_000_000, max_rows_per_task)
-    sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint")).otherwise(F.lit(0))
-    return (numbered.groupBy("ip", "session")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("requests"),
-                 F.sum(F.coalesce(sent, F.lit(0))).cast("bigint").alias("bytes_sent")))
+    sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint"))
+    return gap_sessions(hits, "ip", "ts", gap_minutes * 60 * 1_000_000, {
+        "requests": F.lit(1), "bytes_sent": F.coalesce(sent, F.lit(0))})
