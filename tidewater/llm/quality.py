@@ -22,6 +22,9 @@ from tidewater.tables import read_table
 #: Labelled rows that the classifier is fitted on, at most.
 FIT_ROWS = 10_000
 
+#: Files that these rows are dealt over, for as many tasks to read.
+FIT_TASKS = 32
+
 #: Marker words kept, at most, and the log-likelihood ratio that a word needs
 #: to be one; chance gives none of a million words this much.
 MARKERS, LEAST_RATIO = 5_000, 40.0
@@ -150,7 +153,8 @@ class Classifier:
     def __init__(self, labelled: DataFrame):
         words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))
         rows = saved(labelled.where("text is not null and unfit is not null")
-                     .orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS).withColumn("words", words), "labelled")
+                     .orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS)
+                     .repartition(FIT_TASKS).withColumn("words", words), "labelled")
         self.markers = marker_words(rows)
         features = F.pandas_udf(scorer(self.markers, None), "array<double>")
         known = rows.select("unfit", features("text").alias("x")).toPandas()
