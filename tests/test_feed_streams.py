@@ -10,7 +10,8 @@ from tidewater.plans import feed_streams, feeds
 
 JOBS = ["friends_stream_sum_by_age", "friends_stream_count_by_name", "friends_stream_agg_generic",
         "friends_stream_global_agg", "word_count_running", "posts_running_average",
-        "sessions_last3_stats", "ids_dedup_forever", "friends_stream_join"]
+        "sessions_last3_stats", "ids_dedup_forever", "friends_stream_join",
+        "ids_watermark_window_sum", "ticks_watermark_window_update"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -159,3 +159,23 @@ def test_a_processing_time_trigger_ends_with_its_input(spark):
     from tidewater.plans import feeds
     landed = feeds.feed_lines_landing(spark, data_dir("odd"), trigger={"processingTime": "1 second"})
     assert landed.count() == feeds.feed_lines_landing(spark, data_dir("odd")).count()
+
+
+def test_window_sums_over_micro_batches(spark, scratch):
+    import datetime as dt
+
+    from tidewater.sources import stores
+    from tidewater.streaming.watermark import WindowSums
+    sums = WindowSums(stores.file_stand_in(scratch + "/state"), "10 seconds", 1_000_000, "bigint")
+
+    def advance(batch, rows):
+        at = [(dt.datetime(2026, 3, 1, 0, 0, t), dt.datetime(2026, 3, 1, 1, 0, a), v) for t, a, v in rows]
+        found = sums.advance(spark.createDataFrame(at, "time timestamp, received_at timestamp, value int"), batch)
+        return sorted((r.window_start.second, r.total, r.changed, r.closed) for r in found.collect())
+
+    assert advance(0, [(1, 0, 1), (9, 1, 2), (7, 2, 4)]) == [(0, 3, True, False)]  # 7 is late behind 9
+    second = [(8, 3, 8), (9, 3, 16), (12, 4, 32)]  # 8 is at the watermark of the first batch
+    assert advance(1, second) == [(0, 19, True, True), (10, 32, True, False)]
+    assert advance(1, second) == [(0, 19, True, True), (10, 32, True, False)]  # a retry adds nothing
+    assert advance(2, []) == [(10, 32, False, False)]
+    assert advance(3, [(9, 5, 64), (21, 6, 128)]) == [(10, 32, False, True), (20, 128, True, False)]

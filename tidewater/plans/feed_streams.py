@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import split_record
 from tidewater.functions.text import word_tokens
+from tidewater.functions.times import from_epoch_millis
 from tidewater.operators.aggregates import agg_by_key, agg_global, count_by_key, ratio_of_sums, sum_by_key
-from tidewater.plans.feeds import FRIEND_NAMES, FRIENDS, IDS, POSTS, SESSIONS
+from tidewater.plans.feeds import FRIEND_NAMES, FRIENDS, IDS, POSTS, SECOND_US, SESSIONS, TICKS
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.streaming import runner, sinks, state
+from tidewater.streaming.watermark import WindowSums
 from tidewater.tables import FEED_LINES, read_table
 
 
 def replay_feed(spark: SparkSession, tables_dir: str, job: str, channels: list[str],
-                run: Callable[[DataFrame, str], None], batches: int = 2) -> str:
+                run: Callable[[DataFrame, str], None], batches: int = 2, order: str = "seq") -> str:
     """Replay the given channels of the feed through ``run(stream, checkpoint)``
-    in ``batches`` landings; returns the job folder."""
+    in ``batches`` landings, cut by ``order``; returns the job folder."""
     prepare(spark)
     base = job_folder(spark, job)
     land, ckpt = f"{base}/landing", f"{base}/checkpoint"
@@ -36,7 +38,7 @@ def replay_feed(spark: SparkSession, tables_dir: str, job: str, channels: list[s
     def consume(_: int) -> None:
         run(spark.readStream.schema(FEED_LINES).parquet(land).dropDuplicates(["seq"]), ckpt)
 
-    landing.replay(feed, land, "seq", batches, consume)
+    landing.replay(feed, land, order, batches, consume)
     return base
 
 
@@ -157,3 +159,45 @@ def friends_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         right = names.where(F.col("id").isNotNull()).select(F.col("seq").alias("name_seq"), "id", "name")
         return left.join(right, "id").select("age_seq", "name_seq", "id", "age", "numFriends", "name")
     return _append(spark, tables_dir, "friends_stream_join", ["friend_ages", "friend_names"], build)
+
+
+def _windows(spark: SparkSession, tables_dir: str, job: str, channel: str, rows: Callable[[DataFrame], DataFrame],
+             sums: Callable[[stores.StoreSpec], WindowSums], emit: str) -> stores.StoreSpec:
+    """Sum ``rows`` (``time``, ``received_at``, ``value``) of a channel over
+    windows; after each micro-batch those that ``emit`` names are delivered."""
+    base = job_folder(spark, job)
+    out, windows = stores.file_stand_in(base + "/out"), sums(stores.file_stand_in(base + "/windows"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        found = windows.advance(batch, batch_id)
+        stores.write(found.where(emit).select("window_start", "window_end", "total"), out, batch_id)
+
+    replay_feed(spark, tables_dir, job, [channel], lambda stream, ckpt: runner.run(rows(stream), ckpt, deliver),
+                order="received_at")
+    return out
+
+
+def ids_watermark_window_sum(spark: SparkSession, tables_dir: str, delay_us: int = SECOND_US) -> DataFrame:
+    """Ids summed per two-second window after a one-second watermark; each
+    window is delivered once, when it closes.  Bounds are epoch seconds."""
+    def rows(stream: DataFrame) -> DataFrame:
+        return decode(stream, "ids", IDS).where(F.col("time").isNotNull() & F.col("id").isNotNull()).select(
+            F.timestamp_seconds("time").alias("time"), "received_at", F.col("id").alias("value"))
+
+    out = _windows(spark, tables_dir, "ids_watermark_window_sum", "ids", rows,
+                   lambda state: WindowSums(state, "2 seconds", delay_us, "bigint"), "closed")
+    return stores.read(spark, out).select(F.unix_seconds("window_start").alias("window_start"),
+                                          F.unix_seconds("window_end").alias("window_end"), "total")
+
+
+def ticks_watermark_window_update(spark: SparkSession, tables_dir: str, delay_us: int = 500_000) -> DataFrame:
+    """Tick values summed per ten-second window after a 500 ms watermark; each
+    micro-batch delivers the windows that it changed, the last one counts."""
+    def rows(stream: DataFrame) -> DataFrame:
+        return decode(stream, "ticks", TICKS).where(F.col("time").isNotNull() & F.col("value").isNotNull()).select(
+            from_epoch_millis("time").alias("time"), "received_at", F.col("value").cast("decimal(28,10)").alias("value"))
+
+    out = _windows(spark, tables_dir, "ticks_watermark_window_update", "ticks", rows,
+                   lambda state: WindowSums(state, "10 seconds", delay_us, "decimal(38,10)"), "changed")
+    return sinks.latest_of_change_log(spark, out, ["window_start"]).select(
+        "window_start", "window_end", F.col("total").cast("double").alias("total"))
