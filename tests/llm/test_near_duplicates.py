@@ -63,6 +63,22 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: r.text for r in kept} == {r: TEXTS[r] for r in want.values()}
 
 
+@pytest.mark.parametrize("block", [300, 10_000])
+def test_copies_edited_independently_stay_with_their_original(spark, monkeypatch, block):
+    """Each copy is like the original, but hardly any is like another copy."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = np.random.default_rng(6)
+    original = [f"w{n}" for n in range(300)]
+    texts = [" ".join(original)]
+    for copy in range(1000):
+        words = original.copy()
+        for at in rng.choice(60, 5, replace=False):
+            words[at * 5 + 2] = f"new{copy}"
+        texts.append(" ".join(words))
+    assert all(similar(texts[0], t) for t in texts) and not similar(texts[1], texts[2])
+    assert [r.doc_id for r in near_duplicates.drop_near_duplicates(documents(spark, texts)).collect()] == [0]
+
+
 def test_repeated_rows_and_null_ids_leave_one_row(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50)])
     docs = docs.unionByName(docs).unionByName(docs.selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars"))

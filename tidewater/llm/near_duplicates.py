@@ -5,8 +5,8 @@ as their weighted Jaccard index.  Every occurrence of a shingle throws hashed
 darts, a random process along a rank axis that is the same in every text; the
 first dart on each of a signature's coordinates is kept.  How many darts are
 looked at hardly depends on the length of the text.  Texts that agree in a band
-of coordinates meet in a bucket, where they are compared by signature with a
-few leaders instead of with each other; what passes is compared in full.
+of coordinates meet in a bucket, where all that are not linked yet are compared:
+first by signature, and what passes in full.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ BANDS, ROWS = 20, 5
 #: similarity; pairs from this share on are compared in full.
 CANDIDATE = 0.66
 
-#: Rows of one bucket that are compared in one go; larger ones are split.
-BLOCK = 10_000
+#: Rows of one bucket that are compared in one go, with all their shingles;
+#: larger buckets are split.
+BLOCK = 2_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -138,62 +139,108 @@ def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
-def compare_with_leaders(rows: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs within buckets, and which rows led a comparison.
+def bucket_links(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that join the similar texts of one bucket.
 
-    In every bucket the first row left is compared with all others left; those
-    that are similar leave, and so does the leader, until none is left.  All
-    buckets of the frame do this at once.  Orders differ between buckets, so a
-    pair that misses each other behind a leader meets in another band.
+    Every row that ``asks`` is compared with all others that have another
+    ``root``, and takes over those it is similar to.  These ask next: the text
+    that many copies were made from soon gathers them all.
     """
-    rows = rows.iloc[np.lexsort([mixed((rows["node"] ^ rows["bucket"]).to_numpy().view(np.uint64)),
-                                 rows["part"], rows["bucket"]])]
-    node, bucket = rows["node"].to_numpy(), rows["bucket"].to_numpy()
+    node, root, asks = rows["node"].to_numpy(), rows["root"].to_numpy().copy(), rows["asks"].to_numpy()
     signature = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8).reshape(len(rows), -1)
-    group = np.cumsum(np.r_[True, (bucket[1:] != bucket[:-1]) | np.diff(rows["part"].to_numpy()).astype(bool)])
-    left, out = np.arange(len(rows)), []
-    while len(left):
-        first = np.r_[True, np.diff(group[left]).astype(bool)]
-        leader = left[first][np.cumsum(first) - 1]
-        agree = (signature[left] == signature[leader]).mean(axis=1)
-        pair = (agree >= CANDIDATE) | first
-        out.append(pd.DataFrame({"bucket": bucket[left[pair]], "a": node[left[pair]], "b": node[leader[pair]]}))
-        left = left[(agree < SIMILARITY) & ~first]
-    return pd.concat(out) if out else pd.DataFrame({"bucket": [], "a": [], "b": []}, dtype="int64")
-
-
-def compare_blocks(members: DataFrame, across: bool) -> DataFrame:
-    """Compare the members (bucket, node, bytes, n rows in the bucket) of each
-    bucket in blocks of bounded size: each block by itself, or ``across`` all
-    pairs of blocks."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node", F.lit(7)), blocks).cast("int")
-    parts = own
-    if across:
-        parts = F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: (
-            F.greatest(own, other) * blocks + F.least(own, other)).cast("int")))
-    cut = saved(members.select("bucket", "node", "bytes", parts.alias("part")), "buckets")
-    tasks = max(1, cut.count() // BLOCK)
-    return cut.groupBy(F.pmod(F.xxhash64("bucket", "part"), F.lit(tasks)).alias("task")).applyInPandas(
-        lambda rows: compare_with_leaders(rows), "bucket long, a long, b long")
-
-
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) whose signatures agree; ``texts`` has
-    ``node``, ``bands`` and ``bytes``."""
-    met = texts.select(F.explode("bands").alias("bucket")).groupBy("bucket").agg(
-        F.count("*").alias("n")).where("n > 1")
-    members = texts.select("node", "bytes", F.explode("bands").alias("bucket")).join(met, "bucket")
-    found = saved(compare_blocks(members, across=False), "bucket-pairs")
-    # what leads a block of a split bucket has not met the other blocks yet
-    leaders = found.where("a = b").join(saved(met.where(F.col("n") > BLOCK), "split-buckets"), "bucket").select(
-        "bucket", F.col("a").alias("node"))
-    again = leaders.groupBy("bucket").agg(F.count("*").alias("n"))
-    split = leaders.join(again, "bucket").join(texts.select("node", "bytes"), "node")
-    found = found.select("a", "b")
-    if not leaders.isEmpty():
-        found = found.unionByName(compare_blocks(split, across=True).select("a", "b"))
-    return found.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    sizes = np.array([len(c) for c in rows["cells"]])
+    distinct, cells = np.unique(np.concatenate(list(rows["cells"])), return_inverse=True)
+    cells = np.split(cells, np.cumsum(sizes)[:-1])
+    held, waits = np.zeros(len(distinct), dtype=np.int32), np.ones(len(rows), dtype=bool)
+    a, b, turns = [node[:0]], [node[:0]], np.flatnonzero(asks)[::-1].tolist()
+    while turns and (root != root[0]).any():
+        at = turns.pop()
+        if not waits[at]:
+            continue
+        waits[at] = False
+        near = np.flatnonzero(waits & (root != root[at]))
+        near = near[(signature[near] == signature[at]).mean(axis=1) >= CANDIDATE]
+        if len(near):
+            held[cells[at]] = 1
+            common = np.add.reduceat(held[np.concatenate([cells[n] for n in near])], np.cumsum(sizes[near]) - sizes[near])
+            held[cells[at]] = 0
+            near = near[common >= SIMILARITY * (sizes[near] + sizes[at] - common)]
+            roots, one = np.unique(root[near], return_index=True)
+            a.append(np.full(len(one), node[at]))
+            b.append(node[near[one]])
+            root[np.isin(root, roots)] = root[at]
+            turns += near[asks[near]].tolist()
+    return np.concatenate(a), np.concatenate(b)
+
+
+def compare_blocks(members: DataFrame, cells: DataFrame, rows: int) -> DataFrame:
+    """Links (``a``, ``b``) within each block of each bucket; ``members`` has
+    ``bucket``, ``block``, ``node``, ``root`` and ``asks``, and about so many ``rows``."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        found = [bucket_links(part) for _, part in frame.groupby(["bucket", "block"], sort=False)]
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pd.DataFrame({"a": a, "b": b})
+
+    task = F.pmod(F.xxhash64("bucket", "block"), F.lit(max(1, rows // BLOCK)))
+    return members.join(cells, "node").groupBy(task.alias("task")).applyInPandas(compare, "a long, b long")
+
+
+def block_of(count: Column) -> Column:
+    """A row's block, where a bucket's ``count`` rows are dealt over blocks."""
+    return F.pmod(F.xxhash64("node", "bucket"), F.ceil(count / BLOCK))
+
+
+def links_across(members: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between the blocks of split buckets, beyond ``links``.
+
+    Most of a large bucket is one group by now.  Only the rows outside of it
+    are compared with all others.
+    """
+    rooted = saved(members.join(components(links), "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("root")), "split-buckets")
+    most = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("most"))
+    most = most.select("bucket", "all", F.col("most.root").alias("main"), (F.col("all") - F.col("most.n")).alias("others"))
+    rows = rooted.join(most.where("others > 0"), "bucket")
+
+    def blocks(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / BLOCK) - 1))
+
+    stored = rows.select("bucket", "node", "root", F.lit(False).alias("asks"),
+                         block_of(F.col("all")).alias("x"), blocks("others").alias("y"))
+    asking = rows.where("root != main").select("bucket", "node", "root", F.lit(True).alias("asks"),
+                                               blocks("all").alias("x"), block_of(F.col("others")).alias("y"))
+    both = saved(stored.unionByName(asking).withColumn("block", F.struct("x", "y")).withColumn(
+        "block", F.xxhash64("block")).drop("x", "y"), "split-blocks")
+    return compare_blocks(both, cells, both.count())
+
+
+def similar_texts(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar texts that share a bucket.
+
+    ``texts`` has ``node``, ``same``, ``id``, ``bands`` and ``bytes``; ``rows``
+    has the ``words`` of each ``same`` and ``id``.
+    """
+    spread = texts.select("node", F.explode("bands").alias("bucket"))
+    # buckets that hold the same texts are compared once
+    met = spread.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
+        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")).where("n > 1").groupBy("n", "x", "y").agg(
+            F.min("bucket").alias("bucket")).select("bucket", "n")
+    members = saved(spread.join(met, "bucket"), "buckets")
+
+    involved = members.select("node").distinct().join(texts.select("node", "same", "id", "bytes"), "node")
+    full = rows.join(involved, (rows.same == involved.same) & rows.id.eqNullSafe(involved.id), "inner").select(
+        "node", "bytes", "words")
+    cells = saved(full.mapInPandas(lambda frames: cells_of(frames), "node long, bytes binary, cells array<int>")
+                  .dropDuplicates(["node"]), "cells")
+
+    whole = members.select("bucket", "node", block_of(F.col("n")).alias("block"), F.col("node").alias("root"),
+                           F.lit(True).alias("asks"))
+    links = saved(compare_blocks(whole, cells, members.count()), "pairs")
+    split = members.where(F.col("n") > BLOCK).select("bucket", "node")
+    return links if split.isEmpty() else links.unionByName(links_across(split, cells, links))
 
 
 def cells_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -226,19 +273,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     texts = saved(ids.groupBy("same").agg(F.min_by(F.struct("id", "n", "s"), order).alias("first")).select(
         F.monotonically_increasing_id().alias("node"), "same", "first.id", "first.n", "first.s.*"), "texts")
 
-    pairs = saved(candidate_pairs(texts), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        texts.select("node", "same", "id"), "node")
-    full = rows.join(involved, (rows.same == involved.same) & rows.id.eqNullSafe(involved.id), "inner").select(
-        "node", "words")
-    cells = saved(full.mapInPandas(lambda frames: cells_of(frames), "node long, cells array<int>")
-                  .dropDuplicates(["node"]), "cells")
-    both = (pairs.join(cells.select(F.col("node").alias("a"), F.col("cells").alias("x")), "a")
-            .join(cells.select(F.col("node").alias("b"), F.col("cells").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    links = both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
-
-    rooted = saved(texts.join(components(links), "node", "left").select(
+    rooted = saved(texts.join(components(similar_texts(texts, rows)), "node", "left").select(
         "same", "id", "n", F.coalesce("root", "node").alias("group")), "rooted")
     first = rooted.groupBy("group", "id").agg(F.sum("n").alias("n")).groupBy("group").agg(
         F.min_by(F.struct("id", "n"), order).alias("first"))
