@@ -34,6 +34,17 @@ def test_links_equal_comparing_all_pairs(spark, monkeypatch, block):
         assert r.component_id == root.get(r.vec_id, r.vec_id)
 
 
+def test_no_link_is_missed_in_a_dense_group_of_few_directions(spark):
+    rng = np.random.default_rng(8)
+    directions = np.linalg.qr(rng.normal(size=(64, 5)))[0].T
+    group = directions[0] + rng.normal(size=(1500, 4)) @ directions[1:] * 0.25
+    rows = np.concatenate([group, rng.normal(size=(1500, 64))]).astype(np.float32)
+    units = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    want = (units @ units.T >= 0.95).sum(axis=1) - 1
+    got = vectors.link_vectors(table(spark, rows.tolist())).select("vec_id", "n_links").toPandas()
+    assert got.sort_values("vec_id")["n_links"].tolist() == want.tolist()
+
+
 def test_empty_table_and_nothing_usable(spark):
     assert vectors.link_vectors(table(spark, [])).collect() == []
     assert [tuple(r)[2:] for r in vectors.link_vectors(table(spark, [None])).collect()] == [(0, 0)]
