@@ -36,6 +36,21 @@ def test_equals_comparing_every_line_with_every_template(spark):
         assert row.labels == sorted(labels) and abs(row.score - score) < 1e-12
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    texts, want = [], []
+    for label, notice in licenses.TEMPLATES:
+        for start in (0, 37, 61):
+            words = notice.split()
+            lines = [" ".join(words[at:at + 4]) for at in range(0, len(words), 4)]
+            texts.append(f"{prose(start, start)}\n# " + "\n#  ".join(lines) + f"\n{prose(5, 90)}")
+            want.append(label)
+    # the words of a notice, far apart
+    texts.append(f"\n{prose(6, 60)}\n".join("released under the mit license".split()))
+    rows = sorted(licenses.scan_licenses(documents(spark, texts)).collect(), key=lambda r: r.doc_id)
+    assert all(label in r.labels and r.score == 1 for label, r in zip(want, rows, strict=False))
+    assert rows[-1].labels == []
+
+
 def test_empty_table_and_clashing_names(spark):
     out = licenses.scan_licenses(documents(spark, []).selectExpr("*", "1 as Labels", "2 as _same", "3 as word"))
     assert out.collect() == [] and {"_same", "word"} < set(out.columns)

@@ -1,7 +1,8 @@
 """Finding licence notices in texts.
 
 Short phrases are looked up word by word.  Whole notices are found by an exact
-set-similarity join of text blocks (lines) with notice templates: tokens are
+set-similarity join of text blocks (lines, and overlapping windows of words that
+run across line ends) with notice templates: tokens are
 ordered from the globally rarest to the most frequent, and a block can only
 hold enough of a template's tokens if it holds one of the template's rarest
 few.  Blocks are joined on those, pruned by length and by position in that
@@ -11,6 +12,8 @@ order, and what is left is compared in full.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +45,8 @@ TEMPLATES = [
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
-#: Share of a template's distinct words that a block must hold.
+#: Share of a template's distinct words that a block must hold.  Across line ends,
+#: a notice may be longer than its template by as much.
 CONTAINMENT = 0.8
 
 
@@ -76,42 +80,74 @@ def ranked_templates(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     any template has.  The frequency of a word is the number of blocks with it.
     """
     seen = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
-    words = templates.select("template", "label", F.explode("words").alias("word"))
+    words = templates.select("template", "label", "room", F.explode("words").alias("word"))
     ordered = words.join(seen, "word", "left").select(
-        "template", "label", F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word").alias("w"))
-    return ordered.groupBy("template", "label").agg(
+        "template", "label", "room", F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word").alias("w"))
+    return ordered.groupBy("template", "label", "room").agg(
         F.transform(F.array_sort(F.collect_list("w")), lambda w: w["word"]).alias("ranked"))
 
 
+def text_blocks(text: Column, room: int) -> Column:
+    """The blocks of lower-cased ``text``, as arrays of words: its lines, and if
+    there are several, windows of which one holds any ``room`` words in a row."""
+
+    def words(part: Column) -> Column:
+        return F.split(F.ltrim(spaced_words(part)), " ")
+
+    def block(run: Column, wrapped: bool) -> Column:
+        return F.struct(run.alias("run"), F.lit(wrapped).alias("wrapped"))
+
+    lines = F.transform(F.split(text, "\n", -1), lambda line: block(words(line), False))
+    # the words are bound to a name, so that they are cut once and not for every window
+    windows = F.flatten(F.transform(F.array(words(text)), lambda run: F.transform(
+        F.sequence(F.lit(1), F.size(run), F.lit(room)), lambda at: block(F.slice(run, at, 2 * room), True))))
+    return F.when(F.contains(text, F.lit("\n")), F.concat(lines, windows)).otherwise(lines)
+
+
 def notice_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   threshold: float = CONTAINMENT, text: str = "text") -> DataFrame:
-    """Every line that holds at least ``threshold`` of a template's distinct words.
+    """Every block that holds at least ``threshold`` of a template's distinct words:
+    a line anywhere, a window in a stretch hardly longer than the template.
 
-    Returns ``same`` (identity of the text), ``block`` (line number from 0),
-    ``label`` and ``containment``; a text that occurs repeatedly gives its
-    lines once.  The templates are a given, small list: they are planned as
+    Returns ``same`` (identity of the text), ``block`` (a number: see
+    ``text_blocks``), ``label`` and ``containment``; a text that occurs repeatedly
+    gives its blocks once.  The templates are a given, small list: they are planned as
     constants, and their table is as large as that list.
     """
     spark = docs.sparkSession
     words_of = {n: (label, list(dict.fromkeys(words.split()))) for n, (label, words) in enumerate(templates)}
+    rooms = [math.ceil(len(words.split()) / threshold) for _, words in templates]
     known = sorted({w for _, words in words_of.values() for w in words})
     spec = F.array(*[F.struct(F.lit(n).alias("template"), F.lit(label).alias("label"),
-                              F.array(*map(F.lit, words)).alias("words")) for n, (label, words) in words_of.items()])
+                              F.lit(rooms[n]).alias("room"), F.array(*map(F.lit, words)).alias("words"))
+                     for n, (label, words) in words_of.items()])
     table = spark.range(1).select(F.explode(spec).alias("t")).select("t.*")
 
-    lines = docs.select(digest(F.col(text)).alias("same"),
-                        F.posexplode(F.split(ascii_lower(F.col(text)), "\n", -1)).alias("block", "line"))
-    words = F.array_intersect(F.split(F.ltrim(spaced_words(F.col("line"))), " "), F.array(*map(F.lit, known)))
-    # a block with fewer template words than the smallest template needs can hold none of them
-    least = min(math.ceil(threshold * len(words)) for _, words in words_of.values())
-    blocks = saved(lines.select("same", "block", words.alias("words")).where(F.size("words") >= least)
-                   .groupBy("same", "block").agg(F.first("words").alias("words")), "notice-blocks")
+    def template_words(run: Column) -> Column:
+        return F.array_intersect(run, F.array(*map(F.lit, known)))
+
+    def enough(words: Column) -> Column:
+        """Whether the words are enough for any template."""
+        return F.exists(F.array(words), lambda held: reduce(or_, [
+            F.size(F.array_intersect(held, F.array(*map(F.lit, w)))) >= math.ceil(threshold * len(w))
+            for _, w in words_of.values()]))
+
+    # a block cannot hold what its text does not
+    lower = ascii_lower(F.col(text))
+    noted = docs.where(enough(template_words(F.split(F.ltrim(spaced_words(lower)), " "))))
+    cut = noted.select(digest(F.col(text)).alias("same"), F.posexplode(text_blocks(lower, max(rooms))).alias("block", "b"))
+    blocks = saved(cut.select("same", "block", F.when(F.col("b.wrapped"), F.col("b.run")).alias("run"),
+                              template_words(F.col("b.run")).alias("words")).where(enough(F.col("words")))
+                   .groupBy("same", "block").agg(F.first(F.struct("run", "words")).alias("b"))
+                   .select("same", "block", "b.*"), "notice-blocks")
 
     ranked = saved(ranked_templates(blocks, table), "notice-templates")
     need = F.ceil(F.lit(threshold) * F.size("ranked")).cast("int")
     prefix = (ranked.withColumn("need", need)
               .select("*", F.posexplode(F.slice("ranked", 1, F.size("ranked") - F.col("need") + 1)).alias("at", "word")))
-    held = F.size(F.array_intersect("words", "ranked"))
+    stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("run") - F.col("room") + 1)), lambda at: (
+        F.size(F.array_intersect(F.slice("run", at, F.col("room")), F.col("ranked")))))
+    held = F.when(F.col("run").isNull(), F.size(F.array_intersect("words", "ranked"))).otherwise(F.array_max(stretches))
     return (blocks.select("*", F.explode("words").alias("word")).join(prefix, "word")
             .where(F.size("words") >= F.col("need"))
             # the first shared word in rank order decides whether enough can follow
