@@ -32,9 +32,16 @@ WINDOW = 20
 #: capital after a small letter: prose has neither.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 
-#: Entropy in bits per character from which a window counts as random, for
-#: tokens of hex digits only and for all others.
-HEX_BITS, MIXED_BITS = 3.2, 3.8
+#: Character classes, the narrowest first, and the entropy in bits per character
+#: from which a window counts as random: 19 of 20 windows drawn evenly from the
+#: class's alphabet (16, 32, 36, 62 and 64 characters) have as much.
+CLASS_BITS = [
+    ("^[0-9a-fA-F]+$", 3.04),
+    ("^([A-Z2-7]+|[a-z2-7]+)=*$", 3.48),
+    ("^([A-Z0-9]+|[a-z0-9]+)$", 3.54),
+    ("^[A-Za-z0-9]+$", 3.78),
+    ("", 3.78),
+]
 
 #: Tokens that look random but are not secret: identifiers in UUID form,
 #: digits and separators only, placeholders, and alphabets written out.
@@ -101,7 +108,7 @@ def looks_random(token: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | token.rlike(pattern)
-    bar = F.when(token.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    bar = F.coalesce(*[F.when(token.rlike(pattern), bits) for pattern, bits in CLASS_BITS])
     return F.when(allowed, False).otherwise(peak_entropy(token) >= bar)
 
 
