@@ -24,6 +24,12 @@ def test_judges_held_out_documents(spark):
     assert len(rows) == 200 and right >= 194
 
 
+def test_copies_of_a_labelled_text_count_once(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FIT_ROWS", 100)
+    rows = [(made(2), False)] * 300 + [(made(4 * n), True) for n in range(20)]
+    assert quality.Classifier(spark.createDataFrame(rows, "text string, unfit boolean")).rate == 20 / 21
+
+
 def test_sparse_sites_shrink_towards_what_is_above_them(spark):
     rows = [("good", "a", 0.0)] * 300 + [("bad", "a", 1.0)] * 250 + [("bad", "b", 0.0)] * 50 + [("new", None, 1.0), (None, "a", 0.0)]
     rates = {(r.host, r.path): r.rate for r in quality.site_rates(

@@ -20,7 +20,7 @@ from tidewater.llm.common import prepare, saved, spare_names
 from tidewater.tables import read_table
 
 #: Labelled rows that the classifier is fitted on, at most.
-FIT_ROWS = 10_000
+FIT_ROWS = 50_000
 
 #: Files that these rows are dealt over, for as many tasks to read.
 FIT_TASKS = 32
@@ -146,13 +146,14 @@ class Classifier:
     """Judges documents by their text.
 
     Fitted on ``labelled`` (``text``, boolean ``unfit``), of which the
-    ``FIT_ROWS`` rows of lowest hash are used; these may have any number of
-    repeated rows.  Without a row of each kind every document counts as fit.
+    ``FIT_ROWS`` rows of lowest hash are used.  Repeated rows count once, so that
+    copies of one text do not crowd out others.  Without a row of each kind every document counts as fit.
     """
 
     def __init__(self, labelled: DataFrame):
         words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))
         rows = saved(labelled.where("text is not null and unfit is not null")
+                     .select("text", "unfit").distinct()
                      .orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS)
                      .repartition(FIT_TASKS).withColumn("words", words), "labelled")
         self.markers = marker_words(rows)
