@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tidewater.plans import cars, feeds, purchases, social
+from tidewater.plans import cars, feeds, graph, purchases, social
 
 CASES = {
     "purchases_daily_total": (purchases.purchases_daily_total, purchases.DAILY_TOTAL_SQL),
@@ -58,6 +58,9 @@ CASES = {
     "purchases_late_arrivals": (purchases.purchases_late_arrivals, purchases.LATE_ARRIVALS_SQL),
     "status_author_drift": (social.status_author_drift, social.AUTHOR_DRIFT_SQL),
     "mutual_follows": (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
+    "home_timelines": (graph.home_timelines, graph.HOME_TIMELINES_SQL),
+    "follow_suggestions": (graph.follow_suggestions, graph.FOLLOW_SUGGESTIONS_SQL),
+    "status_reach_daily": (graph.status_reach_daily, graph.STATUS_REACH_DAILY_SQL),
     "purchases_item_trend": (purchases.purchases_item_trend, purchases.ITEM_TREND_SQL),
 }
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# ``\z`` is the end of the text; ``$`` would also match before a final line break.
 #: An optional sign followed by ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 #: An optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col(c: ColumnOrName) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import ColumnOrName, col, parse_integer
 
 #: A date-time written yyyy-MM-dd HH:mm:ss.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 #: An English month abbreviation, a one- or two-digit day and a four-digit year.
-MONTH_DAY_YEAR_TEXT = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$"
+MONTH_DAY_YEAR_TEXT = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}\z"
 
 
 def from_epoch_seconds(c: ColumnOrName) -> Column:

@@ -20,6 +20,7 @@ from tidewater.operators.aggregates import (
     agg_by_key, agg_global, count_by_key, rank_global, rank_small, ratio_of_sums, sum_by_key,
 )
 from tidewater.operators.dedup import pick_by_key
+from tidewater.operators.history import versions
 from tidewater.operators.sequences import last_n_stats
 from tidewater.operators.windows import sliding_sum, sliding_sums, window_aggregate, window_rows
 from tidewater.plans.duck import decimal as _dec, integer as _int, lines as _lines, micros_ts as _ts
@@ -66,10 +67,10 @@ def friends_decode_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_posts(rows: DataFrame) -> DataFrame:
-    """Post lines decoded strictly: the first short or non-numeric line fails
-    the job with an error naming the line (no partial output is returned)."""
+    """Post lines decoded strictly: the first line that is short or has more than
+    sign and digits for a number (spaces included) fails the job with an error naming the line (no partial output is returned)."""
     parts = split_fields("line", ",")
-    count, storage = parse_integer(field(parts, 1)), parse_integer(field(parts, 2))
+    count, storage = [F.when(~F.contains(field(parts, n), F.lit(" ")), parse_integer(field(parts, n))) for n in (1, 2)]
     bad = (F.size(parts) < 3) | count.isNull() | storage.isNull()
     error = F.raise_error(F.concat(F.lit("bad post line (seq "), F.col("seq").cast("string"), F.lit("): "), F.col("line")))
     # a filter is checked whichever columns are read
@@ -82,6 +83,23 @@ def posts_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict_posts(lines(spark, tables_dir, "posts"))
 
 
+def users_profile_history(spark: SparkSession, tables_dir: str, table: stores.StoreSpec | None = None) -> DataFrame:
+    """Every version of every user profile with its period of validity, written
+    to a table and read back.
+
+    Of lines received at the same instant the last one counts.  The history
+    follows from all lines so far, however late they came, so a repeated run
+    writes the same rows.
+    """
+    layout = [("userid", "bigint"), ("age", "int"), ("gender", "string"), ("occupation", "string"), ("zip", "string")]
+    rows = decoded(spark, tables_dir, "users", layout, "|").where(F.col("userid").isNotNull())
+    rows = pick_by_key(rows, ["userid", "received_at"], [F.col("seq")])
+    history = versions(rows, "userid", "received_at", ["age", "gender", "occupation", "zip"])
+    table = table or stores.file_stand_in(job_folder(spark, "users_profile_history"), key=["userid", "version"])
+    stores.write(history, table)
+    return stores.read(spark, table)
+
+
 def cars_feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car JSON objects on the line feed bound to the car record type."""
     rows = lines(spark, tables_dir, "cars")

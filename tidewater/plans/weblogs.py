@@ -258,3 +258,29 @@ def access_log_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int =
     sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint"))
     return gap_sessions(hits, "ip", "ts", gap_minutes * 60 * 1_000_000, {
         "requests": F.lit(1), "bytes_sent": F.coalesce(sent, F.lit(0))})
+
+
+def access_log_checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, how many clients requested an item page, then the cart, then
+    the checkout, in this order.
+
+    Log times are whole seconds, so a client has at most 86,400 cart times a day;
+    these, the first item request and the last checkout request are all that has
+    to be known of it.  They are combined in every task before the shuffle, a
+    crawler's millions of requests included, and repeated records change none of
+    them.
+    """
+    parts = F.col("_parts")
+    hits = with_parts(lines(spark, tables_dir)).select(
+        weblog.part(parts, "ip").alias("ip"), weblog.log_time(weblog.part(parts, "time")).alias("ts"),
+        request_path(weblog.part(parts, "request")).alias("path"))
+    path, second = F.col("path"), F.unix_seconds("ts")
+    clients = hits.groupBy(F.to_date("ts").alias("day"), "ip").agg(
+        F.min(F.when(path.startswith("/item/"), second)).alias("item"),
+        F.collect_set(F.when(path == "/cart", second)).alias("carts"),
+        F.max(F.when(path == "/checkout", second)).alias("checkout"), F.count("ts").alias("hits"))
+    cart = F.array_min(F.filter("carts", lambda at: at >= F.col("item")))
+    reached = clients.where("hits > 0").withColumn("cart", cart)
+    return reached.groupBy("day").agg(
+        F.count("item").alias("item_clients"), F.count("cart").alias("cart_clients"),
+        F.count(F.when(F.col("checkout") >= F.col("cart"), 1)).alias("checkout_clients"))

@@ -40,3 +40,25 @@ def stream_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     Rows with a null key never match.  Without watermarks on both sides the
     join keeps all rows as state."""
     return left.where(F.col(on).isNotNull()).join(right.where(F.col(on).isNotNull()), on, how)
+
+
+def drop_replays(stream: DataFrame, keys: Sequence[str], ts: str, delay: str) -> DataFrame:
+    """Keep one copy of rows that are equal in ``keys`` and, as copies are, in ``ts``.
+
+    A copy that comes after the watermark is late and goes as such, so only keys
+    within ``delay`` of the newest row are kept as state.
+    """
+    return stream.withWatermark(ts, delay).dropDuplicates([*keys, ts])
+
+
+def join_within(left: DataFrame, right: DataFrame, on: str, left_ts: str, right_ts: str, bound: str) -> DataFrame:
+    """Equi-join two streams on ``on`` where their times differ by ``bound`` at most.
+
+    Both streams need a watermark on their time column.  Rows leave the state once
+    the watermark, which follows the stream that is further behind, has passed
+    the last time that could still match them.
+    """
+    span = F.expr(f"interval {bound}")
+    other = right.withColumnRenamed(on, "_on")
+    return left.join(other, (F.col(on) == F.col("_on")) & (F.col(left_ts) >= F.col(right_ts) - span)
+                     & (F.col(left_ts) <= F.col(right_ts) + span)).drop("_on")
