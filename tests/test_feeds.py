@@ -126,11 +126,18 @@ def test_posts_decode_strict_fails_on_bad_line(spark):
 
 def test_posts_decode_strict_on_clean_lines(spark):
     # Made-up post lines, all well formed.
-    rows = spark.createDataFrame([(1, "image,4,46186"), (2, " link , +3,-7,extra")], "seq bigint, line string")
+    rows = spark.createDataFrame([(1, "image,4,46186"), (2, " link ,+3,-7,extra")], "seq bigint, line string")
     got = feeds.strict_posts(rows).collect()
     assert [tuple(r) for r in got] == [(1, "image", 4, 46186), (2, " link ", 3, -7)]
 
 
+@pytest.mark.parametrize("line", ["link, 3,7", "link,3,7 ", "link,3,7\n", "link,3", "link,,7", "link,3,2147483648"])
+def test_posts_decode_strict_takes_nothing_but_sign_and_digits(spark, line):
+    rows = spark.createDataFrame([(1, line)], "seq bigint, line string")
+    with pytest.raises(PySparkException, match="bad post line"):
+        feeds.strict_posts(rows).collect()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_users_feed_to_wide_column(spark, folder):
     best = {}
