@@ -51,6 +51,13 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert rows[-1].labels == []
 
 
+def test_phrases_at_the_end_of_a_text(spark):
+    # line and paragraph separators belong to words
+    texts = ["x cc by", "cc by\n", "cc by\u2028", "cc by\x85", "cc by " * 20_000]
+    rows = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.places for r in rows] == [[1], [0], [], [], list(range(0, 40_000, 2))]
+
+
 def test_empty_table_and_clashing_names(spark):
     out = licenses.scan_licenses(documents(spark, []).selectExpr("*", "1 as Labels", "2 as _same", "3 as word"))
     assert out.collect() == [] and {"_same", "word"} < set(out.columns)

@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import ascii_lower, digest, prepare, saved, spare_names
+from tidewater.llm.common import ascii_lower, digest, prepare, running, saved, spare_names
 from tidewater.tables import read_table
 
 #: Everything between words: ASCII characters other than letters and digits,
@@ -62,14 +62,10 @@ def count_words(spaced: Column) -> Column:
 
 def phrase_places(spaced: Column, phrase: str) -> Column:
     """Word numbers, from 0, at which ``phrase`` starts (null if nowhere)."""
-    gaps = F.transform(F.split(spaced, f" {phrase}(?= |$)", -1), count_words)
+    gaps = F.transform(F.split(spaced, rf" {phrase}(?= |\z)", -1), count_words)
     size = len(phrase.split())
-    places = F.aggregate(
-        F.slice(gaps, 1, F.size(gaps) - 1),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out")),
-        lambda s, gap: F.struct((s["at"] + gap + size).alias("at"),
-                                F.concat(s["out"], F.array(s["at"] + gap)).alias("out")),
-        lambda s: s["out"])
+    steps = F.transform(F.slice(gaps, 1, F.size(gaps) - 1), lambda gap: gap + size)
+    places = F.transform(running(steps, lambda a, b: a + b), lambda end: end - size)
     return F.when(F.contains(spaced, F.lit(f" {phrase}")), places)
 
 

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import prepare, spare_names
+from tidewater.llm.common import apart_from, let, pattern_spans, prepare, spare_names
 from tidewater.tables import read_table
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -59,20 +59,9 @@ COUNT_BITS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of ``pattern``, leftmost first, as structs of start, kind
     number, end and the matched string."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start: int, kind: int, end: int, found: string>>").alias("out"))
-
-    def step(state, pair):
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["hit"])
-        one = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
-                       pair["hit"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
-
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("hit"))
-    return F.aggregate(pairs, start, step, lambda state: state["out"])
+    return F.transform(pattern_spans(text, pattern), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
+        m["found"].alias("found")))
 
 
 def peak_entropy(token: Column) -> Column:
@@ -127,10 +116,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     access = F.when(F.contains(t, F.lit("AKIA")), matches(t, ACCESS_ID, "access"))
     empty = F.array().cast("array<struct<start: int, kind: int, end: int, found: string>>")
     patterns = F.concat(assigned, F.coalesce(access, empty), matches(t, HEX, "hex"))
-    random = F.filter(matches(t, CANDIDATE, "random"), lambda m: looks_random(m["found"]) & ~F.exists(
-        F.col(known), lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+    random = F.filter(matches(t, CANDIDATE, "random"), lambda m: looks_random(m["found"]))
     return (docs.withColumn(whole, F.coalesce(text, F.lit(""))).withColumn(known, patterns)
-            .withColumn("secrets", F.array_sort(F.concat(F.col(known), random)))
+            .withColumn("secrets", F.array_sort(F.concat(F.col(known), let(
+                random, lambda tokens: apart_from(tokens, F.col(known))))))
             .select(*docs.columns, "secrets"))
 
 
