@@ -26,8 +26,9 @@ from tidewater.operators.windows import sliding_sum, sliding_sums, window_aggreg
 from tidewater.plans.duck import decimal as _dec, integer as _int, lines as _lines, micros_ts as _ts
 from tidewater.plans.duck import prefix_watermark
 from tidewater.session import job_folder, prepare
-from tidewater.sources import landing, stores
+from tidewater.sources import stores
 from tidewater.sources.feeds import channel_lines
+from tidewater.sources.replay import replay
 from tidewater.streaming import runner, sinks
 from tidewater.tables import CARS, FEED_LINES, read_table
 
@@ -350,20 +351,14 @@ def feed_lines_landing(spark: SparkSession, tables_dir: str, batches: int = 2,
                        trigger: dict | None = None) -> DataFrame:
     """Land every feed line once into a table partitioned by channel.
 
-    The feed is replayed in ``seq`` order over ``batches`` runs of one
-    streaming query, each resuming from its checkpoint.  ``seq`` is the table's
-    key: a replay of a line writes the same row again, however late it is.
+    The feed is replayed in ``seq`` order in ``batches`` micro-batches.  ``seq`` is
+    the table's key: a replay of a line writes the same row again, however late it is.
     """
     prepare(spark)
     base = job_folder(spark, "feed_lines_landing")
-    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
     table = stores.file_stand_in(f"{base}/table", key=["seq"], partition=["channel"])
 
-    def consume(_: int) -> None:
-        stream = spark.readStream.schema(FEED_LINES).parquet(land)
-        runner.run(stream, ckpt, sinks.store_batches(table), trigger=trigger, idle_batches=False)
-
-    landing.replay(read_table(spark, tables_dir, "feed_lines"), land, "seq", batches, consume)
+    replay(read_table(spark, tables_dir, "feed_lines"), "seq", base, sinks.store_batches(table), batches, trigger)
     return stores.read(spark, table, FEED_LINES).select("seq", "channel", "line", "received_at")
 
 

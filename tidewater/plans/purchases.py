@@ -11,6 +11,7 @@ from tidewater.operators.dedup import latest_with_versions, pick_by_key
 from tidewater.operators.windows import sliding_sum, window_aggregate, winner_per_window
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
+from tidewater.sources.replay import replay
 from tidewater.streaming import runner, sinks
 from tidewater.tables import PURCHASES, read_table
 
@@ -118,24 +119,18 @@ def purchases_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) ->
     """Stream landed purchases into a purchase table, quarantining rows that
     lack time, item or quantity.
 
-    Landed files are read with the declared schema.  The whole row is the
-    table's key, so that an exact resend writes the same row again, however late
-    it is.  The table is replayed in arrival order over ``batches`` runs, each
-    resuming from the checkpoint.  Returns the stored purchase table.
+    The whole row is the table's key, so that an exact resend writes the same row
+    again, however late it is.  Arrivals are replayed in order in ``batches``
+    micro-batches.  Returns the stored purchase table.
     """
     prepare(spark)
     base = job_folder(spark, "purchases_ingest")
-    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
     whole_row = ["id", "time", "item", "quantity", "received_at"]
     good = stores.file_stand_in(f"{base}/purchases", key=whole_row)
     rejected = stores.file_stand_in(f"{base}/quarantine", key=whole_row)
     accept = F.col("time").isNotNull() & F.col("item").isNotNull() & F.col("quantity").isNotNull()
 
-    def consume(_: int) -> None:
-        stream = spark.readStream.schema(PURCHASES).parquet(land)
-        runner.run(stream, ckpt, sinks.split_batches(accept, good, rejected), idle_batches=False)
-
-    landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
+    replay(purchases(spark, tables_dir), "received_at", base, sinks.split_batches(accept, good, rejected), batches)
     return stores.read(spark, good, PURCHASES)
 
 
@@ -146,17 +141,12 @@ def purchases_to_search_index(spark: SparkSession, tables_dir: str, index: store
     micro-batch the latest arrival of an id is written."""
     prepare(spark)
     base = job_folder(spark, "purchases_to_search_index")
-    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
     index = index or stores.file_stand_in(f"{base}/index", key=["id"])
 
     def latest_in_batch(batch: DataFrame) -> DataFrame:
         return pick_by_key(batch, ["id"], [F.col("received_at")])
 
-    def consume(_: int) -> None:
-        stream = spark.readStream.schema(PURCHASES).parquet(land)
-        runner.run(stream, ckpt, sinks.store_batches(index, latest_in_batch), idle_batches=False)
-
-    landing.replay(purchases(spark, tables_dir), land, "received_at", batches, consume)
+    replay(purchases(spark, tables_dir), "received_at", base, sinks.store_batches(index, latest_in_batch), batches)
     return stores.read(spark, index, PURCHASES, [F.col("received_at")])
 
 

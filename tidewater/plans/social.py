@@ -12,6 +12,7 @@ from tidewater.operators.dedup import pick_by_key
 from tidewater.operators.windows import sliding_sums, top_k_per_group
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
+from tidewater.sources.replay import replay
 from tidewater.streaming import runner, sinks
 from tidewater.tables import STATUSES, read_table
 
@@ -196,7 +197,6 @@ def statuses_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) -> D
     """
     prepare(spark)
     base = job_folder(spark, "statuses_ingest")
-    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
     current = stores.file_stand_in(f"{base}/current", key=["id"])
     rejected = stores.file_stand_in(f"{base}/quarantine")
     accept = F.col("user").isNotNull() & F.col("user.id").isNotNull()
@@ -204,11 +204,8 @@ def statuses_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) -> D
     def latest(batch: DataFrame) -> DataFrame:
         return pick_by_key(flatten_author(batch), ["id"], [F.col("received_at"), F.col("favorite_count")])
 
-    def consume(_: int) -> None:
-        stream = spark.readStream.schema(STATUSES).parquet(land)
-        runner.run(stream, ckpt, sinks.split_batches(accept, current, rejected, latest), idle_batches=False)
-
-    landing.replay(statuses(spark, tables_dir), land, "received_at", batches, consume)
+    replay(statuses(spark, tables_dir), "received_at", base, sinks.split_batches(accept, current, rejected, latest),
+           batches)
     return stores.read(spark, current, order=[F.col("received_at"), F.col("favorite_count")]).select(*FLAT_STATUS)
 
 

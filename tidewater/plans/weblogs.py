@@ -15,8 +15,9 @@ from tidewater.operators.layout import spread
 from tidewater.operators.sessions import gap_sessions
 from tidewater.operators.windows import top_k_per_group
 from tidewater.session import ensure_checkpoint_dir, job_folder, prepare
-from tidewater.sources import landing, messages, stores
-from tidewater.streaming import runner, sinks
+from tidewater.sources import messages, stores
+from tidewater.sources.replay import replay
+from tidewater.streaming import sinks
 from tidewater.tables import read_table
 
 KEY = list(messages.RECORD_KEY)
@@ -71,19 +72,14 @@ def parse_documents(recs: DataFrame) -> DataFrame:
 def messages_payload_text(spark: SparkSession, tables_dir: str, assign=None, subscribe=None) -> DataFrame:
     """Each record's position and its payload as UTF-8 text.
 
-    The message log is read as a stream, in two runs of one query with its own
-    checkpoint.  ``assign`` names partitions by topic, ``subscribe`` topics.
+    The message log is replayed in broker-time order in two micro-batches.  ``assign`` names partitions by topic, ``subscribe`` topics.
     """
     prepare(spark)
     base = job_folder(spark, "messages_payload_text")
     texts = stores.file_stand_in(f"{base}/texts", key=KEY)
 
-    def consume(_: int) -> None:
-        stream = messages.select_partitions(messages.read_landed_stream(spark, f"{base}/landing"), assign, subscribe)
-        runner.run(stream.select(*KEY, utf8_text("value").alias("value_text")), f"{base}/checkpoint",
-                   sinks.store_batches(texts), idle_batches=False)
-
-    landing.replay(read_table(spark, tables_dir, "log_messages"), f"{base}/landing", "timestamp", 2, consume)
+    records = messages.select_partitions(read_table(spark, tables_dir, "log_messages"), assign, subscribe)
+    replay(records, "timestamp", base, sinks.store_batches(texts, messages.payload_text))
     return stores.read(spark, texts).select(*KEY, "value_text")
 
 
@@ -111,23 +107,20 @@ def access_log_to_search_index(spark: SparkSession, tables_dir: str, index: stor
                                batches: int = 2) -> DataFrame:
     """Stream the message log into a search index of parsed documents.
 
-    The log is replayed in broker-time order in ``batches`` landings; each run
-    restarts from the query's checkpoint.  A document's id is its record's
+    The log is replayed in broker-time order in ``batches`` micro-batches.  A document's id is its record's
     position (topic, partition and offset), so that copies and retries write
     the same document again, however late they are.  Returns the documents.
     """
     prepare(spark)
     base = job_folder(spark, "access_log_to_search_index")
     index = index or stores.file_stand_in(f"{base}/index", key=["document_id"])
-    land, ckpt = f"{base}/landing", f"{base}/checkpoint"
-    table = read_table(spark, tables_dir, "log_messages")
 
-    def consume(_: int) -> None:
-        stream = messages.read_landed_stream(spark, land).withColumn("line", utf8_text("value"))
-        documents = parse_documents(stream).withColumn("document_id", F.concat_ws("-", *KEY))
-        runner.run(documents, ckpt, sinks.store_batches(index), idle_batches=False)
+    def documents(batch: DataFrame) -> DataFrame:
+        parsed = parse_documents(spread(batch.withColumn("line", utf8_text("value"))))
+        return parsed.withColumn("document_id", F.concat_ws("-", *KEY))
 
-    landing.replay(table, land, "timestamp", batches, consume)
+    replay(read_table(spark, tables_dir, "log_messages"), "timestamp", base, sinks.store_batches(index, documents),
+           batches)
     return stores.read(spark, index).select(*KEY, "status", "user", "request", "dateTime")
 
 

@@ -66,12 +66,6 @@ def stream_rate(spark: SparkSession, rows_per_second: int = 1, ramp_up_seconds:
             .option("rampUpTime", f"{ramp_up_seconds}s").load())
 
 
-def stream_table_replay(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A landed table (see :func:`tidewater.sources.landing.replay`) as a
-    stream, ``files_per_batch`` files per micro-batch in landing order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
 def stream_status_feed(spark: SparkSession, folder: str, language: str = "en", fraction: float = 1.0
                        ) -> DataFrame:
     """Landed posts (JSON lines) in one language, sampled by post id."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import utf8_text
-from tidewater.tables import LOG_MESSAGES
 
 RECORD_KEY = ("topic", "partition", "offset")
 
@@ -31,14 +30,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, assign: Mapping[str, Se
     return reader.load()
 
 
-def read_landed_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Stream landed message-log files that carry the Kafka source schema."""
-    reader = spark.readStream.schema(LOG_MESSAGES)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(folder)
-
-
 def select_partitions(records: DataFrame, assign: Mapping[str, Sequence[int]] | None = None,
                       subscribe: Sequence[str] | None = None) -> DataFrame:
     """Keep the records of assigned topic partitions or subscribed topics,
