@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tidewater.plans.feeds import ingest_sharded_feed
+from tidewater.sources.sharded import ShardedFeedReader
 
 
 def land(folder, shard, name, rows):
@@ -31,3 +32,23 @@ def test_two_shards_with_copies_and_restart(spark, scratch):
     land(shards, "b", "1", [(6, "v")])
     out = ingest_sharded_feed(spark, shards, f"{scratch}/out", f"{scratch}/ckpt")
     assert sorted(r.seq for r in out.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_busy_shard_is_split_and_a_late_file_shifts_nothing(spark, scratch):
+    shards = f"{scratch}/shards"
+    os.makedirs(f"{shards}/busy/day=1")
+    lines = pa.table({"seq": pa.array(range(1000), pa.int64()), "line": [f"made up {n}" for n in range(1000)]})
+    pq.write_table(lines, f"{shards}/busy/day=1/m.parquet", row_group_size=100)
+    reader = ShardedFeedReader(shards)
+    first = reader.latestOffset()
+    parts = reader.partitions(reader.initialOffset(), first)
+    assert [len(list(reader.read(p))[0]) for p in parts] == [100] * 10
+
+    out = ingest_sharded_feed(spark, shards, f"{scratch}/out", f"{scratch}/ckpt")
+    assert out.count() == 1000
+    # a file that sorts before those already read
+    land(shards, "busy", "a", [(2000, "late"), (2001, "later")])
+    assert len(reader.partitions(first, reader.latestOffset())) == 1
+    out = ingest_sharded_feed(spark, shards, f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(r.seq for r in out.collect()) == [*range(1000), 2000, 2001]
+    assert spark.read.parquet(f"{scratch}/out").count() == 1002

@@ -1,14 +1,15 @@
 """A user-defined streaming source reading a sharded line feed in parallel.
 
-The feed folder holds one sub-folder per shard; each shard is an append-only
-sequence of Parquet files ``(seq, line)`` ordered by ``seq``, read in the
-order they were written (modification time, then path).  A micro-batch reads, per shard, the rows between two
-offsets (row counts); offsets are recorded by Spark in the query checkpoint,
-so a restart resumes after the last delivered row of every shard.  Each shard
-is one input partition, read on an executor with Arrow.  Copies of a line
-(equal ``seq``) are adjacent inside their shard and are delivered once.
-
-The driver only lists files and reads their footers (row counts).
+The feed folder holds one sub-folder per shard, each with Parquet files
+``(seq, line)``.  Files may be added at any time and are never changed.  An offset
+names the files read so far, so a file that comes late, or sorts before others,
+shifts nothing; Spark records offsets in the query's checkpoint, and a restart
+goes on with the files it has not read.  Each row group is one input partition,
+read in batches on an executor, so a busy shard is read by many tasks and no
+file is held in memory as a whole.  Copies of a line (equal ``seq``) are left to
+the query, which sees all shards.
+
+The driver only lists files and reads their footers.
 """
 
 from __future__ import annotations
@@ -24,24 +25,26 @@ SOURCE_NAME = "sharded_feed"
 SCHEMA = "seq BIGINT, value STRING"
 
 
-def _files(shard_dir: str) -> list[str]:
-    out = []
-    for root, _, names in os.walk(shard_dir):
-        out += [os.path.join(root, n) for n in names
-                if n.endswith(".parquet") and not n.startswith((".", "_"))]
-    return sorted(out, key=lambda f: (os.path.getmtime(f), f))
+def _visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
 
 
-def _shards(path: str) -> list[str]:
-    return sorted(d for d in os.listdir(path) if not d.startswith((".", "_"))
-                  and os.path.isdir(os.path.join(path, d)))
+def _files(path: str) -> dict[str, list[str]]:
+    """The files of every shard, named from the shard's folder on."""
+    out = {}
+    for shard in filter(_visible, sorted(os.listdir(path))):
+        top = os.path.join(path, shard)
+        if os.path.isdir(top):
+            out[shard] = sorted(os.path.relpath(os.path.join(folder, name), top) for folder, _, names in os.walk(top)
+                                for name in names if _visible(name) and name.endswith(".parquet"))
+    return out
 
 
-class ShardRange(InputPartition):
-    """Rows ``[start, end)`` of one shard."""
+class RowGroup(InputPartition):
+    """One row group of a file."""
 
-    def __init__(self, shard_dir: str, start: int, end: int):
-        self.shard_dir, self.start, self.end = shard_dir, start, end
+    def __init__(self, file: str, group: int):
+        self.file, self.group = file, group
 
 
 class ShardedFeedReader(DataSourceStreamReader):
@@ -49,43 +52,27 @@ class ShardedFeedReader(DataSourceStreamReader):
         self.path = path
 
     def initialOffset(self) -> dict:
-        return {s: 0 for s in _shards(self.path)}
+        return {}
 
     def latestOffset(self) -> dict:
-        import pyarrow.parquet as pq
-        return {s: sum(pq.ParquetFile(f).metadata.num_rows for f in _files(os.path.join(self.path, s)))
-                for s in _shards(self.path)}
-
-    def partitions(self, start: dict, end: dict) -> list[ShardRange]:
-        return [ShardRange(os.path.join(self.path, s), start.get(s, 0), n)
-                for s, n in end.items() if n > start.get(s, 0)]
+        return _files(self.path)
 
-    def read(self, partition: ShardRange):
-        """Yield the range as Arrow record batches; a row repeating the seq
-        of the row before it (one row before the range included) is dropped."""
+    def partitions(self, start: dict, end: dict) -> list[RowGroup]:
+        import pyarrow.parquet as pq
+        out = []
+        for shard, files in end.items():
+            for name in sorted(set(files) - set(start.get(shard, []))):
+                file = os.path.join(self.path, shard, name)
+                out += [RowGroup(file, n) for n in range(pq.ParquetFile(file).metadata.num_row_groups)]
+        return out
+
+    def read(self, partition: RowGroup):
+        """Yield the row group as Arrow record batches."""
         import pyarrow as pa
-        import pyarrow.compute as pc
         import pyarrow.parquet as pq
-        first, position, previous = max(partition.start - 1, 0), 0, None
-        for f in _files(partition.shard_dir):
-            pf = pq.ParquetFile(f)
-            n = pf.metadata.num_rows
-            if position + n <= first or position >= partition.end:
-                position += n
-                continue
-            table = pf.read(columns=["seq", "line"])
-            lo, hi = max(first - position, 0), min(partition.end - position, n)
-            part = table.slice(lo, hi - lo)
-            seqs = part.column(0)
-            before = pa.concat_arrays([pa.array([previous], pa.int64()),
-                                       seqs.combine_chunks().slice(0, len(part) - 1)])
-            keep = pc.fill_null(pc.not_equal(seqs.combine_chunks(), before), True)
-            if position + lo < partition.start:
-                keep = pc.and_(keep, pa.array([False] + [True] * (len(part) - 1)))
-            previous = seqs[-1].as_py() if len(part) else previous
-            out = part.filter(keep).rename_columns(["seq", "value"])
-            yield from out.to_batches()
-            position += n
+        rows = pq.ParquetFile(partition.file).iter_batches(row_groups=[partition.group], columns=["seq", "line"])
+        for batch in rows:
+            yield pa.RecordBatch.from_arrays([batch.column("seq"), batch.column("line")], ["seq", "value"])
 
     def commit(self, end: dict) -> None:
         pass
