@@ -30,6 +30,15 @@ def test_copies_of_a_labelled_text_count_once(spark, monkeypatch):
     assert quality.Classifier(spark.createDataFrame(rows, "text string, unfit boolean")).rate == 20 / 21
 
 
+def test_labelled_sample_holds_different_texts(spark):
+    texts = [made(2)] * 300 + [made(4 * n) for n in range(50)]
+    docs = documents(spark, texts)
+    unfit = spark.range(len(texts)).selectExpr("id as doc_id", "id >= 300 as unfit")
+    rows = quality.labelled_sample(docs, unfit, 40).collect()
+    assert len(rows) == len({r.text for r in rows}) == 40
+    assert len(quality.labelled_sample(docs, unfit, 1000).collect()) == 51
+
+
 def test_sparse_sites_shrink_towards_what_is_above_them(spark):
     rows = [("good", "a", 0.0)] * 300 + [("bad", "a", 1.0)] * 250 + [("bad", "b", 0.0)] * 50 + [("new", None, 1.0), (None, "a", 0.0)]
     rates = {(r.host, r.path): r.rate for r in quality.site_rates(

@@ -146,15 +146,14 @@ class Classifier:
     """Judges documents by their text.
 
     Fitted on ``labelled`` (``text``, boolean ``unfit``), of which the
-    ``FIT_ROWS`` rows of lowest hash are used.  Repeated rows count once, so that
-    copies of one text do not crowd out others.  Without a row of each kind every document counts as fit.
+    distinct rows are used; see ``labelled_sample`` for choosing a bounded number
+    of them.  Without a row of each kind every document counts as fit.
     """
 
     def __init__(self, labelled: DataFrame):
         words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))
         rows = saved(labelled.where("text is not null and unfit is not null")
                      .select("text", "unfit").distinct()
-                     .orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS)
                      .repartition(FIT_TASKS).withColumn("words", words), "labelled")
         self.markers = marker_words(rows)
         features = F.pandas_udf(scorer(self.markers, None), "array<double>")
@@ -204,27 +203,44 @@ def site_rates(scored: DataFrame) -> DataFrame:
         (F.col("unfit") + weight * F.col("host_rate")) / (F.col("n") + weight)).alias("rate"))
 
 
-def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column, text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column, text: str = "text",
+          keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``p_unfit``, the probability that a document is unfit.
 
     The classifier's evidence counts in full, and the rate of the document's
     site takes the place of the rate among the labelled rows.  Null texts are
     judged as empty ones; rows without host or path are a site of their own; an
     input column ``p_unfit`` is replaced.  An empty table gives an empty result.
+    Each text is judged once: the scores are written to the shared folder with the
+    columns to ``keep`` (by default all).
     """
     docs = docs.drop("p_unfit")
+    keep = keep or docs.columns
     h, p, odds = spare_names(docs, "_host", "_path", "_odds")
     placed = docs.withColumn(h, host).withColumn(p, path)
-    scored = placed.withColumn(odds, classifier.log_odds(F.col(text)))
+    scored = saved(placed.select(*keep, h, p, classifier.log_odds(F.col(text)).alias(odds)), "log-odds")
     rates = saved(site_rates(scored.select(F.col(h).alias("host"), F.col(p).alias("path"),
                                            (1 / (1 + F.exp(-F.col(odds)))).alias("p"))), "site-rates")
     joined = scored.join(rates, scored[h].eqNullSafe(rates["host"]) & scored[p].eqNullSafe(rates["path"]))
     final = F.col(odds) - float(np.log(classifier.rate / (1 - classifier.rate))) + logit(rates["rate"])
     return joined.withColumn("p_unfit", 1 / (1 + F.exp(-final))).select(
-        *[docs[c] for c in docs.columns], "p_unfit")
+        *[scored[c] for c in keep], "p_unfit")
 
 
-def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_sample(docs: DataFrame, unfit: DataFrame, rows: int) -> DataFrame:
+    """``text`` and ``unfit`` of ``rows`` labelled documents with different texts,
+    those of lowest hash.
+
+    Documents meet their labels by the hash of their text alone; only the texts of
+    the sample, whose ids are few enough to send everywhere, are read in full.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(unfit, "doc_id")
+    chosen = (hashed.groupBy("hash", "unfit").agg(F.min("doc_id").alias("doc_id"))
+              .orderBy("hash", "unfit").limit(rows).select("doc_id", "unfit"))
+    return docs.join(F.broadcast(saved(chosen, "labelled-ids")), "doc_id").select("text", "unfit")
+
+
+def judged_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``docs`` judged by a classifier fitted on the ``labels`` of some of them.
 
     Unfit is what is labelled as of no quality or as toxic.  The host is the
@@ -232,13 +248,12 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     unfit = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unfit"))
-    labelled = docs.select("doc_id", "text").join(unfit, "doc_id").select("text", "unfit")
-    return judge(docs, Classifier(labelled), F.col("source"), F.col("lang"))
+    return judge(docs, Classifier(labelled_sample(docs, unfit, FIT_ROWS)), F.col("source"), F.col("lang"), keep=keep)
 
 
 def fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents worth training on, with their probability of being unfit."""
     prepare(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
-    return judged_documents(docs, read_table(spark, tables_dir, "labels")).where(
-        F.col("p_unfit") < UNFIT).select("doc_id", "source", "lang", "p_unfit")
+    judged = judged_documents(docs, read_table(spark, tables_dir, "labels"), ["doc_id", "source", "lang"])
+    return judged.where(F.col("p_unfit") < UNFIT)
