@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
+from tidewater.plans import purchases
 from tidewater.sources import stores
 from tidewater.sources.replay import replay
 from tidewater.streaming import sinks
@@ -60,3 +62,8 @@ def test_ranges_reach_the_scan_and_an_empty_table_has_none(spark, scratch):
     assert "PushedFilters: [IsNotNull(at), GreaterThan(at," in plans[1]
     replay(table.where(F.lit(False)), "at", f"{scratch}/none", lambda rows, _: plans.append("rows"), 2)
     assert "rows" not in plans
+
+
+def test_best_sellers_do_not_depend_on_how_the_replay_is_cut(spark):
+    days = [sorted(purchases.purchases_best_seller_stream(spark, data_dir("odd"), batches=n).collect()) for n in (1, 6)]
+    assert days[0] == days[1] and len(days[0]) > 20

@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import arrival
 from tidewater.operators.dedup import latest_with_versions, pick_by_key
 from tidewater.operators.windows import sliding_sum, window_aggregate, winner_per_window
 from tidewater.session import job_folder, prepare
 from tidewater.sources import landing, stores
 from tidewater.sources.replay import replay
 from tidewater.streaming import runner, sinks
+from tidewater.streaming.watermark import WindowSums
 from tidewater.tables import PURCHASES, read_table
 
 HOUR_US = 3_600_000_000
@@ -96,23 +96,27 @@ def purchases_clean_daily_best_seller(spark: SparkSession, tables_dir: str) -> D
     return winner_per_window(daily_item_totals(clean), ["start", "end"], "item", "qty")
 
 
-def best_sellers_closed(rows: DataFrame, delay_us: int = HOUR_US) -> DataFrame:
-    """Best seller of each day an append-mode stream with a ``delay`` watermark
-    on purchase time has closed, computed exactly over stored arrivals."""
-    marked = arrival.on_time(arrival.with_arrival_watermark(rows, "time", "received_at", delay_us), "time")
-    kept = marked.where(F.col("time").isNotNull() & F.col("item").isNotNull())
-    winners = winner_per_window(daily_item_totals(kept), ["start", "end"], "item", "qty")
-    return arrival.closed_before(winners, "end", rows, "time", delay_us)
+def purchases_best_seller_stream(spark: SparkSession, tables_dir: str, delay_us: int = HOUR_US,
+                                 table: stores.StoreSpec | None = None, batches: int = 3) -> DataFrame:
+    """The best-selling item of each day, delivered once, when purchases more than
+    ``delay_us`` behind the newest one can no longer reach the day.
 
+    Purchases are replayed in arrival order; the items' totals of open days pass
+    from one micro-batch to the next.  Returns the table that the days are
+    written to.
+    """
+    base = job_folder(spark, "purchases_best_seller_stream")
+    table = table or stores.file_stand_in(f"{base}/best-sellers", key=["start"])
+    days = WindowSums(stores.file_stand_in(f"{base}/open-days"), "1 day", delay_us, "bigint", ("item",))
 
-def purchases_best_seller_stream(spark: SparkSession, tables_dir: str, delay_us: int = HOUR_US,
-                                 table: stores.StoreSpec | None = None) -> DataFrame:
-    """Closed-day best sellers of a purchase replay, written to a queryable
-    table and read back."""
-    rows = purchases(spark, tables_dir)
-    table = table or stores.file_stand_in(job_folder(spark, "purchases_best_seller_stream"), key=["start"])
-    stores.write(best_sellers_closed(rows, delay_us), table)
-    return stores.read(spark, table)
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        sold = F.when(F.col("item").isNotNull(), F.col("quantity"))
+        totals = days.advance(batch.withColumn("value", sold), batch_id).where("closed").select(
+            F.col("window_start").alias("start"), F.col("window_end").alias("end"), "item", F.col("total").alias("qty"))
+        stores.write(winner_per_window(totals, ["start", "end"], "item", "qty"), table, batch_id)
+
+    replay(purchases(spark, tables_dir), "received_at", base, deliver, batches)
+    return stores.read(spark, table, "start TIMESTAMP, end TIMESTAMP, item STRING, qty BIGINT")
 
 
 def purchases_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
