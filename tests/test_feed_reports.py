@@ -77,6 +77,13 @@ def test_candles(spark, scratch):
     assert as_bag(feed_streams.ticks_candles(spark, scratch).collect()) == as_bag(want)
 
 
+def test_car_objects_may_repeat_a_name(spark, scratch):
+    write_feed(spark, scratch, [(1, "cars", '{"Name":"a","Name":"b"}', at(1)), (3, "cars", '{"Name":"e"} {}', at(3)),
+                                (2, "cars", '{"Name":"c","more":{"x":1,"x":2},"horsepower":5}', at(2))])
+    got = feeds.cars_feed_decode(spark, scratch).select("seq", "Name", "Horsepower").collect()
+    assert sorted(map(tuple, got)) == [(1, "b", None), (2, "c", 5)]
+
+
 def friend_lines(seed: int) -> list[tuple]:
     r = random.Random(seed)
     rows = [(n, "friend_ages", f"{r.randint(1, 9)},{r.randint(9, 90)},{r.randint(0, 99)}", at(r.randrange(0, 20_000, 600)))

@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC for all date arithmetic and rendering,
-#: adaptive execution for shuffle sizing and skewed joins.
+#: adaptive execution for shuffle sizing and skewed joins, and JSON objects that
+#: repeat a member's name being read (the last one counts).
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
