@@ -58,6 +58,7 @@ CASES = {
     "purchases_late_arrivals": (purchases.purchases_late_arrivals, purchases.LATE_ARRIVALS_SQL),
     "status_author_drift": (social.status_author_drift, social.AUTHOR_DRIFT_SQL),
     "mutual_follows": (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
+    "retweeted_accounts": (social.retweeted_accounts, social.RETWEETED_ACCOUNTS_SQL),
     "home_timelines": (graph.home_timelines, graph.HOME_TIMELINES_SQL),
     "follow_suggestions": (graph.follow_suggestions, graph.FOLLOW_SUGGESTIONS_SQL),
     "status_reach_daily": (graph.status_reach_daily, graph.STATUS_REACH_DAILY_SQL),

@@ -104,6 +104,19 @@ def status_length_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("id", summary.alias("summary"))
 
 
+#: How the text of a retweet starts: the handle of the account it repeats.
+RETWEET_TEXT = r"^RT @([A-Za-z0-9_]+):"
+
+
+def retweeted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account handle (lower case), how many posts repeat one of its posts,
+    and how many accounts wrote them."""
+    handle = F.lower(F.regexp_extract("text", RETWEET_TEXT, 1)).alias("handle")
+    rows = statuses(spark, tables_dir).where(F.col("is_retweet") & F.col("text").rlike(RETWEET_TEXT))
+    return rows.select(handle, "id", F.col("user.id").alias("author")).groupBy("handle").agg(
+        F.count_distinct("id").alias("retweets"), F.count_distinct("author").alias("retweeters"))
+
+
 def language_sample(rows: DataFrame, language: str = "en", fraction: float = 1.0) -> DataFrame:
     """Posts in one language, optionally sampled.  The sample is decided by a
     hash of the post id, so every copy of a post shares the decision."""
@@ -211,6 +224,12 @@ def statuses_ingest(spark: SparkSession, tables_dir: str, batches: int = 2) -> D
 
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
+RETWEETED_ACCOUNTS_SQL = """
+SELECT lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS handle,
+       count(DISTINCT id) AS retweets, count(DISTINCT "user".id) AS retweeters
+FROM statuses WHERE is_retweet AND regexp_matches(text, '^RT @[A-Za-z0-9_]+:') GROUP BY 1
+"""
+
 _LATEST = ("(SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, "
            "text ASC NULLS LAST) = 1)")
 _TOKENS = (f"(SELECT id, lang, i AS position, p[i] AS tag FROM (SELECT id, lang, string_split(text, ' ') AS p "
