@@ -4,7 +4,9 @@ brute force; plus plan checks (pushdown, pruning, no Python evaluation)."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_dir
 from tidewater.functions.records import to_json_object
 from tidewater.functions.text import word_tokens
-from tidewater.operators import arrival
+from tidewater.operators import arrival, windows
 from tidewater.operators.aggregates import rank_global
 from tidewater.operators.dedup import pick_by_key
 from tidewater.operators.sequences import last_n_stats
@@ -192,3 +194,17 @@ def test_gap_sessions(spark, rows, gap):
         mine[-1].append(t)
     assert_same_rows(gap_sessions(df, "ip", "ts", gap * 1_000_000, {"requests": F.lit(1)}).collect(), [
         (k, n, at(s[0]), at(s[-1]), len(s)) for k, mine in want.items() for n, s in enumerate(mine, 1)])
+
+
+@pytest.mark.parametrize("block", [60, 3600])
+def test_busiest_span_equals_trying_every_start(spark, block):
+    # Made-up request times, one client being much busier than the others.
+    r = random.Random(8)
+    hits = [(r.choice("aaaaaab"), r.randrange(-500, 9000)) for _ in range(1500)] + [("c", 59), ("c", 60), ("c", 119)]
+    want = {}
+    for key in "abc":
+        times = [t for k, t in hits if k == key]
+        want[key] = max((sum(s <= t < s + 60 for t in times), -s) for s in times)
+    df = spark.createDataFrame(hits, "k string, s long").select("k", F.timestamp_seconds("s").alias("at"))
+    got = windows.busiest_span(df, "k", "at", 60, block).select("k", "peak", F.unix_seconds("start"))
+    assert {k: (n, -s) for k, n, s in got.collect()} == want

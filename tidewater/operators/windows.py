@@ -106,3 +106,23 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     limit before the shuffle, so only k candidates per task move."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+
+
+def busiest_span(df: DataFrame, key: str, ts: str, seconds: int, block: int = 3600) -> DataFrame:
+    """Per key, the most rows within any ``seconds`` (``peak``) and the first row's
+    time at which such a span starts (``start``).  Times are whole seconds.
+
+    Rows are counted per second first.  The seconds are cut into blocks, each with
+    the span's length of the next one, so that a busy key is spread over tasks.
+    """
+    block = max(block, seconds)
+    second = F.unix_seconds(ts)
+    counts = df.groupBy(key, second.alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
+    own = F.floor(F.col("_s") / block)
+    earlier = F.floor((F.col("_s") - (seconds - 1)) / block)
+    dealt = counts.withColumn("_own", own).withColumn("_block", F.explode(F.array_distinct(F.array(own, earlier))))
+    ahead = Window.partitionBy(key, "_block").orderBy("_s").rangeBetween(0, seconds - 1)
+    spans = dealt.withColumn("_sum", F.sum("_n").over(ahead)).where(F.col("_own") == F.col("_block"))
+    best = F.max(F.struct(F.col("_sum").alias("n"), (-F.col("_s")).alias("s"))).alias("_best")
+    return spans.groupBy(key).agg(best).select(
+        key, F.col("_best.n").alias("peak"), F.timestamp_seconds(-F.col("_best.s")).alias("start"))

@@ -13,7 +13,7 @@ from tidewater.functions.text import utf8_text
 from tidewater.operators.aggregates import count_by_key
 from tidewater.operators.layout import spread
 from tidewater.operators.sessions import gap_sessions
-from tidewater.operators.windows import top_k_per_group
+from tidewater.operators.windows import busiest_span, top_k_per_group
 from tidewater.session import ensure_checkpoint_dir, job_folder, prepare
 from tidewater.sources import messages, stores
 from tidewater.sources.replay import replay
@@ -277,3 +277,14 @@ def access_log_checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFram
     return reached.groupBy("day").agg(
         F.count("item").alias("item_clients"), F.count("cart").alias("cart_clients"),
         F.count(F.when(F.col("checkout") >= F.col("cart"), 1)).alias("checkout_clients"))
+
+
+def access_log_peak_rates(spark: SparkSession, tables_dir: str, seconds: int = 60) -> DataFrame:
+    """The most requests each client address sent within any ``seconds`` of log
+    time, and when that span first began, for setting rate limits."""
+    parts = F.col("_parts")
+    recs = with_parts(lines(spark, tables_dir)).select(
+        *KEY, weblog.part(parts, "ip").alias("ip"), weblog.log_time(weblog.part(parts, "time")).alias("ts"))
+    hits = once(recs).where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    return busiest_span(hits, "ip", "ts", seconds).select(
+        "ip", F.col("peak").alias("peak_requests"), F.col("start").alias("peak_start"))
