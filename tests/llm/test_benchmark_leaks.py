@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tidewater.llm import benchmark_leaks
 
-PASSAGES = [prose(100 + n, 12 + 5 * n) for n in range(8)] + [None, "", "short", prose(100, 12), "ab " * 40]
+PASSAGES = [prose(100 + n, 12 + 5 * n) for n in range(8)] + [
+    None, "", " \n", "short", prose(100, 12), "ab " * 40, "What is the capital of Peru?", "Who won it"]
 
 
 def fewest_edits(passage, text):
@@ -28,15 +31,15 @@ def damaged(text, edits, seed):
 
 def test_finds_what_aligning_everything_finds(spark):
     texts = ODD_TEXTS[:4] + ODD_TEXTS[5:] + ["ab " * 60, PASSAGES[3].upper()]
-    for n, passage in enumerate(PASSAGES[:8]):
+    for n, passage in enumerate(PASSAGES[:8] + PASSAGES[-2:]):
         for share in (0, 0.05, 0.09, 0.13):
             texts.append(f"{prose(n, 30)} {damaged(passage, int(len(passage) * share), n)}\n{prose(n + 50, 20)}")
     want = {}
     for doc, text in enumerate(texts):
         for item, passage in enumerate(PASSAGES):
-            if passage and len(passage) >= benchmark_leaks.LEAST_CHARS:
+            if passage and len(passage) >= benchmark_leaks.Q:
                 edits = fewest_edits(passage, text or "")
-                if edits <= int(len(passage) * benchmark_leaks.EDITS):
+                if edits <= benchmark_leaks.allowed_edits(np.array(len(passage))):
                     want[doc, item] = edits
     bench = spark.createDataFrame(list(enumerate(PASSAGES)), "item_id int, text string")
     docs = documents(spark, texts).selectExpr("*", "1 as item", "2 as edits")
@@ -59,6 +62,20 @@ def test_a_passage_across_cuts_of_a_long_text_and_blocks_of_passages(spark, monk
     assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(n, n) for n in range(8)}
 
 
+def test_short_passages_stand_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, "Peru"), (2, "4 + 4"), (3, "é"), (4, "Peru"), (5, "no")], "item_id int, text string")
+    texts = ["in peru.", "Peruvian", "it is 4 +\t4", "14 + 4", "É", "né", "", None, "No", "peru"]
+    found = benchmark_leaks.find_leaks(documents(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id, r.edits, r.end_char) for r in found} == {
+        (0, 1, 0, 7), (0, 4, 0, 7), (2, 2, 0, 11), (4, 3, 0, 1), (8, 5, 0, 2), (9, 1, 0, 4), (9, 4, 0, 4)}
+
+
+def test_leaking_rows_without_an_id_go(spark):
+    bench = spark.createDataFrame([(1, PASSAGES[5])], "item_id int, text string")
+    docs = documents(spark, [f"x {PASSAGES[5]}", "clean", None]).selectExpr("cast(null as long) as doc_id", "text")
+    assert [r.text for r in benchmark_leaks.drop_leaks(docs, bench).orderBy("text").collect()] == [None, "clean"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert benchmark_leaks.find_leaks(documents(spark, ODD_TEXTS), none).collect() == []

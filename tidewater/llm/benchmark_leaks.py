@@ -4,6 +4,7 @@ A text region within ``k`` edits of a passage of ``m`` characters shares at
 least ``m + 1 - q * (k + 1)`` of its q-grams, and all on diagonals no further
 than ``k`` apart.  Shared q-grams are counted in overlapping bands of
 diagonals; a banded alignment then measures the regions that reach the bound.
+Passages shorter than a q-gram count where they stand as whole words.
 Passages are searched in blocks of bounded size, each against all texts.
 """
 
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import prepare, saved
+from tidewater.llm.common import WHITE_SPACE, prepare, saved, spare_names
 from tidewater.tables import read_table
 
 #: Characters of a q-gram.
@@ -26,10 +27,6 @@ Q = 7
 #: Edits per character of a passage that still count as the passage.
 EDITS = 0.1
 
-#: Passages of fewer characters say too little to count as leaked.  From here
-#: on the number of shared q-grams to ask for is 3 or more.
-LEAST_CHARS = 30
-
 #: Characters of passages that one block holds, on average.
 BLOCK_CHARS = 1_000_000
 
@@ -48,13 +45,19 @@ def characters(text: str) -> np.ndarray:
     return np.where((codes >= 9) & (codes <= 13), np.uint32(32), codes)
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
+def allowed_edits(size: np.ndarray) -> np.ndarray:
+    """Edits allowed to passages of ``size`` characters: short ones are granted
+    fewer, so that any with edits shares 3 q-grams or more."""
+    return np.minimum((size * EDITS).astype(int), np.maximum((size - 2) // Q - 1, 0))
+
+
+def grams(codes: np.ndarray, q: int = Q) -> np.ndarray:
     """A hash of the q-gram that starts at each character."""
-    count = len(codes) - Q + 1
+    count = len(codes) - q + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64)
     wide, out = codes.astype(np.uint64), np.zeros(count, dtype=np.uint64)
-    for n in range(Q):
+    for n in range(q):
         out *= np.uint64(0x9E3779B97F4A7C15)
         out += wide[n:n + count]
     out ^= out >> np.uint64(29)
@@ -74,7 +77,7 @@ class Passages:
 
     def __post_init__(self):
         self.size = np.array([len(c) for c in self.codes])
-        self.edits = (self.size * EDITS).astype(int)
+        self.edits = allowed_edits(self.size)
         self.needed = self.size + 1 - Q * (self.edits + 1)
         self.grams = [grams(c) for c in self.codes]
         hashes = np.concatenate(self.grams)
@@ -161,19 +164,42 @@ class Passages:
         return int(cost[end]), first + end + len(passage)
 
 
-def searcher(ids: list, texts: list[str]) -> Callable:
+def whole_words(codes: np.ndarray, short: dict[int, dict[int, int]]) -> Iterator[tuple[int, int]]:
+    """The passages below a q-gram that stand in a text as whole words, and where
+    each ends first.  ``short`` gives their numbers by size and hash."""
+    word = (codes > 127) | ((codes >= 48) & (codes <= 57)) | ((codes >= 97) & (codes <= 122))
+    border = np.concatenate([[True], ~(word[:-1] & word[1:]), [True]])[:len(codes) + 1]
+    for size, numbers in short.items():
+        starts = np.flatnonzero(border[:-size] & border[size:])
+        hashes, first = np.unique(grams(codes, size)[starts], return_index=True)
+        for at in np.flatnonzero(np.isin(hashes, np.array(list(numbers), dtype=np.uint64))):
+            yield numbers[int(hashes[at])], int(starts[first[at]]) + size
+
+
+def searcher(ids: list[str], texts: list[str]) -> Callable:
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        passages = Passages([characters(t) for t in texts])
+        asked = [characters(t) for t in texts]
+        long = [n for n, c in enumerate(asked) if len(c) >= Q]
+        passages = Passages([asked[n] for n in long]) if long else None
+        short: dict[int, dict[int, int]] = {}
+        for n, c in enumerate(asked):
+            if len(c) < Q:
+                short.setdefault(len(c), {})[int(grams(c, len(c))[0])] = n
         for frame in frames:
             codes, best = [characters(t) for t in frame["text"]], {}
-            for text, item, diagonal in passages.regions(codes):
+            for text, item, diagonal in passages.regions(codes) if passages else []:
                 edits, end = passages.align(codes[text], item, diagonal)
                 if edits <= passages.edits[item]:
-                    best[text, item] = min(best.get((text, item), (edits, end)), (edits, end))
+                    at = text, long[item]
+                    best[at] = min(best.get(at, (edits, end)), (edits, end))
+            for text, chars in enumerate(codes):
+                best |= {(text, n): (0, end) for n, end in whole_words(chars, short)}
             found = sorted(best.items())
+            keys = frame["key"].iloc[[text for (text, _), _ in found]].to_numpy()
             yield pd.DataFrame({
-                "key": frame["key"].iloc[[text for (text, _), _ in found]].to_numpy(),
-                "item": [ids[item] for (_, item), _ in found],
+                # strings as objects: Arrow-backed columns may arrive in chunks, which Spark cannot write
+                "key": pd.Series(keys, dtype=keys.dtype),
+                "passage": pd.Series([ids[item] for (_, item), _ in found], dtype=object),
                 "edits": [edits for _, (edits, _) in found], "end_char": [end for _, (_, end) in found]})
 
     return search
@@ -185,34 +211,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     ``end_char`` (long: where the best match ends, in code points).
 
     A passage is found where a region is within an edit per ten characters of
-    it, not counting case and kinds of white space.  Each passage counts once
-    per row.  Null texts hold nothing, and null passages or those of fewer than
-    ``LEAST_CHARS`` characters are not searched; repeated rows on either side
-    are searched as they are.  The result takes the names of ``key`` and ``item``.
+    it (fewer below 30 characters: see ``allowed_edits``), not counting case and
+    kinds of white space.  Passages of fewer than ``Q`` characters must stand as
+    whole words.  Each passage counts once per row.  Null and blank passages are
+    not searched and null texts hold nothing; repeated rows on either side are
+    all reported.  The result takes the names of ``key`` and ``item``.
     """
     spark = docs.sparkSession
-    asked = saved(benchmark.where(F.length(passage) >= LEAST_CHARS).select(
-        F.col(item).alias("item"), F.col(passage).alias("text")), "passages")
-    blocks = (asked.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    rows = docs.where(F.length(text) >= LEAST_CHARS // 2).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = (f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}, "
-              "edits int, end_char long")
+    asked = saved(benchmark.where(F.col(passage).rlike(f"[^{WHITE_SPACE}]")).select(
+        F.col(item).alias("item"), F.col(passage).alias("text"), F.sha2(passage, 256).alias("passage")), "passages")
+    # passages that several items share are searched once
+    distinct = saved(asked.select("passage", "text").distinct(), "distinct-passages")
+    blocks = (distinct.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    rows = docs.where(F.length(text) > 0).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = f"key {docs.schema[key].dataType.simpleString()}, passage string, edits int, end_char long"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        part = distinct.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if part:
-            search = searcher([r["item"] for r in part], [r["text"] for r in part])
+            search = searcher([r["passage"] for r in part], [r["text"] for r in part])
             found = found.unionByName(rows.mapInPandas(search, schema))
-    return found.withColumnsRenamed({"key": key, "item": item})
+    return found.join(asked, "passage").select(
+        F.col("key").alias(key), F.col("item").alias(item), "edits", "end_char")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose ``key`` has a text that holds a passage.
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a passage.
 
-    See ``find_leaks``.  Rows without ``key`` stay.
+    See ``find_leaks``.  Rows are told apart by their texts, so a row needs no id.
     """
-    leaks = saved(find_leaks(docs, benchmark, text, key).select(key).distinct(), "leaks")
-    return docs.join(leaks, key, "left_anti").select(*docs.columns)
+    same, = spare_names(docs, "_same")
+    marked = docs.withColumn(same, F.sha2(text, 256))
+    leaks = saved(find_leaks(marked, benchmark, text, same).select(same).distinct(), "leaks")
+    return marked.join(leaks, same, "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
