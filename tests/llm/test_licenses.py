@@ -1,3 +1,5 @@
+import math
+import random
 import re
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -51,6 +53,30 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert rows[-1].labels == []
 
 
+def test_a_thousand_templates_equal_brute_force(spark):
+    r = random.Random(3)
+    vocabulary = [f"w{n}" for n in range(60)]
+    templates = [(f"l{n % 200}", " ".join(r.choices(vocabulary, [1 / (k + 1) for k in range(60)], k=r.randint(2, 9))))
+                 for n in range(1000)]
+    texts = [" ".join(r.choices(vocabulary, k=r.randint(1, 30))) for _ in range(60)] + ODD_TEXTS[:4]
+    texts += [f"{a}\n{b}" for a, b in zip(texts[:20], texts[20:40], strict=True)]
+    threshold, want = 0.8, {}
+    rooms = [math.ceil(len(t.split()) / threshold) for _, t in templates]
+    for n, text in enumerate(texts):
+        lines = [words_of(line) for line in (text or "").split("\n")]
+        whole = words_of(text)
+        for (label, template), room in zip(templates, rooms, strict=True):
+            words = set(template.split())
+            runs = lines + [whole[at:at + room] for at in range(len(whole)) if len(lines) > 1]
+            held = max(len(words & set(run)) for run in runs) / len(words)
+            if held >= threshold:
+                want[n, label] = max(held, want.get((n, label), 0))
+    docs = documents(spark, texts)
+    names = docs.select("doc_id", licenses.digest(docs.text).alias("same"))
+    found = licenses.notices(docs, templates, threshold).join(names, "same").collect()
+    assert {(f.doc_id, f.label): f.containment for f in found} == want and len(want) > 1000
+
+
 def test_phrases_at_the_end_of_a_text(spark):
     # line and paragraph separators belong to words
     texts = ["x cc by", "cc by\n", "cc by\u2028", "cc by\x85", "cc by " * 20_000]

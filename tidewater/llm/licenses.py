@@ -6,14 +6,14 @@ run across line ends) with notice templates: tokens are
 ordered from the globally rarest to the most frequent, and a block can only
 hold enough of a template's tokens if it holds one of the template's rarest
 few.  Blocks are joined on those, pruned by length and by position in that
-order, and what is left is compared in full.
+order (a pair is taken up at the first word that both have), and what is left
+is compared in full.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +69,19 @@ def phrase_places(spaced: Column, phrase: str) -> Column:
     return F.when(F.contains(spaced, F.lit(f" {phrase}")), places)
 
 
-def ranked_templates(blocks: DataFrame, templates: DataFrame) -> DataFrame:
-    """Templates with their words ordered from the globally rarest on.
+def words_in(text: Column) -> Column:
+    """The words of lower-cased ``text``, as an array."""
+    return F.split(F.ltrim(spaced_words(text)), " ")
 
-    ``blocks`` has the column ``words``: those of a block's distinct words that
-    any template has.  The frequency of a word is the number of blocks with it.
+
+def ranked_templates(docs: DataFrame, templates: DataFrame, text: Column) -> DataFrame:
+    """Templates with their words ordered from the globally rarest on: ``ranked``.
+
+    The frequency of a word is how often all lower-cased texts of ``docs`` have it.
     """
-    seen = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
     words = templates.select("template", "label", "room", F.explode("words").alias("word"))
+    seen = (docs.select(F.explode(words_in(text)).alias("word"))
+            .join(words.select("word").distinct(), "word").groupBy("word").count())
     ordered = words.join(seen, "word", "left").select(
         "template", "label", "room", F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word").alias("w"))
     return ordered.groupBy("template", "label", "room").agg(
@@ -87,71 +92,54 @@ def text_blocks(text: Column, room: int) -> Column:
     """The blocks of lower-cased ``text``, as arrays of words: its lines, and if
     there are several, windows of which one holds any ``room`` words in a row."""
 
-    def words(part: Column) -> Column:
-        return F.split(F.ltrim(spaced_words(part)), " ")
-
     def block(run: Column, wrapped: bool) -> Column:
         return F.struct(run.alias("run"), F.lit(wrapped).alias("wrapped"))
 
-    lines = F.transform(F.split(text, "\n", -1), lambda line: block(words(line), False))
+    lines = F.transform(F.split(text, "\n", -1), lambda line: block(words_in(line), False))
     # the words are bound to a name, so that they are cut once and not for every window
-    windows = F.flatten(F.transform(F.array(words(text)), lambda run: F.transform(
+    windows = F.flatten(F.transform(F.array(words_in(text)), lambda run: F.transform(
         F.sequence(F.lit(1), F.size(run), F.lit(room)), lambda at: block(F.slice(run, at, 2 * room), True))))
     return F.when(F.contains(text, F.lit("\n")), F.concat(lines, windows)).otherwise(lines)
 
 
-def notice_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
-                  threshold: float = CONTAINMENT, text: str = "text") -> DataFrame:
-    """Every block that holds at least ``threshold`` of a template's distinct words:
-    a line anywhere, a window in a stretch hardly longer than the template.
+def notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
+            threshold: float = CONTAINMENT, text: str = "text") -> DataFrame:
+    """The labels whose templates have at least ``threshold`` of their distinct words in
+    a block of a text: a line anywhere, a window in a stretch hardly longer than the
+    template.
 
-    Returns ``same`` (identity of the text), ``block`` (a number: see
-    ``text_blocks``), ``label`` and ``containment``; a text that occurs repeatedly
-    gives its blocks once.  The templates are a given, small list: they are planned as
-    constants, and their table is as large as that list.
+    Returns ``same`` (identity of the text), ``label`` and ``containment`` (the highest),
+    once for texts that occur repeatedly.  The templates are a given list of any length.
     """
-    spark = docs.sparkSession
-    words_of = {n: (label, list(dict.fromkeys(words.split()))) for n, (label, words) in enumerate(templates)}
+    spark, lower = docs.sparkSession, ascii_lower(F.col(text))
     rooms = [math.ceil(len(words.split()) / threshold) for _, words in templates]
-    known = sorted({w for _, words in words_of.values() for w in words})
-    spec = F.array(*[F.struct(F.lit(n).alias("template"), F.lit(label).alias("label"),
-                              F.lit(rooms[n]).alias("room"), F.array(*map(F.lit, words)).alias("words"))
-                     for n, (label, words) in words_of.items()])
-    table = spark.range(1).select(F.explode(spec).alias("t")).select("t.*")
-
-    def template_words(run: Column) -> Column:
-        return F.array_intersect(run, F.array(*map(F.lit, known)))
-
-    def enough(words: Column) -> Column:
-        """Whether the words are enough for any template."""
-        return F.exists(F.array(words), lambda held: reduce(or_, [
-            F.size(F.array_intersect(held, F.array(*map(F.lit, w)))) >= math.ceil(threshold * len(w))
-            for _, w in words_of.values()]))
-
-    # a block cannot hold what its text does not
-    lower = ascii_lower(F.col(text))
-    noted = docs.where(enough(template_words(F.split(F.ltrim(spaced_words(lower)), " "))))
-    cut = noted.select(digest(F.col(text)).alias("same"), F.posexplode(text_blocks(lower, max(rooms))).alias("block", "b"))
-    blocks = saved(cut.select("same", "block", F.when(F.col("b.wrapped"), F.col("b.run")).alias("run"),
-                              template_words(F.col("b.run")).alias("words")).where(enough(F.col("words")))
-                   .groupBy("same", "block").agg(F.first(F.struct("run", "words")).alias("b"))
-                   .select("same", "block", "b.*"), "notice-blocks")
-
-    ranked = saved(ranked_templates(blocks, table), "notice-templates")
+    given = json.dumps([{"template": n, "label": label, "room": rooms[n], "words": list(dict.fromkeys(words.split()))}
+                        for n, (label, words) in enumerate(templates)])
+    table = spark.range(1).select(F.inline(F.from_json(
+        F.lit(given), "array<struct<template: int, label: string, room: int, words: array<string>>>")))
+
     need = F.ceil(F.lit(threshold) * F.size("ranked")).cast("int")
-    prefix = (ranked.withColumn("need", need)
-              .select("*", F.posexplode(F.slice("ranked", 1, F.size("ranked") - F.col("need") + 1)).alias("at", "word")))
+    ranked = ranked_templates(docs, table, lower).withColumn("need", need)
+    # a block without any of these words lacks too many of the template's
+    prefixes = saved(ranked.select("*", F.explode(F.slice(
+        "ranked", 1, F.size("ranked") - F.col("need") + 1)).alias("word")), "notice-prefixes")
+
+    # as many words as the templates need, however large the corpus
+    rare = F.split(F.lit(" ".join(r["word"] for r in prefixes.select("word").distinct().collect())), " ")
+    noted = docs.select(digest(F.col(text)).alias("same"), lower.alias("lower"),
+                        F.array_intersect(words_in(lower), rare).alias("rare")).where(F.size("rare") > 0)
+    blocks = noted.select("same", "rare", F.explode(text_blocks(F.col("lower"), max(rooms))).alias("b"))
+    shared = F.array_intersect("ranked", "run")
     stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("run") - F.col("room") + 1)), lambda at: (
         F.size(F.array_intersect(F.slice("run", at, F.col("room")), F.col("ranked")))))
-    held = F.when(F.col("run").isNull(), F.size(F.array_intersect("words", "ranked"))).otherwise(F.array_max(stretches))
-    return (blocks.select("*", F.explode("words").alias("word")).join(prefix, "word")
-            .where(F.size("words") >= F.col("need"))
-            # the first shared word in rank order decides whether enough can follow
-            .where(F.array_position("ranked", F.col("word")) == F.array_min(
-                F.transform(F.array_intersect("ranked", "words"), lambda w: F.array_position("ranked", w))))
-            .where(F.size("ranked") - F.col("at") >= F.col("need"))
-            .where(held >= F.col("need"))
-            .select("same", "block", "label", (held / F.size("ranked")).alias("containment")))
+    return (blocks.select("same", "b.*", F.explode(F.array_intersect("b.run", "rare")).alias("word"))
+            .join(prefixes, "word")
+            .where(F.size("run") >= F.col("need"))
+            # of the shared words, the first in rank order stands for the pair
+            .where((F.get(shared, F.lit(0)) == F.col("word")) & (F.size(shared) >= F.col("need")))
+            .withColumn("held", F.when(F.col("wrapped"), F.array_max(stretches)).otherwise(F.size(shared)))
+            .where(F.col("held") >= F.col("need"))
+            .groupBy("same", "label").agg(F.max(F.col("held") / F.size("ranked")).alias("containment")))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -165,7 +153,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("n_words", "places", "base_labels", "labels", "score")
     same, spaced, noted, best = spare_names(docs, "_same", "_spaced", "_noted", "_best")
-    notices = notice_blocks(docs, text=text).groupBy(F.col("same").alias(same)).agg(
+    whole = notices(docs, text=text).groupBy(F.col("same").alias(same)).agg(
         F.collect_set("label").alias(noted), F.max("containment").alias(best))
 
     found = {label: phrase_places(F.col(spaced), phrase) for phrase, label in PHRASES.items()}
@@ -178,7 +166,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
                   *[F.when(F.size(p) > 0, label) for label, p in found.items()]), lambda x: x.isNotNull())))
               .drop(spaced))
     labels = F.array_sort(F.array_union("base_labels", F.coalesce(noted, F.array().cast("array<string>"))))
-    return (marked.join(saved(notices, "noted-texts"), same, "left").withColumn("labels", labels)
+    return (marked.join(saved(whole, "noted-texts"), same, "left").withColumn("labels", labels)
             .withColumn("score", F.coalesce(best, F.when(F.size("places") > 0, 1.0).otherwise(0.0)))
             .select(*docs.columns, "n_words", "places", "base_labels", "labels", "score"))
 
