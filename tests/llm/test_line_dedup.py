@@ -30,6 +30,14 @@ def test_same_as_counting_by_hand(spark, batches):
     assert got == list(by_hand(texts, 9))
 
 
+def test_a_text_of_many_lines(spark):
+    text = "\n".join(f"line {n}" if n % 2 else f"own {n}" for n in range(200_000))
+    other = "\n".join(f"LINE {n} " for n in range(1, 200_000, 2))
+    got = line_dedup.drop_shared_lines(documents(spark, [text, other]), min_docs=2).orderBy("doc_id").collect()
+    assert [(r.n_lines, r.n_dropped) for r in got] == [(200_000, 100_000), (100_000, 100_000)]
+    assert got[0].text == "\n".join(f"own {n}" for n in range(0, 200_000, 2)) and got[1].text == ""
+
+
 def test_runs_are_merged_and_settle_shared_lines(spark):
     runs = line_dedup.LineRuns(enough=3, fanout=2)
     for _ in range(5):

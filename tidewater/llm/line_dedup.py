@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import WHITE_SPACE, ascii_lower, digest, prepare, saved, spare_names
+from tidewater.llm.common import WHITE_SPACE, ascii_lower, digest, let, prepare, saved, spare_names
 from tidewater.tables import read_table
 
 
@@ -29,10 +29,22 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_hashes(text: Column) -> Column:
-    """The distinct keys of a text's non-blank lines, hashed."""
-    keys = F.transform(lines_of(ascii_lower(text)), line_key)
-    return F.array_distinct(F.transform(F.filter(keys, lambda k: k != ""), digest))
+def line_keys(text: Column) -> Column:
+    """The key of every line of a text, in order; blank lines have the empty key."""
+    return F.transform(lines_of(ascii_lower(text)), line_key)
+
+
+def without(lines: Column, places: Column) -> Column:
+    """``lines`` but for those at ``places`` (from 0).
+
+    Both are sorted together, so that a place stands right before its line: the
+    work does not grow with the number of lines times that of places.
+    """
+    marks = F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(0).alias("n"), F.lit("").alias("line")))
+    numbered = F.transform(lines, lambda line, at: F.struct(at.alias("at"), F.lit(1).alias("n"), line.alias("line")))
+    return let(F.array_sort(F.concat(marks, numbered)), lambda both: F.transform(
+        F.filter(both, lambda x, n: (x["n"] == 1) & ((n == 0) | (F.get(both, n - 1)["at"] != x["at"]))),
+        lambda x: x["line"]))
 
 
 @dataclass
@@ -85,19 +97,22 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, tex
     same, lost, kept = spare_names(docs, "_same", "_lost", "_kept")
 
     batch = F.pmod(F.xxhash64(text), F.lit(batches)).cast("int")
-    counts = saved(docs.select(batch.alias("batch"), F.explode(line_hashes(F.col(text))).alias("line"))
-                   .groupBy("batch", "line").agg(F.count("*").alias("docs")), "line-counts")
+    # here and below, the text is hashed before its lines are dealt out, not once for each
+    counts = saved(docs.select(batch.alias("batch"), F.array_distinct(line_keys(F.col(text))).alias("keys"))
+                   .select("batch", F.explode("keys").alias("key"))
+                   .where(F.col("key") != "").groupBy("batch", digest(F.col("key")).alias("line")).agg(F.count("*").alias("docs")), "line-counts")
     runs = LineRuns(min_docs)
     for n in range(batches):
         runs.add(counts.where(F.col("batch") == n).select("line", "docs"))
     shared = saved(runs.shared(), "shared-lines")
 
-    found = (docs.select(digest(F.col(text)).alias(same), F.explode(line_hashes(F.col(text))).alias("line"))
-             .join(shared, "line").groupBy(same).agg(F.collect_set("line").alias(lost)))
+    found = (docs.select(digest(F.col(text)).alias(same), line_keys(F.col(text)).alias("keys"))
+             .select(same, F.posexplode("keys").alias("place", "key"))
+             .where(F.col("key") != "").withColumn("line", digest(F.col("key"))).join(shared, "line")
+             .groupBy(same).agg(F.collect_set("place").alias(lost)))
     marked = docs.withColumn(same, digest(F.col(text))).join(saved(found, "lines-lost"), same, "left")
 
-    stays = F.filter(lines_of(F.col(text)), lambda line: ~F.array_contains(
-        F.col(lost), digest(line_key(ascii_lower(line)))))
+    stays = without(lines_of(F.col(text)), F.col(lost))
     lines = F.size(lines_of(F.col(text))).cast("long")
     return (marked.withColumn(kept, F.when(F.col(lost).isNotNull(), stays))
             .withColumn("n_lines", lines)
