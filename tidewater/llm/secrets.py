@@ -52,6 +52,11 @@ ALLOWED = [
     r"(?i)abcdefgh|01234567",
 ]
 
+#: Runs of letters or digits: the words and numbers that paths, addresses and
+#: identifiers are put together from, and the characters that these have on average.
+#: In random tokens of both cases, letters and digits change after about two.
+WORD_RUN, WORD_CHARS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+", 3
+
 #: c * log2(c) for every count a window can hold.
 COUNT_BITS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -93,8 +98,15 @@ def peak_entropy(token: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(token)), first, step, lambda state: state["peak"])
 
 
+def made_of_words(token: Column) -> Column:
+    """Whether a token of both cases, or with separators, is a path or an identifier."""
+    runs = F.regexp_count(token, F.lit(WORD_RUN))
+    signs = F.length(F.regexp_replace(token, "[+/_=-]", ""))
+    return (token.rlike("[a-z][A-Z]|[A-Z][a-z]") | token.rlike("[+/_-]")) & (signs >= runs * WORD_CHARS)
+
+
 def looks_random(token: Column) -> Column:
-    allowed = F.lit(False)
+    allowed = made_of_words(token)
     for pattern in ALLOWED:
         allowed = allowed | token.rlike(pattern)
     bar = F.coalesce(*[F.when(token.rlike(pattern), bits) for pattern, bits in CLASS_BITS])
