@@ -241,7 +241,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     See ``find_leaks``.  Rows are told apart by their texts, so a row needs no id.
     """
     same, = spare_names(docs, "_same")
-    marked = docs.withColumn(same, F.sha2(text, 256))
+    marked = docs.withColumn(same, F.unhex(F.md5(text)))
     leaks = saved(find_leaks(marked, benchmark, text, same).select(same).distinct(), "leaks")
     return marked.join(leaks, same, "left_anti").select(*docs.columns)
 
