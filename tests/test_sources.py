@@ -110,3 +110,20 @@ def test_stand_in_store_counts_a_retried_batch_once(spark, scratch):
     assert sorted(tuple(r) for r in stores.read(spark, log).collect()) == [(1, "a"), (2, "b"), (2, "c")]
     assert sorted(tuple(r) for r in stores.read(spark, keyed).collect()) == [(1, "a"), (2, "c")]
     assert sorted(tuple(r) for r in stores.read_latest_batch(spark, log).collect()) == [(2, "c")]
+
+
+def test_reading_a_store_leaves_a_large_batch_in_many_tasks(spark, scratch):
+    from tidewater.sources import stores
+    log = stores.file_stand_in(f"{scratch}/log")
+    stores.write(spark.range(0, 4000, 1, 4), log)
+    # joins are planned as for tables too large to be sent to every task
+    limit, split = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.maxPartitionBytes"
+    before = {name: spark.conf.get(name) for name in (limit, split)}
+    try:
+        spark.conf.set(limit, "-1")
+        spark.conf.set(split, "4096")
+        tasks = stores.read(spark, log).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in tasks) == 4000 and len(tasks) >= 4

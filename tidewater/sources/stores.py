@@ -109,9 +109,10 @@ def _load_files(spark: SparkSession, spec: StoreSpec, schema: str | None) -> Dat
 
 def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
     """Rows of the latest attempt of every batch (attempts of one batch hold
-    the same rows; the table of chosen attempts has one row per batch)."""
+    the same rows).  The table of chosen attempts has one row per batch and is
+    sent to all tasks: dealt by batch, a large batch would meet in one of them."""
     chosen = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return df.join(chosen, ["batch", "attempt"], "left_semi")
+    return df.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
 
 
 def read(spark: SparkSession, spec: StoreSpec, schema: str | None = None,
